@@ -1,0 +1,17 @@
+-- Detail rows of one variant as of 2025-12-31, width 30: the open items of
+-- the variant joined to company partners and spread into six buckets.
+-- DuckDB maps ß to ẞ when upper-casing; the reports print SS.
+SELECT i.partner_id,
+       upper(replace(p.name, 'ß', 'ss')) AS partner_name,
+       CAST(DATE '2025-12-31' - i.item_date AS INTEGER) AS days,
+       i.item_date AS date,
+       i.ref,
+       CAST(CASE WHEN DATE '2025-12-31' - i.item_date < 0 THEN i.residual ELSE 0 END AS DECIMAL(38,2)) AS intv0,
+       CAST(CASE WHEN DATE '2025-12-31' - i.item_date BETWEEN 0 AND 30 THEN i.residual ELSE 0 END AS DECIMAL(38,2)) AS intv1,
+       CAST(CASE WHEN DATE '2025-12-31' - i.item_date BETWEEN 31 AND 60 THEN i.residual ELSE 0 END AS DECIMAL(38,2)) AS intv2,
+       CAST(CASE WHEN DATE '2025-12-31' - i.item_date BETWEEN 61 AND 90 THEN i.residual ELSE 0 END AS DECIMAL(38,2)) AS intv3,
+       CAST(CASE WHEN DATE '2025-12-31' - i.item_date BETWEEN 91 AND 120 THEN i.residual ELSE 0 END AS DECIMAL(38,2)) AS intv4,
+       CAST(CASE WHEN DATE '2025-12-31' - i.item_date > 120 THEN i.residual ELSE 0 END AS DECIMAL(38,2)) AS intv5,
+       CAST(i.residual AS DECIMAL(38,2)) AS balance
+FROM ({items}) i JOIN res_partner p ON p.id = i.partner_id
+WHERE p.is_company
