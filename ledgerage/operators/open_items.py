@@ -38,8 +38,8 @@ from ledgerage.operators.rules import Variant, variant
 from ledgerage.sources.ledger import Ledger
 
 ITEM_COLUMNS = (
-    "variant", "source", "line_id", "partner_id", "account_id", "warehouse_id", "date", "ref",
-    "residual",
+    "variant", "source", "line_id", "partner_id", "company_id", "account_id", "warehouse_id",
+    "date", "ref", "residual",
 )
 
 
@@ -48,6 +48,11 @@ def item_keys(ledger: Ledger, scenarios: DataFrame | None) -> list[str]:
     return list(ledger.keys) + (["currency_filter"] if scenarios is not None else [])
 
 
+def _line_company(ledger: Ledger) -> list[str]:
+    # The line's company is an item attribute unless it already is a ledger key.
+    return [] if "company_id" in ledger.keys else ["company_id"]
+
+
 def on_side_accounts(ledger: Ledger, side: str) -> DataFrame:
     """``account_id`` of accounts whose internal_type is exactly ``side``."""
     return ledger.accounts.where(F.col("internal_type") == side).select(F.col("id").alias("account_id"))
@@ -147,7 +152,8 @@ def unapplied_payments(ledger: Ledger, v: Variant | str, scenarios: DataFrame |
     keys = item_keys(ledger, scenarios)
     rem = payment_netting(ledger, v, scenarios).where(F.abs(F.col("payment_residual")) > CENT)
     lines = ledger.lines.select(
-        *ledger.keys, F.col("id").alias("line_id"), "move_id", "partner_id", "account_id", "date", "ref"
+        *ledger.keys, F.col("id").alias("line_id"), "move_id", "partner_id", *_line_company(ledger),
+        "account_id", "date", "ref",
     )
     items = rem.join(lines, [*ledger.keys, "line_id"]).dropDuplicates([*keys, "line_id"])
     if v.payment_posted:
@@ -161,6 +167,7 @@ def unapplied_payments(ledger: Ledger, v: Variant | str, scenarios: DataFrame |
         F.lit("payment").alias("source"),
         "line_id",
         "partner_id",
+        *_line_company(ledger),
         "account_id",
         F.lit(None).cast(T.LongType()).alias("warehouse_id"),
         "date",
@@ -182,6 +189,7 @@ def open_documents(ledger: Ledger, v: Variant | str, scenarios: DataFrame | None
         F.col("id").alias("line_id"),
         "move_id",
         "partner_id",
+        *_line_company(ledger),
         "account_id",
         "currency_id",
         F.col("date_maturity").alias("date"),
@@ -201,6 +209,7 @@ def open_documents(ledger: Ledger, v: Variant | str, scenarios: DataFrame | None
         F.lit("document").alias("source"),
         "line_id",
         "partner_id",
+        *_line_company(ledger),
         "account_id",
         "warehouse_id",
         "date",

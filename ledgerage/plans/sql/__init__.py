@@ -31,3 +31,17 @@ def summary(variant: str) -> str:
                         ("intv0", "intv1", "intv2", "intv3", "intv4", "intv5", "balance"))
     return (f"SELECT partner_id, partner_name, {amounts} FROM ({detail(variant)}) d "
             f"GROUP BY partner_id, partner_name")
+
+
+def statements() -> dict[str, str]:
+    """Reference SQL per job name, at the jobs' default parameters."""
+    return {
+        "receivable_detailed": detail("RB"),
+        "receivable_summary": summary("RB"),
+        "receivable_with_tag_and_depot": detail("RF"),
+        "receivable_summary_with_tag_and_depot": summary("RF"),
+        "payable_detailed": detail("PB"),
+        "payable_summary": summary("PB"),
+        "payable_with_tag_and_depot": detail("PF"),
+        "payable_summary_with_tag_and_depot": summary("PF"),
+    }
