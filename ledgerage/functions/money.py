@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 # Type of every reported amount: sums of DECIMAL(18,2) widened to 38 digits.
 MONEY = T.DecimalType(38, 2)
 
-# Open-amount tolerance of the reports: exactly one cent.
-CENT = F.lit(Decimal("0.01")).cast(T.DecimalType(18, 2))
+def cent() -> Column:
+    """Open-amount tolerance of the reports: exactly one cent, as a decimal."""
+    return F.lit(Decimal("0.01")).cast(T.DecimalType(18, 2))
 
 
 def money(col: Column | str) -> Column:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerage.functions.money import CENT, MONEY
+from ledgerage.functions.money import MONEY, cent
 from ledgerage.operators.filters import apply_currency, listed_accounts, listed_warehouses
 from ledgerage.operators.rules import Variant, variant
 from ledgerage.sources.ledger import Ledger
@@ -150,7 +150,7 @@ def unapplied_payments(ledger: Ledger, v: Variant | str, scenarios: DataFrame |
     """Remainders over one cent as negative items dated by the line's date."""
     v = variant(v)
     keys = item_keys(ledger, scenarios)
-    rem = payment_netting(ledger, v, scenarios).where(F.abs(F.col("payment_residual")) > CENT)
+    rem = payment_netting(ledger, v, scenarios).where(F.abs(F.col("payment_residual")) > cent())
     lines = ledger.lines.select(
         *ledger.keys, F.col("id").alias("line_id"), "move_id", "partner_id", *_line_company(ledger),
         "account_id", "date", "ref",

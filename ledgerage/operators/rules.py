@@ -20,7 +20,7 @@ import dataclasses
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerage.functions.money import CENT
+from ledgerage.functions.money import cent
 
 
 @dataclasses.dataclass(frozen=True)
@@ -67,7 +67,7 @@ class Variant:
         elif self.document_residual_test == "positive":
             test = res > 0
         else:
-            test = F.abs(res) > CENT
+            test = F.abs(res) > cent()
         if self.document_needs_credit:
             test = test & (F.col("credit") != 0)
         return test

@@ -17,10 +17,11 @@ netted AS (
     GROUP BY line_id
 )
 SELECT 'payment' AS source, l.id AS line_id, l.partner_id, l.company_id, l.account_id,
-       l.date AS item_date, l.ref, -n.payment_residual AS residual
+       l.date AS item_date, l.ref, -n.payment_residual AS residual,
+       CAST(NULL AS BIGINT) AS warehouse_id
 FROM netted n JOIN lines l ON l.id = n.line_id JOIN account_move m ON m.id = l.move_id
 WHERE abs(n.payment_residual) > 0.01 AND m.state = 'posted'
 UNION ALL
-SELECT 'document', l.id, l.partner_id, l.company_id, l.account_id, l.date_maturity, m.name, abs(l.amount_residual)
+SELECT 'document', l.id, l.partner_id, l.company_id, l.account_id, l.date_maturity, m.name, abs(l.amount_residual), m.warehouse_id
 FROM on_side l JOIN account_move m ON m.id = l.move_id
 WHERE m.state = 'posted' AND l.credit <> 0 AND abs(l.amount_residual) > 0.01
