@@ -94,12 +94,13 @@ def currency_scenarios(ledger: Ledger, currency_id: int | None) -> DataFrame:
     if currency_id is None:
         ledger.require("currencies")
         values = ledger.currencies.select(F.col("id").alias("currency_filter"))
+        home_values = homes.join(values.withColumnRenamed("currency_filter", "currency_id"), "currency_id", "left_semi")
     else:
         values = spark.range(1).select(F.lit(currency_id).cast("bigint").alias("currency_filter"))
+        home_values = homes.where(F.col("currency_id") == currency_id)
     exact = values.select(F.col("currency_filter").alias("match_currency"), "currency_filter")
-    nulls = values.join(
-        homes.withColumnRenamed("currency_id", "currency_filter"), "currency_filter", "left_semi"
-    ).select(F.lit(None).cast(T.LongType()).alias("match_currency"), "currency_filter")
+    nulls = home_values.select(F.lit(None).cast(T.LongType()).alias("match_currency"),
+                               F.col("currency_id").alias("currency_filter"))
     return exact.unionByName(nulls)
 
 

@@ -219,15 +219,30 @@ def report_to_ledger_control(ledger: Ledger, as_of: dt.date | str, width: int =
 
 
 def approx_partners_per_bucket(ledger: Ledger, as_of: dt.date | str, width: int = 30,
-                               rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers with a non-zero amount in each bucket (HyperLogLog++)."""
+                               method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """Distinct customers with a non-zero amount in each bucket.
+
+    ``method="exact"`` counts ``(bucket, partner)`` pairs after a map-side
+    distinct, which stays cheap because there are at most six rows per
+    partner; ``method="hll"`` uses HyperLogLog++ with relative error ``rsd``
+    for dashboards that can trade exactness for a single aggregation pass.
+    """
     rows = detail_rows(ledger, ReportParams("RB", as_of, width))
-    counts = rows.agg(*[
-        F.approx_count_distinct(F.when(F.col(b) != 0, F.col("partner_id")), rsd).alias(b) for b in BUCKETS
-    ])
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(b).alias("bucket"), F.col(b).cast("bigint").alias("partners")) for b in BUCKETS
-    ])).alias("s")).select("s.*")
+    if method == "hll":
+        counts = rows.agg(*[
+            F.approx_count_distinct(F.when(F.col(b) != 0, F.col("partner_id")), rsd).alias(b) for b in BUCKETS
+        ])
+        return counts.select(F.explode(F.array(*[
+            F.struct(F.lit(b).alias("bucket"), F.col(b).cast("bigint").alias("partners")) for b in BUCKETS
+        ])).alias("s")).select("s.*")
+    if method != "exact":
+        raise ValueError(f"unknown method {method!r}")
+    pairs = rows.select("partner_id", F.explode(F.array(*[
+        F.when(F.col(b) != 0, F.lit(b)) for b in BUCKETS])).alias("bucket")).where(F.col("bucket").isNotNull())
+    counts = pairs.distinct().groupBy("bucket").agg(F.count(F.lit(1)).cast("bigint").alias("partners"))
+    grid = ledger.accounts.sparkSession.createDataFrame([(b,) for b in BUCKETS], "bucket string")
+    return grid.join(counts, "bucket", "left").select(
+        "bucket", F.coalesce(F.col("partners"), F.lit(0)).cast("bigint").alias("partners"))
 
 
 def approx_days_quantiles(ledger: Ledger, as_of: dt.date | str, width: int = 30,

@@ -44,18 +44,29 @@ def customer_invoices(ledger: Ledger) -> DataFrame:
     )
 
 
-def _features(inv: DataFrame, history: DataFrame) -> DataFrame:
+def _features(inv: DataFrame, history: DataFrame, leave_one_out: bool = False) -> DataFrame:
+    """Invoice features plus the partner's settlement history.
+
+    For training rows (``leave_one_out``) the row's own outcome is taken out
+    of its partner's history, so the label never leaks into a feature.
+    """
     stats = history.groupBy("partner_id").agg(
-        F.count(F.lit(1)).alias("p_settled"), F.avg("late").alias("p_late_rate"),
-        F.avg("delay").alias("p_avg_delay"))
+        F.count(F.lit(1)).alias("p_n"), F.sum("late").alias("p_late"), F.sum("delay").alias("p_delay"))
     out = inv.join(stats, "partner_id", "left")
+    n, late, delay = F.coalesce("p_n", F.lit(0)), F.coalesce("p_late", F.lit(0.0)), F.coalesce("p_delay", F.lit(0))
+    if leave_one_out:
+        # Rows without a partner match no history, so there is nothing to take out.
+        matched = F.col("p_n").isNotNull()
+        n = F.when(matched, n - 1).otherwise(n)
+        late = F.when(matched, late - F.col("late")).otherwise(late)
+        delay = F.when(matched, delay - F.col("delay")).otherwise(delay)
     return out.select(
         "*",
         F.log1p(F.col("debit").cast("double")).alias("f_amount"),
         F.datediff("due", "date").cast("double").alias("f_terms"),
-        F.log1p(F.coalesce(F.col("p_settled"), F.lit(0)).cast("double")).alias("f_history"),
-        F.coalesce(F.col("p_late_rate"), F.lit(0.5)).alias("f_late_rate"),
-        F.coalesce(F.col("p_avg_delay"), F.lit(0.0)).cast("double").alias("f_avg_delay"),
+        F.log1p(n.cast("double")).alias("f_history"),
+        F.when(n > 0, late / n).otherwise(F.lit(0.5)).cast("double").alias("f_late_rate"),
+        F.when(n > 0, delay / n).otherwise(F.lit(0.0)).cast("double").alias("f_avg_delay"),
         F.col("company_id").cast("string").alias("f_company"),
     )
 
@@ -67,8 +78,12 @@ def settled_history(ledger: Ledger) -> DataFrame:
 
 
 def fit_late_payment_model(train: DataFrame, history: DataFrame):
-    """Fit the pipeline on settled invoices (``late`` label) with partner history."""
-    feats = _features(train, history)
+    """Fit the pipeline on settled invoices (``late`` label) with partner history.
+
+    ``train`` must be part of ``history``: its rows' own outcomes are left
+    out of their partner features.
+    """
+    feats = _features(train, history, leave_one_out=True)
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="f_company", outputCol="f_company_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["f_company_ix"], outputCols=["f_company_vec"], handleInvalid="keep"),

@@ -85,8 +85,11 @@ def company_partner_labels(ledger: Ledger) -> DataFrame:
 
 
 def partners_with_any_tag(ledger: Ledger, tag_ids: Sequence[int]) -> DataFrame:
-    """``partner_id`` of existing partners linked to any listed tag, each once."""
-    return tagged_partners(ledger, list(tag_ids))
+    """``partner_id`` of existing partners linked to any listed, existing tag, each once."""
+    ledger.require("partner_tags", "categories")
+    known = ledger.categories.select(F.col("id").alias("category_id"))
+    links = ledger.partner_tags.join(known, "category_id", "left_semi")
+    return tagged_partners(ledger.replace(partner_tags=links), list(tag_ids))
 
 
 def home_currency_test(ledger: Ledger) -> DataFrame:

@@ -46,9 +46,40 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in expected.fields])
 
 
+# Tables already checked against their documented schema, keyed by path and
+# the size and modification time of every file under it.
+_CHECKED: dict[tuple, bool] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple | None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    files = fs.listFiles(p, True)
+    parts = []
+    while files.hasNext():
+        st = files.next()
+        parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return (path, tuple(sorted(parts)))
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read ``{root}/{table}.parquet`` with its documented schema."""
-    return conform(spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet"), table)
+    """Read ``{root}/{table}.parquet`` with its documented schema.
+
+    The first read of a file checks its stored schema (a small footer-reading
+    job); later reads of the unchanged file pass the documented schema
+    directly and skip that job.
+    """
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    key = _fingerprint(spark, path)
+    if key is not None and key in _CHECKED:
+        return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+    df = conform(spark.read.parquet(path), table)
+    if key is not None:
+        _CHECKED[key] = True
+    return df
 
 
 @dataclasses.dataclass(frozen=True)
@@ -105,9 +136,6 @@ class Ledger:
         facts = {name: getattr(self, name).join(pick, "company_id") for name in FACT_TABLES}
         return self.replace(keys=("ledger_pos", "company_id"), **facts)
 
-    def with_lines(self, lines: DataFrame) -> Ledger:
-        return self.replace(lines=conform(lines, "account_move_line") if not self.keys else lines)
-
 
 def load_ledger(spark: SparkSession, root: str, tables: Sequence[str] | None = None) -> Ledger:
     """Load a ledger stored as ``{root}/{table}.parquet`` files.
