@@ -14,6 +14,10 @@ The stages, each a DataFrame-to-DataFrame function:
    dated by their due date.
 6. :func:`open_items` -- both kinds stacked; a line may be both.
 
+Every stage takes one variant or several.  With several, ``variant`` is a
+key column: the line table is scanned once per side, and the joins that
+bring in line and entry attributes run once for all variants together.
+
 The line extract may deliver a line twice (as identical rows).  Rather than
 deduplicate the whole line table up front, each stage removes repeats right
 after the join that brings line attributes in, grouped on the join key plus
@@ -28,7 +32,10 @@ the report for every currency at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +49,17 @@ ITEM_COLUMNS = (
     "date", "ref", "residual",
 )
 
+Variants = Variant | str | Sequence[Variant | str]
+
+
+def as_variants(v: Variants) -> list[Variant]:
+    if isinstance(v, (Variant, str)):
+        return [variant(v)]
+    out = [variant(x) for x in v]
+    if not out or len({x.name for x in out}) != len(out):
+        raise ValueError("variants must be a non-empty list without repeats")
+    return out
+
 
 def item_keys(ledger: Ledger, scenarios: DataFrame | None) -> list[str]:
     """Key columns items carry: the ledger keys, then the currency filter value."""
@@ -53,6 +71,30 @@ def _line_company(ledger: Ledger) -> list[str]:
     return [] if "company_id" in ledger.keys else ["company_id"]
 
 
+def _by_side(variants: list[Variant]) -> dict[str, list[Variant]]:
+    sides: dict[str, list[Variant]] = {}
+    for v in variants:
+        sides.setdefault(v.side, []).append(v)
+    return sides
+
+
+def _tag(rows: DataFrame, tests: list[tuple[Variant, Column | None]]) -> DataFrame:
+    """Add ``variant``: one copy of each row per variant whose test it passes."""
+    if len(tests) == 1 and tests[0][1] is None:
+        return rows.withColumn("variant", F.lit(tests[0][0].name))
+    names = [F.when(t, F.lit(v.name)) if t is not None else F.lit(v.name) for v, t in tests]
+    return rows.withColumn("variant", F.explode(F.array(*names))).where(F.col("variant").isNotNull())
+
+
+def _per_variant(values: dict[str, Column]) -> Column:
+    """The expression belonging to the row's own variant."""
+    expr = None
+    for name, value in values.items():
+        cond = F.col("variant") == name
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    return expr
+
+
 def on_side_accounts(ledger: Ledger, side: str) -> DataFrame:
     """``account_id`` of accounts whose internal_type is exactly ``side``."""
     return ledger.accounts.where(F.col("internal_type") == side).select(F.col("id").alias("account_id"))
@@ -63,16 +105,16 @@ def on_side_lines(ledger: Ledger, side: str) -> DataFrame:
     return ledger.lines.join(on_side_accounts(ledger, side), "account_id", "left_semi")
 
 
-def payment_rows(ledger: Ledger, v: Variant | str, scenarios: DataFrame | None = None) -> DataFrame:
-    """``(keys, line_id, amount)`` of payment lines; a repeated line repeats."""
-    v = variant(v)
-    amount = v.payment_column
-    rows = (
-        on_side_lines(ledger, v.side)
-        .where(F.col(amount) != 0)
-        .select(*ledger.keys, F.col("id").alias("line_id"), F.col(amount).alias("amount"), "currency_id")
-    )
-    return apply_currency(rows, "currency_id", scenarios).drop("currency_id")
+def payment_rows(ledger: Ledger, v: Variants, scenarios: DataFrame | None = None) -> DataFrame:
+    """``(keys, variant, line_id, amount)`` of payment lines; a repeated line repeats."""
+    parts = []
+    for side, vs in _by_side(as_variants(v)).items():
+        amount = vs[0].payment_column
+        rows = (on_side_lines(ledger, side).where(F.col(amount) != 0)
+                .select(*ledger.keys, F.col("id").alias("line_id"), F.col(amount).alias("amount"), "currency_id"))
+        rows = apply_currency(rows, "currency_id", scenarios).drop("currency_id")
+        parts.append(_tag(rows, [(x, None) for x in vs]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def payment_lines(ledger: Ledger, side: str) -> DataFrame:
@@ -82,42 +124,45 @@ def payment_lines(ledger: Ledger, side: str) -> DataFrame:
     return rows.groupBy(*ledger.keys, "line_id").agg(F.max("amount").cast(MONEY).alias("amount"))
 
 
-def allocation_rows(ledger: Ledger, v: Variant | str, scenarios: DataFrame | None = None) -> DataFrame:
-    """``(keys, line_id, applied)``: each qualifying allocation, negated.
+def allocation_rows(ledger: Ledger, v: Variants, scenarios: DataFrame | None = None) -> DataFrame:
+    """``(keys, variant, line_id, applied)``: each qualifying allocation, negated.
 
     ``line_id`` is the variant's group key; it need not exist as a line.
     The qualifying line must exist, be on side and pass the variant's test.
     """
-    v = variant(v)
-    qual = on_side_lines(ledger, v.side)
-    test = v.qualifying_line()
-    if test is not None:
-        qual = qual.where(test)
-    qual = qual.select(*ledger.keys, F.col("id").alias(v.qualifying_key))
-    rows = (
-        ledger.allocations.join(qual, [*ledger.keys, v.qualifying_key], "left_semi")
-        .select(
-            *ledger.keys,
-            F.col(v.group_key).alias("line_id"),
-            (-F.col("amount")).alias("applied"),
-            F.col(v.allocation_currency).alias("currency_id"),
+    parts = []
+    for x in as_variants(v):
+        qual = on_side_lines(ledger, x.side)
+        test = x.qualifying_line()
+        if test is not None:
+            qual = qual.where(test)
+        qual = qual.select(*ledger.keys, F.col("id").alias(x.qualifying_key))
+        rows = (
+            ledger.allocations.join(qual, [*ledger.keys, x.qualifying_key], "left_semi")
+            .select(
+                *ledger.keys,
+                F.lit(x.name).alias("variant"),
+                F.col(x.group_key).alias("line_id"),
+                (-F.col("amount")).alias("applied"),
+                F.col(x.allocation_currency).alias("currency_id"),
+            )
         )
-    )
-    return apply_currency(rows, "currency_id", scenarios).drop("currency_id")
+        parts.append(apply_currency(rows, "currency_id", scenarios).drop("currency_id"))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def allocation_totals(ledger: Ledger, v: Variant | str, scenarios: DataFrame | None = None) -> DataFrame:
-    """Negated sum of qualifying allocations per payment line."""
+def allocation_totals(ledger: Ledger, v: Variants, scenarios: DataFrame | None = None) -> DataFrame:
+    """Negated sum of qualifying allocations per variant and payment line."""
     keys = item_keys(ledger, scenarios)
     return (
         allocation_rows(ledger, v, scenarios)
-        .groupBy(*keys, "line_id")
+        .groupBy(*keys, "variant", "line_id")
         .agg(F.sum("applied").cast(MONEY).alias("applied"))
     )
 
 
-def payment_netting(ledger: Ledger, v: Variant | str, scenarios: DataFrame | None = None) -> DataFrame:
-    """Unapplied remainder per line: payment amount plus negated allocations.
+def payment_netting(ledger: Ledger, v: Variants, scenarios: DataFrame | None = None) -> DataFrame:
+    """Unapplied remainder per variant and line: payment amount plus negated allocations.
 
     One grouping over both inputs; a repeated payment line counts once
     because its amount enters through ``max``.  Lines present in either
@@ -125,11 +170,13 @@ def payment_netting(ledger: Ledger, v: Variant | str, scenarios: DataFrame | Non
     """
     keys = item_keys(ledger, scenarios)
     none = F.lit(None).cast(T.DecimalType(18, 2))
-    paid = payment_rows(ledger, v, scenarios).select(*keys, "line_id", F.col("amount").alias("paid"), none.alias("applied"))
-    applied = allocation_rows(ledger, v, scenarios).select(*keys, "line_id", none.alias("paid"), "applied")
+    paid = payment_rows(ledger, v, scenarios).select(
+        *keys, "variant", "line_id", F.col("amount").alias("paid"), none.alias("applied"))
+    applied = allocation_rows(ledger, v, scenarios).select(
+        *keys, "variant", "line_id", none.alias("paid"), "applied")
     return (
         paid.unionByName(applied)
-        .groupBy(*keys, "line_id")
+        .groupBy(*keys, "variant", "line_id")
         .agg(
             (F.coalesce(F.max("paid"), F.lit(0)) + F.coalesce(F.sum("applied"), F.lit(0)))
             .cast(MONEY)
@@ -145,25 +192,32 @@ def posted_moves(ledger: Ledger, move_types: tuple[str, ...] | None = None) -> D
     return moves
 
 
-def unapplied_payments(ledger: Ledger, v: Variant | str, scenarios: DataFrame | None = None,
+def unapplied_payments(ledger: Ledger, v: Variants, scenarios: DataFrame | None = None,
                        account_ids: list[int] | None = None) -> DataFrame:
     """Remainders over one cent as negative items dated by the line's date."""
-    v = variant(v)
+    vs = as_variants(v)
     keys = item_keys(ledger, scenarios)
-    rem = payment_netting(ledger, v, scenarios).where(F.abs(F.col("payment_residual")) > cent())
+    rem = payment_netting(ledger, vs, scenarios).where(F.abs(F.col("payment_residual")) > cent())
     lines = ledger.lines.select(
         *ledger.keys, F.col("id").alias("line_id"), "move_id", "partner_id", *_line_company(ledger),
         "account_id", "date", "ref",
     )
-    items = rem.join(lines, [*ledger.keys, "line_id"]).dropDuplicates([*keys, "line_id"])
-    if v.payment_posted:
+    items = rem.join(lines, [*ledger.keys, "line_id"]).dropDuplicates([*keys, "variant", "line_id"])
+    posted_only = [x.name for x in vs if x.payment_posted]
+    if posted_only:
         posted = posted_moves(ledger).select(*ledger.keys, F.col("id").alias("move_id"))
-        items = items.join(posted, [*ledger.keys, "move_id"], "left_semi")
+        if len(posted_only) == len(vs):
+            items = items.join(posted, [*ledger.keys, "move_id"], "left_semi")
+        else:
+            # Entries are unique by id, so the outer join adds no rows.
+            flagged = posted.withColumn("_posted", F.lit(True))
+            items = items.join(flagged, [*ledger.keys, "move_id"], "left").where(
+                F.col("_posted").isNotNull() | ~F.col("variant").isin(posted_only))
     if account_ids is not None:
         items = items.join(listed_accounts(ledger, account_ids), "account_id", "left_semi")
     return items.select(
         *keys,
-        F.lit(v.name).alias("variant"),
+        "variant",
         F.lit("payment").alias("source"),
         "line_id",
         "partner_id",
@@ -176,36 +230,42 @@ def unapplied_payments(ledger: Ledger, v: Variant | str, scenarios: DataFrame |
     )
 
 
-def open_documents(ledger: Ledger, v: Variant | str, scenarios: DataFrame | None = None,
+def open_documents(ledger: Ledger, v: Variants, scenarios: DataFrame | None = None,
                    account_ids: list[int] | None = None, depot_ids: list[int] | None = None) -> DataFrame:
     """Posted on-side lines still open, dated by ``date_maturity``, labelled by entry name."""
-    v = variant(v)
+    vs = as_variants(v)
     keys = item_keys(ledger, scenarios)
-    docs = on_side_lines(ledger, v.side).where(v.document_line())
-    if account_ids is not None:
-        docs = docs.join(listed_accounts(ledger, account_ids), "account_id", "left_semi")
-    docs = docs.select(
-        *ledger.keys,
-        F.col("id").alias("line_id"),
-        "move_id",
-        "partner_id",
-        *_line_company(ledger),
-        "account_id",
-        "currency_id",
-        F.col("date_maturity").alias("date"),
-        v.document_amount().alias("residual"),
-    )
-    docs = apply_currency(docs, "currency_id", scenarios)
-    moves = posted_moves(ledger, v.document_move_types).select(
-        *ledger.keys, F.col("id").alias("move_id"), F.col("name").alias("ref"), "warehouse_id"
-    )
+    parts = []
+    for side, group in _by_side(vs).items():
+        lines = on_side_lines(ledger, side)
+        if account_ids is not None:
+            lines = lines.join(listed_accounts(ledger, account_ids), "account_id", "left_semi")
+        lines = lines.where(reduce(lambda a, b: a | b, [x.document_line() for x in group]))
+        tagged = _tag(lines, [(x, x.document_line() if len(group) > 1 else None) for x in group])
+        amount = _per_variant({x.name: x.document_amount() for x in group})
+        parts.append(tagged.select(
+            *ledger.keys, "variant", F.col("id").alias("line_id"), "move_id", "partner_id",
+            *_line_company(ledger), "account_id", "currency_id",
+            F.col("date_maturity").alias("date"), amount.alias("residual"),
+        ))
+    docs = apply_currency(reduce(DataFrame.unionByName, parts), "currency_id", scenarios)
+    types = {x.name: x.document_move_types for x in vs}
+    shared = next(iter(types.values())) if len(set(types.values())) == 1 else None
+    moves = posted_moves(ledger, shared).select(
+        *ledger.keys, F.col("id").alias("move_id"), F.col("name").alias("ref"), "warehouse_id", "move_type")
     if depot_ids is not None:
         moves = moves.join(listed_warehouses(ledger, depot_ids), "warehouse_id", "left_semi")
+    docs = docs.join(moves, [*ledger.keys, "move_id"])
+    if len(set(types.values())) > 1:
+        allowed = [(F.col("variant") == name) if t is None
+                   else (F.col("variant") == name) & F.col("move_type").isin(list(t))
+                   for name, t in types.items()]
+        docs = docs.where(reduce(lambda a, b: a | b, allowed))
     # Grouping on the join key plus the line id keeps the join's partitioning.
-    docs = docs.join(moves, [*ledger.keys, "move_id"]).dropDuplicates([*keys, "move_id", "line_id"])
+    docs = docs.dropDuplicates([*keys, "move_id", "variant", "line_id"])
     return docs.select(
         *keys,
-        F.lit(v.name).alias("variant"),
+        "variant",
         F.lit("document").alias("source"),
         "line_id",
         "partner_id",
@@ -218,9 +278,9 @@ def open_documents(ledger: Ledger, v: Variant | str, scenarios: DataFrame | None
     )
 
 
-def open_items(ledger: Ledger, v: Variant | str, scenarios: DataFrame | None = None,
+def open_items(ledger: Ledger, v: Variants, scenarios: DataFrame | None = None,
                account_ids: list[int] | None = None, depot_ids: list[int] | None = None) -> DataFrame:
-    """Unapplied payments and open documents of one variant, duplicates kept.
+    """Unapplied payments and open documents, duplicates kept.
 
     ``depot_ids`` filters documents only: payments carry no depot, so every
     depot's report keeps all of them.  ``account_ids`` applies to payments

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,10 +42,10 @@ def variant_differences(ledger: Ledger, basic: str, filtered: str, as_of: dt.dat
     """Rows ``(partner_id, date, ref, balance)`` whose counts differ between two variants."""
     a_name, b_name = f"{basic.lower()}_count", f"{filtered.lower()}_count"
     key = ["partner_id", "date", "ref", "balance"]
-    a = detail_rows(ledger, ReportParams(basic, as_of, width)).select(*key, F.lit(1).alias("a"), F.lit(0).alias("b"))
-    b = detail_rows(ledger, ReportParams(filtered, as_of, width)).select(*key, F.lit(0).alias("a"), F.lit(1).alias("b"))
+    rows = detail_rows(ledger, ReportParams([basic, filtered], as_of, width)).select(
+        *key, (F.col("variant") == basic).cast("int").alias("a"), (F.col("variant") == filtered).cast("int").alias("b"))
     # Grouping treats NULL dates and refs as equal, as a multiset comparison should.
-    counts = a.unionByName(b).groupBy(*key).agg(
+    counts = rows.groupBy(*key).agg(
         F.sum("a").cast("bigint").alias(a_name), F.sum("b").cast("bigint").alias(b_name)
     )
     return counts.where(F.col(a_name) != F.col(b_name))
@@ -61,7 +60,7 @@ def items_dropped_by_partner(ledger: Ledger, as_of: dt.date | str, width: int =
     """
     check_width(width)
     check_date(as_of)
-    items = reduce(DataFrame.unionByName, [open_items(ledger, v) for v in variants])
+    items = open_items(ledger, list(variants))
     per_partner = items.groupBy("variant", "partner_id").agg(
         F.count(F.lit(1)).alias("items"), sum_money("residual").alias("balance")
     )
@@ -80,14 +79,11 @@ def items_dropped_by_partner(ledger: Ledger, as_of: dt.date | str, width: int =
 
 def partner_net_position(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataFrame:
     """Receivable against payable balance per partner, from the two basic summaries."""
-    rec = summary_rows(ledger, ReportParams("RB", as_of, width)).select(
-        "partner_id", "partner_name", F.col("balance").alias("r"), zero_money().alias("p"))
-    pay = summary_rows(ledger, ReportParams("PB", as_of, width)).select(
-        "partner_id", "partner_name", zero_money().alias("r"), F.col("balance").alias("p"))
-    both = rec.unionByName(pay).groupBy("partner_id").agg(
+    rows = summary_rows(ledger, ReportParams(["RB", "PB"], as_of, width))
+    both = rows.groupBy("partner_id").agg(
         F.max("partner_name").alias("partner_name"),
-        sum_money("r").alias("receivable_balance"),
-        sum_money("p").alias("payable_balance"),
+        sum_money(F.when(F.col("variant") == "RB", F.col("balance"))).alias("receivable_balance"),
+        sum_money(F.when(F.col("variant") == "PB", F.col("balance"))).alias("payable_balance"),
     )
     return both.select(
         "partner_id", "partner_name", "receivable_balance", "payable_balance",
@@ -144,10 +140,7 @@ def month_end_aging_series(ledger: Ledger, year: int = 2025, width: int = 30) ->
 def width_comparison(ledger: Ledger, as_of: dt.date | str, widths: Sequence[int] = (7, 15, 30, 45, 60, 90)) -> DataFrame:
     """Basic receivable and payable totals under several bucket widths."""
     widths = [check_width(w) for w in widths]
-    rows = reduce(DataFrame.unionByName, [
-        detail_rows(ledger, ReportParams(v, as_of, widths[0])).select(F.lit(v).alias("variant"), "days", "balance")
-        for v in ("RB", "PB")
-    ])
+    rows = detail_rows(ledger, ReportParams(["RB", "PB"], as_of, widths[0])).select("variant", "days", "balance")
     per_width = rows.withColumn("width", F.explode(F.array(*[F.lit(w) for w in widths])))
     aged = per_width.select("variant", "width", *bucket_columns(F.col("days"), F.col("balance"), F.col("width")))
     return aged.groupBy("variant", "width").agg(*[sum_money(c).alias(c) for c in AMOUNT_COLUMNS]).orderBy("variant", "width")
@@ -248,10 +241,8 @@ def approx_partners_per_bucket(ledger: Ledger, as_of: dt.date | str, width: int
 def approx_days_quantiles(ledger: Ledger, as_of: dt.date | str, width: int = 30,
                           qs: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles of item age for basic receivable and payable aging."""
-    rows = reduce(DataFrame.unionByName, [
-        detail_rows(ledger, ReportParams(v, as_of, width)).select(F.lit(v).alias("variant"), "days")
-        for v in ("RB", "PB")
-    ]).where(F.col("days").isNotNull())
+    rows = detail_rows(ledger, ReportParams(["RB", "PB"], as_of, width)).select("variant", "days") \
+        .where(F.col("days").isNotNull())
     # One global aggregation; a variant without rows still yields NULLs.
     agg = rows.agg(*[
         F.percentile_approx(F.when(F.col("variant") == v, F.col("days")), list(qs), accuracy).alias(v)

@@ -35,17 +35,13 @@ def snapshot_rows(ledger: Ledger, as_of_dates: Sequence[dt.date], width: int = 3
     """Basic summaries for several as-of dates, items computed once per variant."""
     width = check_width(width)
     dates = [check_date(d) for d in as_of_dates]
-    parts = []
-    for v in variants:
-        p = ReportParams(v, dates[-1], width)
-        items = aged_items(ledger, p).select("partner_id", "date", "balance")
-        per_date = items.withColumn("as_of_date", F.explode(F.array(*[F.lit(d) for d in dates])))
-        days = F.datediff(F.col("as_of_date"), F.col("date"))
-        aged = per_date.select("as_of_date", "partner_id", *bucket_columns(days, F.col("balance"), width))
-        totals = aged.groupBy("as_of_date", "partner_id").agg(*[sum_money(c).alias(c) for c in AMOUNT_COLUMNS])
-        parts.append(totals.join(shown_partners(ledger, p), "partner_id")
-                     .select("as_of_date", F.lit(v).alias("variant"), *SUMMARY_COLUMNS))
-    return reduce(DataFrame.unionByName, parts)
+    p = ReportParams(list(variants), dates[-1], width)
+    items = aged_items(ledger, p).select("variant", "partner_id", "date", "balance")
+    per_date = items.withColumn("as_of_date", F.explode(F.array(*[F.lit(d) for d in dates])))
+    days = F.datediff(F.col("as_of_date"), F.col("date"))
+    aged = per_date.select("as_of_date", "variant", "partner_id", *bucket_columns(days, F.col("balance"), width))
+    totals = aged.groupBy("as_of_date", "variant", "partner_id").agg(*[sum_money(c).alias(c) for c in AMOUNT_COLUMNS])
+    return totals.join(shown_partners(ledger, p), "partner_id").select("as_of_date", "variant", *SUMMARY_COLUMNS)
 
 
 def write_aging_snapshot(ledger: Ledger, target: str, as_of_dates: Sequence[dt.date], width: int = 30) -> DataFrame:

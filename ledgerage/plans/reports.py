@@ -44,9 +44,9 @@ from ledgerage.operators.filters import (
     id_frame,
     tagged_partners,
 )
-from ledgerage.operators.open_items import item_keys, open_items
+from ledgerage.operators.open_items import as_variants, item_keys, open_items
 from ledgerage.operators.partners import company_partner_labels
-from ledgerage.operators.rules import PB, PF, RB, RF, Variant, variant
+from ledgerage.operators.rules import PB, PF, RB, RF
 from ledgerage.sources.ledger import Ledger
 
 DETAIL_COLUMNS = ("partner_id", "partner_name", "days", "date", "ref", *AMOUNT_COLUMNS)
@@ -54,24 +54,29 @@ SUMMARY_COLUMNS = ("partner_id", "partner_name", *AMOUNT_COLUMNS)
 
 
 class ReportParams:
-    """Validated report arguments."""
+    """Validated report arguments.
 
-    def __init__(self, v: Variant | str, as_of, width: int = 30, partner_ids=None, tag_ids=None,
+    ``v`` is one variant or several; with several, the rows carry a
+    ``variant`` key and one plan computes all of them.
+    """
+
+    def __init__(self, v, as_of, width: int = 30, partner_ids=None, tag_ids=None,
                  account_ids=None, depot_ids=None, currency_id=None, all_currencies: bool = False):
         self.width = check_width(width)
         self.as_of = check_date(as_of)
-        self.variant = variant(v)
+        self.variants = as_variants(v)
+        self.variant = self.variants[0]
         self.partner_ids = id_filter(partner_ids, "partner_ids")
         self.tag_ids = id_filter(tag_ids, "tag_ids")
         self.account_ids = id_filter(account_ids, "account_ids")
         self.depot_ids = depot_filter(depot_ids)
         self.currency_id = currency_filter(currency_id)
         self.all_currencies = all_currencies
-        if not self.variant.filtered:
+        if not all(x.filtered for x in self.variants):
             used = [n for n, x in (("tag_ids", tag_ids), ("account_ids", account_ids),
                                    ("depot_ids", depot_ids), ("currency_id", currency_id)) if x is not None]
             if used or all_currencies:
-                raise ValueError(f"variant {self.variant.name} takes no {', '.join(used) or 'currency'} filter")
+                raise TypeError(f"basic variants take no {', '.join(used) or 'currency'} filter")
 
 
 def _scenarios(ledger: Ledger, p: ReportParams) -> DataFrame | None:
@@ -85,7 +90,7 @@ def _scenarios(ledger: Ledger, p: ReportParams) -> DataFrame | None:
 def aged_items(ledger: Ledger, p: ReportParams) -> DataFrame:
     """Open items of the variant, filtered by account, depot and currency, aged."""
     scen = _scenarios(ledger, p)
-    items = open_items(ledger, p.variant, scen, p.account_ids, p.depot_ids)
+    items = open_items(ledger, p.variants, scen, p.account_ids, p.depot_ids)
     return age_items(items, p.as_of, p.width)
 
 
@@ -104,6 +109,10 @@ def _public_keys(ledger: Ledger, p: ReportParams) -> list[str]:
     return keys + (["currency_filter"] if p.all_currencies else [])
 
 
+def _variant_column(p: ReportParams) -> list[str]:
+    return ["variant"] if len(p.variants) > 1 else []
+
+
 def detail_rows(ledger: Ledger, p: ReportParams, with_item_columns: bool = False) -> DataFrame:
     """Unsorted detail rows; ``with_item_columns`` keeps line, account and depot ids."""
     aged = aged_items(ledger, p)
@@ -112,23 +121,25 @@ def detail_rows(ledger: Ledger, p: ReportParams, with_item_columns: bool = False
     if with_item_columns:
         return rows
     keys = item_keys(ledger, _scenarios(ledger, p))
-    return rows.select(*keys, "sort_name", *DETAIL_COLUMNS)
+    return rows.select(*keys, "variant", "sort_name", *DETAIL_COLUMNS)
 
 
 def detail(ledger: Ledger, p: ReportParams) -> DataFrame:
     """Detail report ordered by ledger, stored partner name, then date for RB and PB."""
     rows = detail_rows(ledger, p)
     order = [F.col(k).asc() for k in item_keys(ledger, _scenarios(ledger, p))]
+    if len(p.variants) > 1:
+        order.append(F.col("variant").asc())
     order.append(F.col("sort_name").asc_nulls_last())
     if p.variant.order_by_date:
         order.append(F.col("date").desc_nulls_first())
-    return rows.orderBy(*order).select(*_public_keys(ledger, p), *DETAIL_COLUMNS)
+    return rows.orderBy(*order).select(*_public_keys(ledger, p), *_variant_column(p), *DETAIL_COLUMNS)
 
 
 def partner_totals(ledger: Ledger, p: ReportParams) -> DataFrame:
     """Per ledger and partner, the sums of the six buckets and the balance (no names)."""
     keys = item_keys(ledger, _scenarios(ledger, p))
-    return aged_items(ledger, p).groupBy(*keys, "partner_id").agg(
+    return aged_items(ledger, p).groupBy(*keys, "variant", "partner_id").agg(
         *[sum_money(c).alias(c) for c in AMOUNT_COLUMNS]
     )
 
@@ -137,13 +148,15 @@ def summary_rows(ledger: Ledger, p: ReportParams) -> DataFrame:
     """Unsorted summary rows, keyed by ledger and partner."""
     keys = item_keys(ledger, _scenarios(ledger, p))
     totals = partner_totals(ledger, p)
-    return totals.join(shown_partners(ledger, p), "partner_id").select(*keys, *SUMMARY_COLUMNS)
+    return totals.join(shown_partners(ledger, p), "partner_id").select(*keys, "variant", *SUMMARY_COLUMNS)
 
 
 def summary(ledger: Ledger, p: ReportParams) -> DataFrame:
     keys = item_keys(ledger, _scenarios(ledger, p))
-    order = [F.col(k).asc() for k in keys] + [F.col("partner_name").asc_nulls_last()]
-    return summary_rows(ledger, p).orderBy(*order).select(*_public_keys(ledger, p), *SUMMARY_COLUMNS)
+    order = [F.col(k).asc() for k in keys] + [F.col("variant").asc()] * (len(p.variants) > 1)
+    order.append(F.col("partner_name").asc_nulls_last())
+    return summary_rows(ledger, p).orderBy(*order).select(*_public_keys(ledger, p), *_variant_column(p),
+                                                          *SUMMARY_COLUMNS)
 
 
 IdList = Sequence[int] | None

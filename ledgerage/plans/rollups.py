@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,11 +69,7 @@ def multi_ledger_filtered_summaries(ledger: Ledger, as_of: dt.date | str, width:
     """Filtered receivable and payable summaries per company ledger, filters off."""
     split = ledger.by_company(companies)
     keys = list(split.keys)
-    parts = [
-        summary_rows(split, ReportParams(v, as_of, width)).withColumn("variant", F.lit(v))
-        for v in ("RF", "PF")
-    ]
-    rows = parts[0].unionByName(parts[1])
+    rows = summary_rows(split, ReportParams(["RF", "PF"], as_of, width))
     return rows.orderBy(*keys, "variant", F.col("partner_name").asc_nulls_last()).select(
         "company_id", "variant", *SUMMARY_COLUMNS
     )
@@ -84,10 +79,8 @@ def multi_ledger_filtered_summaries(ledger: Ledger, as_of: dt.date | str, width:
 
 def aging_bucket_totals(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataFrame:
     """Per variant: detail row count, distinct partners and bucket sums."""
-    rows = reduce(DataFrame.unionByName, [
-        detail_rows(ledger, ReportParams(v, as_of, width)).select(F.lit(v.name).alias("variant"), "partner_id", *AMOUNT_COLUMNS)
-        for v in (RB, RF, PB, PF)
-    ])
+    rows = detail_rows(ledger, ReportParams([RB, RF, PB, PF], as_of, width)).select(
+        "variant", "partner_id", *AMOUNT_COLUMNS)
     totals = rows.groupBy("variant").agg(*_totals(), F.countDistinct("partner_id").alias("partners"))
     grid = ledger.accounts.sparkSession.createDataFrame([(v,) for v in ("RB", "RF", "PB", "PF")], "variant string")
     return grid.join(totals, "variant", "left").select(
@@ -96,8 +89,8 @@ def aging_bucket_totals(ledger: Ledger, as_of: dt.date | str, width: int = 30) -
     )
 
 
-def _filtered_items(ledger: Ledger, variant: str, as_of, width, **kw) -> DataFrame:
-    return detail_rows(ledger, ReportParams(variant, as_of, width, **kw), with_item_columns=True)
+def _filtered_items(ledger: Ledger, variants, as_of, width, **kw) -> DataFrame:
+    return detail_rows(ledger, ReportParams(variants, as_of, width, **kw), with_item_columns=True)
 
 
 def aging_by_depot(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataFrame:
@@ -107,10 +100,8 @@ def aging_by_depot(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> Dat
     payments are totalled once per variant and added to each depot's row.
     """
     ledger.require("warehouses")
-    items = reduce(DataFrame.unionByName, [
-        _filtered_items(ledger, v, as_of, width).select("variant", "source", "warehouse_id", *AMOUNT_COLUMNS)
-        for v in ("RF", "PF")
-    ])
+    items = _filtered_items(ledger, ["RF", "PF"], as_of, width).select(
+        "variant", "source", "warehouse_id", *AMOUNT_COLUMNS)
     docs = (items.where(F.col("source") == "document").groupBy("variant", "warehouse_id").agg(*_totals()))
     pays = items.where(F.col("source") == "payment").groupBy("variant").agg(
         *[c.alias("p_" + n) for c, n in zip(_totals(), TOTAL_COLUMNS)]
@@ -128,10 +119,7 @@ def aging_by_depot(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> Dat
 def aging_by_currency(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataFrame:
     """Per variant (RF, PF) and currency: totals of the report filtered to that currency."""
     ledger.require("currencies", "companies")
-    rows = reduce(DataFrame.unionByName, [
-        detail_rows(ledger, ReportParams(v, as_of, width, all_currencies=True)).withColumn("variant", F.lit(v))
-        for v in ("RF", "PF")
-    ])
+    rows = detail_rows(ledger, ReportParams(["RF", "PF"], as_of, width, all_currencies=True))
     totals = rows.groupBy("variant", F.col("currency_filter").alias("currency_id")).agg(*_totals())
     grid = _variants_grid(ledger.currencies.select(F.col("id").alias("currency_id")), ("RF", "PF"))
     return grid.join(totals, ["variant", "currency_id"], "left").select(
@@ -146,10 +134,7 @@ def aging_by_tag(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataF
     row per partner, however many items a large partner has.
     """
     ledger.require("partner_tags", "categories")
-    per_partner = reduce(DataFrame.unionByName, [
-        _filtered_items(ledger, v, as_of, width).groupBy("partner_id").agg(*_totals()).withColumn("variant", F.lit(v))
-        for v in ("RF", "PF")
-    ])
+    per_partner = _filtered_items(ledger, ["RF", "PF"], as_of, width).groupBy("variant", "partner_id").agg(*_totals())
     links = ledger.partner_tags.select("partner_id", "category_id").distinct()
     tagged = per_partner.join(links, "partner_id").groupBy("variant", "category_id").agg(
         F.sum("items").alias("items"), *[sum_money(c).alias(c) for c in AMOUNT_COLUMNS]
@@ -162,10 +147,7 @@ def aging_by_tag(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataF
 
 def aging_by_account(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataFrame:
     """Per receivable account (RF) and payable account (PF): totals of the report filtered to it."""
-    items = reduce(DataFrame.unionByName, [
-        _filtered_items(ledger, v, as_of, width).select(F.lit(v).alias("variant"), "account_id", *AMOUNT_COLUMNS)
-        for v in ("RF", "PF")
-    ])
+    items = _filtered_items(ledger, ["RF", "PF"], as_of, width).select("variant", "account_id", *AMOUNT_COLUMNS)
     totals = items.groupBy("variant", "account_id").agg(*_totals())
     grid = ledger.accounts.where(F.col("internal_type").isin("receivable", "payable")).select(
         F.when(F.col("internal_type") == "receivable", F.lit("RF")).otherwise(F.lit("PF")).alias("variant"),

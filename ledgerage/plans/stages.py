@@ -39,34 +39,24 @@ def payment_lines(ledger: Ledger) -> DataFrame:
 
 def allocation_totals(ledger: Ledger, variants: Sequence[str] = ALL) -> DataFrame:
     """``variant, line_id, applied``: negated qualifying allocations per payment line."""
-    return _stack([
-        oi.allocation_totals(ledger, v).select(F.lit(v).alias("variant"), "line_id", "applied")
-        for v in variants
-    ])
+    return oi.allocation_totals(ledger, variants).select("variant", "line_id", "applied")
 
 
 def payment_netting(ledger: Ledger, variants: Sequence[str] = ALL) -> DataFrame:
     """``variant, line_id, payment_residual``: unapplied remainder of every payment line."""
-    return _stack([
-        oi.payment_netting(ledger, v).select(F.lit(v).alias("variant"), "line_id", "payment_residual")
-        for v in variants
-    ])
+    return oi.payment_netting(ledger, variants).select("variant", "line_id", "payment_residual")
 
 
 def unapplied_payments(ledger: Ledger, variants: Sequence[str] = ALL) -> DataFrame:
     """Remainders over one cent as negative items, per variant."""
-    return _stack([
-        oi.unapplied_payments(ledger, v).select("variant", "line_id", "partner_id", "date", "ref", "residual")
-        for v in variants
-    ])
+    return oi.unapplied_payments(ledger, variants).select(
+        "variant", "line_id", "partner_id", "date", "ref", "residual")
 
 
 def open_documents(ledger: Ledger, variants: Sequence[str] = ALL) -> DataFrame:
     """Posted on-side lines still open, per variant."""
-    return _stack([
-        oi.open_documents(ledger, v).select("variant", "line_id", "partner_id", "date", "ref", "residual")
-        for v in variants
-    ])
+    return oi.open_documents(ledger, variants).select(
+        "variant", "line_id", "partner_id", "date", "ref", "residual")
 
 
 def item_ages_and_buckets(ledger: Ledger, as_of: dt.date | str, width: int = 30,
@@ -74,7 +64,7 @@ def item_ages_and_buckets(ledger: Ledger, as_of: dt.date | str, width: int = 30,
     """Every open item of every variant, aged into six buckets (no partner filter)."""
     width = check_width(width)
     as_of = check_date(as_of)
-    items = _stack([oi.open_items(ledger, v) for v in variants])
+    items = oi.open_items(ledger, variants)
     aged = age_items(items, as_of, width)
     return aged.select("variant", "source", "line_id", "partner_id", "days", "date", "ref", *AMOUNT_COLUMNS)
 

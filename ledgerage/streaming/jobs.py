@@ -67,11 +67,7 @@ def run_daily_posting_totals(spark: SparkSession, source: str, checkpoint: str,
 def allocation_totals_stream(allocations: DataFrame, ledger: Ledger) -> DataFrame:
     """Per-variant allocation totals over a stream of allocations (lines static)."""
     distinct = allocations.dropDuplicates(["id"])
-    parts = [oi.allocation_rows(ledger.replace(allocations=distinct), v).select(
-        F.lit(v).alias("variant"), "line_id", "applied") for v in VARIANTS]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = oi.allocation_rows(ledger.replace(allocations=distinct), list(VARIANTS))
     return rows.groupBy("variant", "line_id").agg(sum_money("applied").alias("applied"))
 
 
@@ -99,9 +95,8 @@ def run_aging_summaries(spark: SparkSession, ledger: Ledger, source: str, work:
     def on_batch(batch: DataFrame, epoch: int) -> None:
         table.merge(batch, f"epoch-{epoch}")
         current = ledger.replace(lines=table.read())
-        parts = [summary_rows(current, ReportParams(v, as_of, width)).select(F.lit(v).alias("variant"), *SUMMARY_COLUMNS)
-                 for v in ("RB", "PB")]
-        parts[0].unionByName(parts[1]).write.mode("overwrite").parquet(target)
+        rows = summary_rows(current, ReportParams(["RB", "PB"], as_of, width))
+        rows.select("variant", *SUMMARY_COLUMNS).write.mode("overwrite").parquet(target)
 
     _run(stream, "append", f"{work}/checkpoint", on_batch)
     return spark.read.parquet(target)

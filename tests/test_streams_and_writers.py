@@ -12,7 +12,7 @@ from ledgerage.operators import open_items as oi
 from ledgerage.operators.quality import clean_move_lines
 from ledgerage.operators.rules import VARIANTS
 from ledgerage.plans import outputs
-from ledgerage.plans.reports import ReportParams, summary_rows
+from ledgerage.plans.reports import SUMMARY_COLUMNS, ReportParams, summary_rows
 from ledgerage.streaming import jobs as streams
 from ledgerage.streaming.merge import LineTable, merge_batches
 
@@ -61,9 +61,7 @@ def test_allocation_totals_stream_equals_batch(spark, odd_ledger, scratch):
     _deliver(spark, stages[0], source, "account_partial_reconcile", "a-again")
     _deliver(spark, stages[1], source, "account_partial_reconcile", "b")
     got = streams.run_allocation_totals(spark, odd_ledger, source, f"{work}/ck", f"{work}/out")
-    want = [oi.allocation_totals(odd_ledger, v).select(F.lit(v).alias("variant"), "line_id", "applied")
-            for v in VARIANTS]
-    want = want[0].unionByName(want[1]).unionByName(want[2]).unionByName(want[3])
+    want = oi.allocation_totals(odd_ledger, list(VARIANTS)).select("variant", "line_id", "applied")
     assert Counter(got.collect()) == Counter(want.collect())
 
 
@@ -75,9 +73,8 @@ def test_aging_summaries_stream_equals_batch(spark, small_ledger, scratch):
     _deliver(spark, stages[1], source, "account_move_line", "b")
     _deliver(spark, stages[0], source, "account_move_line", "a-again")
     got = streams.run_aging_summaries(spark, small_ledger, source, work, f"{work}/out", AS_OF)
-    want = [summary_rows(small_ledger, ReportParams(v, AS_OF)).select(F.lit(v).alias("variant"), "*")
-            for v in ("RB", "PB")]
-    assert Counter(got.collect()) == Counter(want[0].unionByName(want[1]).collect())
+    want = summary_rows(small_ledger, ReportParams(["RB", "PB"], AS_OF)).select("variant", *SUMMARY_COLUMNS)
+    assert Counter(got.collect()) == Counter(want.collect())
 
 
 def test_line_merge_is_idempotent(spark, odd_ledger, scratch):
