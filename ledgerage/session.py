@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +29,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs checkpoint there and writers without an explicit target
-    put their tables under it.  It must be set by whoever starts the session.
+    put their tables under it.  On a cluster it must be set by whoever starts
+    the session; only a local-mode session without one gets a fresh folder.
     """
-    sc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    sc = spark.sparkContext
+    sc_dir = sc._jsc.sc().getCheckpointDir()
     if sc_dir.isDefined():
         return sc_dir.get().rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
-        spark.sparkContext.setCheckpointDir(conf)
+        sc.setCheckpointDir(conf)
         return conf.rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc._jsc.sc().getCheckpointDir().get().rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; name a folder all executors share")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -113,3 +113,13 @@ def test_tag_and_account_rollups_match_filtered_reports(golden):
         rows = R.receivable_with_tag_and_depot(golden, GOLDEN_DAY, account_ids=[a]).collect()
         assert accounts[("RF", a)].items == len(rows)
     assert accounts[("PF", 20)].items == len(R.payable_with_tag_and_depot(golden, GOLDEN_DAY, account_ids=[20]).collect())
+
+
+def test_separate_ledgers_are_appended_in_order(small_ledger, odd_ledger):
+    from ledgerage.plans.multi_source import run_each
+
+    rows = run_each([small_ledger, odd_ledger, small_ledger], R.receivable_summary, AS_OF).collect()
+    one = R.receivable_summary(small_ledger, AS_OF).collect()
+    two = R.receivable_summary(odd_ledger, AS_OF).collect()
+    assert [tuple(r)[1:] for r in rows] == [tuple(r) for r in one + two + one]
+    assert [r.ledger for r in rows] == [0] * len(one) + [1] * len(two) + [2] * len(one)
