@@ -248,6 +248,97 @@ def ledger_scan_profile() -> str:
     return " UNION ALL ".join(parts)
 
 
+def _keyed_detail(variant: str, by_company: bool = False, per_currency: bool = False) -> str:
+    from ledgerage.plans.sql.keyed import items as keyed_items
+
+    keys = ("i.company_id, " if by_company else "") + ("i.currency_filter, " if per_currency else "")
+    d = "(CAST(DATE '2025-12-31' - i.item_date AS INTEGER))"
+    cases = [f"{d} < 0", f"{d} BETWEEN 0 AND 30", f"{d} BETWEEN 31 AND 60", f"{d} BETWEEN 61 AND 90",
+             f"{d} BETWEEN 91 AND 120", f"{d} > 120"]
+    buckets = ", ".join(f"CAST(CASE WHEN {c} THEN i.residual ELSE 0 END AS DECIMAL(38,2)) AS intv{n}"
+                        for n, c in enumerate(cases))
+    return (f"SELECT {keys}i.partner_id, {NAME} AS partner_name, {d} AS days, i.item_date AS date, i.ref, "
+            f"{buckets}, CAST(i.residual AS DECIMAL(38,2)) AS balance "
+            f"FROM ({keyed_items(variant, by_company, per_currency)}) i JOIN res_partner p ON p.id = i.partner_id "
+            f"WHERE p.is_company")
+
+
+def multi_ledger_detail(variant: str) -> str:
+    return f"SELECT company_id, {DETAIL} FROM ({_keyed_detail(variant, by_company=True)}) d"
+
+
+def multi_ledger_summary(variant: str) -> str:
+    return (f"SELECT company_id, partner_id, partner_name, {_sums()} FROM ({_keyed_detail(variant, by_company=True)}) d "
+            f"GROUP BY company_id, partner_id, partner_name")
+
+
+def multi_ledger_filtered_summaries() -> str:
+    return " UNION ALL ".join(
+        f"SELECT company_id, '{v}' AS variant, partner_id, partner_name, {_sums()} "
+        f"FROM ({_keyed_detail(v, by_company=True)}) d GROUP BY company_id, partner_id, partner_name"
+        for v in ("RF", "PF"))
+
+
+def aging_by_currency() -> str:
+    rows = " UNION ALL ".join(f"SELECT '{v}' AS variant, * FROM ({_keyed_detail(v, per_currency=True)}) d"
+                              for v in ("RF", "PF"))
+    grid = "SELECT v.variant, c.id AS currency_id FROM res_currency c, (VALUES ('RF'), ('PF')) v(variant)"
+    return (f"WITH r AS ({rows}) SELECT g.variant, g.currency_id, CAST(COUNT(r.variant) AS BIGINT) AS items, "
+            f"{_sums('r.')} FROM ({grid}) g LEFT JOIN r ON r.variant = g.variant AND r.currency_filter = g.currency_id "
+            f"GROUP BY g.variant, g.currency_id")
+
+
+def approx_partners_per_bucket() -> str:
+    buckets = ("intv0", "intv1", "intv2", "intv3", "intv4", "intv5")
+    parts = " UNION ALL ".join(
+        f"SELECT '{b}' AS bucket, CAST(COUNT(DISTINCT CASE WHEN {b} <> 0 THEN partner_id END) AS BIGINT) AS partners "
+        f"FROM ({detail('RB')}) d" for b in buckets)
+    return parts
+
+
+def balance_concentration() -> str:
+    pos = f"SELECT balance FROM ({summary('RB')}) s WHERE balance > 0"
+    parts = []
+    for k in (1, 5, 10):
+        parts.append(
+            f"SELECT CAST({k} AS INTEGER) AS k, CAST(COALESCE((SELECT SUM(balance) FROM (SELECT balance FROM p "
+            f"ORDER BY balance DESC LIMIT {k})), 0) AS DECIMAL(38,2)) AS top_balance, "
+            f"CAST(COALESCE((SELECT SUM(balance) FROM p), 0) AS DECIMAL(38,2)) AS total")
+    body = " UNION ALL ".join(parts)
+    return (f"WITH p AS ({pos}), t AS ({body}) SELECT k, top_balance, total, "
+            f"CASE WHEN total = 0 THEN NULL ELSE CAST(top_balance AS DOUBLE) / CAST(total AS DOUBLE) END AS share FROM t")
+
+
+def partner_hierarchy_closure() -> str:
+    return ("WITH RECURSIVE walk(partner_id, node, depth) AS ("
+            "SELECT id, id, 0 FROM res_partner "
+            "UNION ALL SELECT w.partner_id, p.parent_id, w.depth + 1 FROM walk w JOIN res_partner p ON p.id = w.node "
+            "WHERE p.parent_id IN (SELECT id FROM res_partner)) "
+            "SELECT partner_id, arg_max(node, depth) AS top_partner_id, CAST(MAX(depth) AS INTEGER) AS depth "
+            "FROM walk GROUP BY partner_id")
+
+
+def commercial_entity_aging() -> str:
+    return (f"WITH c AS ({partner_hierarchy_closure()}), a AS ({aged('RB')}) "
+            f"SELECT c.top_partner_id, {NAME} AS partner_name, CAST(COUNT(*) AS BIGINT) AS items, {_sums('a.')} "
+            f"FROM a JOIN c ON c.partner_id = a.partner_id JOIN res_partner p ON p.id = c.top_partner_id "
+            f"WHERE p.is_company GROUP BY c.top_partner_id, p.name")
+
+
+def reconcile_groups() -> str:
+    return ("WITH RECURSIVE lines AS (SELECT DISTINCT * FROM account_move_line), "
+            "e AS (SELECT debit_move_id AS a, credit_move_id AS b FROM account_partial_reconcile "
+            "WHERE debit_move_id IN (SELECT id FROM lines) AND credit_move_id IN (SELECT id FROM lines)), "
+            "edges AS (SELECT a, b FROM e UNION SELECT b, a FROM e), "
+            "reach(node, lab) AS (SELECT a, a FROM edges UNION SELECT edges.b, reach.lab FROM reach "
+            "JOIN edges ON edges.a = reach.node), "
+            "comp AS (SELECT node, MIN(lab) AS grp FROM reach GROUP BY node), "
+            "g AS (SELECT c.grp, COUNT(*) AS n, SUM(l.debit - l.credit) AS bal FROM comp c JOIN lines l ON l.id = c.node "
+            "GROUP BY c.grp) "
+            "SELECT c.node AS line_id, c.grp AS group_id, CAST(g.n AS BIGINT) AS group_lines, "
+            "CAST(g.bal AS DECIMAL(38,2)) AS group_balance FROM comp c JOIN g ON g.grp = c.grp")
+
+
 def statements() -> dict[str, str]:
     """Reference SQL per job name, at the jobs' default parameters."""
     return {
@@ -300,4 +391,15 @@ def statements() -> dict[str, str]:
         "streaming_daily_posting_totals": load("streaming_daily_posting_totals"),
         "streaming_allocation_totals": load("allocation_totals"),
         "streaming_aging_summaries": streaming_aging_summaries(),
+        "multi_ledger_receivable_detailed": multi_ledger_detail("RB"),
+        "multi_ledger_payable_detailed": multi_ledger_detail("PB"),
+        "multi_ledger_receivable_summary": multi_ledger_summary("RB"),
+        "multi_ledger_payable_summary": multi_ledger_summary("PB"),
+        "multi_ledger_filtered_summaries": multi_ledger_filtered_summaries(),
+        "aging_by_currency": aging_by_currency(),
+        "approx_partners_per_bucket": approx_partners_per_bucket(),
+        "balance_concentration": balance_concentration(),
+        "partner_hierarchy_closure": partner_hierarchy_closure(),
+        "commercial_entity_aging": commercial_entity_aging(),
+        "reconcile_groups": reconcile_groups(),
     }
