@@ -8,6 +8,7 @@ never leaves duplicates.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from functools import reduce
 
@@ -57,7 +58,8 @@ def write_aging_snapshot(ledger: Ledger, target: str, as_of_dates: Sequence[dt.d
     return spark.read.parquet(target).select(*SNAPSHOT_COLUMNS)
 
 
-def run_report_pack(ledger: Ledger, target: str, as_of: dt.date | str, width: int = 30) -> DataFrame:
+def run_report_pack(ledger: Ledger, target: str, as_of: dt.date | str, width: int = 30,
+                    parallel: int = 4) -> DataFrame:
     """Run all eight reports, write each to ``{target}/{report}``, return what was written.
 
     Parameters are checked once before any report runs; a failing report
@@ -67,8 +69,16 @@ def run_report_pack(ledger: Ledger, target: str, as_of: dt.date | str, width: in
     width = check_width(width)
     as_of = check_date(as_of)
     spark = ledger.lines.sparkSession
-    for name, report in REPORTS.items():
-        report(ledger, as_of, width).write.mode("overwrite").parquet(f"{target}/{name}")
+    plans = {name: report(ledger, as_of, width) for name, report in REPORTS.items()}
+
+    def write(name: str) -> None:
+        plans[name].write.mode("overwrite").parquet(f"{target}/{name}")
+
+    # The reports are independent jobs; running them side by side keeps the
+    # cluster busy while one report's small stages finish.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for done in [pool.submit(write, name) for name in plans]:
+            done.result()
     written = [
         spark.read.parquet(f"{target}/{name}").agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"), sum_money("balance").cast(MONEY).alias("balance"),

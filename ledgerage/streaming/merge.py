@@ -1,7 +1,7 @@
 """A maintained line table that line deliveries are merged into by id.
 
 Each merge writes a new version of the table (``{root}/v000001``, ...) and
-then a commit marker (``{root}/_commits/v000001``) naming the batch.  A
+then a commit marker (``{root}/_commits/v000001.<batch>``) naming the batch.  A
 version without a marker is not part of the table, so a merge stopped
 half-way is simply redone.  A batch whose id is already committed is
 skipped, so re-sending a batch changes nothing; merging the same rows under
@@ -12,7 +12,6 @@ line id: the latest by ``write_date``, then ``create_date``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerage.operators.quality import clean_move_lines
 from ledgerage.sources.ledger import conform
@@ -32,7 +31,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 class LineTable:
-    """Versioned line table keyed by line id."""
+    """Versioned line table keyed by line id.
+
+    Commit markers are empty files named ``v<version>.<batch id in hex>``, so
+    the committed history is read from one folder listing.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -42,9 +45,9 @@ class LineTable:
         """Committed version name -> batch id."""
         out = {}
         for name in list_names(self.spark, f"{self.root}/_commits"):
-            if name.startswith("v"):
-                row = self.spark.read.json(f"{self.root}/_commits/{name}").first()
-                out[name] = row["batch_id"]
+            version, _, hexed = name.partition(".")
+            if version.startswith("v") and hexed:
+                out[version] = bytes.fromhex(hexed).decode()
         return out
 
     def committed_batches(self) -> set[str]:
@@ -68,8 +71,8 @@ class LineTable:
         combined = batch if current is None else current.unionByName(batch)
         version = f"v{len(commits) + 1:06d}"
         clean_move_lines(combined).write.mode("overwrite").parquet(f"{self.root}/{version}")
-        marker = self.spark.range(1).select(F.lit(batch_id).alias("batch_id"))
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{version}")
+        fs, marker = _fs(self.spark, f"{self.root}/_commits/{version}.{batch_id.encode().hex()}")
+        fs.create(marker, False).close()
         return True
 
 
