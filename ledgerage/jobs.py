@@ -133,6 +133,10 @@ def aging_by_currency(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return rollups.aging_by_currency(load_ledger(spark, ledger_dir), AS_OF, WIDTH)
 
 
+def aging_by_company_currency(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return rollups.aging_by_company_currency(load_ledger(spark, ledger_dir), AS_OF, WIDTH)
+
+
 def aging_by_tag(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return rollups.aging_by_tag(load_ledger(spark, ledger_dir), AS_OF, WIDTH)
 

@@ -127,6 +127,20 @@ def aging_by_currency(ledger: Ledger, as_of: dt.date | str, width: int = 30) ->
     ).orderBy("variant", "currency_id")
 
 
+def aging_by_company_currency(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataFrame:
+    """Per company ledger, variant (RF, PF) and currency filter value: filtered aging totals.
+
+    Company ledgers and currency filter values are both keys of one plan, so
+    every combination is computed in a single pass; only combinations with
+    at least one item are returned.
+    """
+    ledger.require("currencies", "companies")
+    rows = detail_rows(ledger.by_company(), ReportParams(["RF", "PF"], as_of, width, all_currencies=True))
+    return rows.groupBy("company_id", "variant", F.col("currency_filter").alias("currency_id")).agg(
+        *_totals()).select("company_id", "variant", "currency_id", F.col("items").cast("bigint"),
+                           *AMOUNT_COLUMNS).orderBy("company_id", "variant", "currency_id")
+
+
 def aging_by_tag(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataFrame:
     """Per variant (RF, PF) and partner tag: totals of the report filtered to that tag.
 

@@ -288,6 +288,14 @@ def aging_by_currency() -> str:
             f"GROUP BY g.variant, g.currency_id")
 
 
+def aging_by_company_currency() -> str:
+    rows = " UNION ALL ".join(
+        f"SELECT '{v}' AS variant, * FROM ({_keyed_detail(v, by_company=True, per_currency=True)}) d"
+        for v in ("RF", "PF"))
+    return (f"SELECT company_id, variant, currency_filter AS currency_id, CAST(COUNT(*) AS BIGINT) AS items, "
+            f"{_sums()} FROM ({rows}) r GROUP BY company_id, variant, currency_filter")
+
+
 def approx_partners_per_bucket() -> str:
     buckets = ("intv0", "intv1", "intv2", "intv3", "intv4", "intv5")
     parts = " UNION ALL ".join(
@@ -397,6 +405,7 @@ def statements() -> dict[str, str]:
         "multi_ledger_payable_summary": multi_ledger_summary("PB"),
         "multi_ledger_filtered_summaries": multi_ledger_filtered_summaries(),
         "aging_by_currency": aging_by_currency(),
+        "aging_by_company_currency": aging_by_company_currency(),
         "approx_partners_per_bucket": approx_partners_per_bucket(),
         "balance_concentration": balance_concentration(),
         "partner_hierarchy_closure": partner_hierarchy_closure(),
