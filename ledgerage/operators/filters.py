@@ -124,9 +124,11 @@ def tagged_partners(ledger: Ledger, tag_ids: list[int]) -> DataFrame:
 
 
 def listed_warehouses(ledger: Ledger, depot_ids: list[int]) -> DataFrame:
+    """The listed depots that exist; at most one row per listed id, so broadcast."""
     ledger.require("warehouses")
-    return id_frame(ledger.warehouses, "id", depot_ids).select(F.col("id").alias("warehouse_id"))
+    return F.broadcast(id_frame(ledger.warehouses, "id", depot_ids).select(F.col("id").alias("warehouse_id")))
 
 
 def listed_accounts(ledger: Ledger, account_ids: list[int]) -> DataFrame:
-    return id_frame(ledger.accounts, "id", account_ids).select(F.col("id").alias("account_id"))
+    """The listed accounts that exist; at most one row per listed id, so broadcast."""
+    return F.broadcast(id_frame(ledger.accounts, "id", account_ids).select(F.col("id").alias("account_id")))

@@ -101,8 +101,10 @@ def on_side_accounts(ledger: Ledger, side: str) -> DataFrame:
 
 
 def on_side_lines(ledger: Ledger, side: str) -> DataFrame:
-    # The account lookup is small and fixed, so Spark broadcasts it by size.
-    return ledger.lines.join(on_side_accounts(ledger, side), "account_id", "left_semi")
+    # The chart of accounts is a fixed lookup (tens to thousands of rows).  It
+    # is broadcast explicitly: a shuffle keyed on the few account ids would
+    # send each account's lines to one task.
+    return ledger.lines.join(F.broadcast(on_side_accounts(ledger, side)), "account_id", "left_semi")
 
 
 def payment_rows(ledger: Ledger, v: Variants, scenarios: DataFrame | None = None) -> DataFrame:
