@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans are designed for: adaptive execution re-plans joins by
 # their measured size and splits skewed partitions (one partner may hold a
-# large share of all lines); session time zone pinned so dates never shift.
+# large share of all lines, one entry may hold millions of lines).  Repeated
+# lines are removed by grouping right after a join on the join's own key, so
+# splitting a skewed join partition would cost one extra shuffle; it is
+# forced anyway, since only partitions measured as skewed are split.  The
+# session time zone is pinned so dates never shift.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
