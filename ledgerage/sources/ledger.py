@@ -46,9 +46,9 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in expected.fields])
 
 
-# Tables already checked against their documented schema, keyed by path and
-# the size and modification time of every file under it.
-_CHECKED: dict[tuple, bool] = {}
+# Tables already read and checked against their documented schema, keyed by
+# session, path and the size and modification time of every file under it.
+_CHECKED: dict[tuple, DataFrame] = {}
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple | None:
@@ -69,16 +69,17 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read ``{root}/{table}.parquet`` with its documented schema.
 
     The first read of a file checks its stored schema (a small footer-reading
-    job); later reads of the unchanged file pass the documented schema
-    directly and skip that job.
+    job); later reads of the unchanged file in the same session reuse that
+    checked DataFrame.
     """
     path = f"{root.rstrip('/')}/{table}.parquet"
-    key = _fingerprint(spark, path)
+    files = _fingerprint(spark, path)
+    key = None if files is None else (spark._jsparkSession.toString(), files)
     if key is not None and key in _CHECKED:
-        return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+        return _CHECKED[key]
     df = conform(spark.read.parquet(path), table)
     if key is not None:
-        _CHECKED[key] = True
+        _CHECKED[key] = df
     return df
 
 
