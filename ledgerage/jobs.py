@@ -223,6 +223,10 @@ def settlement_date_forecast(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return forecasting.settlement_date_forecast(load_ledger(spark, ledger_dir))
 
 
+def settlement_delay_profile(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return forecasting.settlement_delay_profile(load_ledger(spark, ledger_dir))
+
+
 # --- ledger checks ----------------------------------------------------------------
 
 def ledger_scan_profile(spark: SparkSession, ledger_dir: str) -> DataFrame:

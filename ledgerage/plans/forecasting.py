@@ -9,6 +9,8 @@ delay is the settlement date minus the due date.
   open invoice the probability it is settled more than 30 days late.
 * :func:`settlement_date_forecast` -- due date plus the median delay of the
   same partner and company, falling back to the company, then to all.
+* :func:`settlement_delay_profile` -- exact lateness figures per company and
+  due month, the history both models learn from.
 """
 
 from __future__ import annotations
@@ -128,3 +130,20 @@ def settlement_date_forecast(ledger: Ledger) -> DataFrame:
         delay.cast("int").alias("expected_delay_days"), basis.alias("basis"),
         F.coalesce("pc_n", F.lit(0)).cast("bigint").alias("history_invoices"),
     )
+
+
+def settlement_delay_profile(ledger: Ledger) -> DataFrame:
+    """Per company and due month, how late settled customer invoices were paid.
+
+    ``invoices`` settled, ``late_invoices`` settled more than 30 days after
+    the due date, ``late_share``, the mean and the largest delay in days.
+    All exact aggregates, partially aggregated before the shuffle.
+    """
+    history = settled_history(ledger)
+    return history.groupBy("company_id", F.trunc("due", "month").alias("due_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("invoices"),
+        F.sum("late").cast("bigint").alias("late_invoices"),
+        F.avg("late").alias("late_share"),
+        F.avg("delay").cast("double").alias("avg_delay_days"),
+        F.max("delay").cast("int").alias("max_delay_days"),
+    )

@@ -347,6 +347,21 @@ def reconcile_groups() -> str:
             "CAST(g.bal AS DECIMAL(38,2)) AS group_balance FROM comp c JOIN g ON g.grp = c.grp")
 
 
+def settlement_delay_profile() -> str:
+    return ("WITH lines AS (SELECT DISTINCT * FROM account_move_line), "
+            "inv AS (SELECT l.id, l.company_id, l.amount_residual, COALESCE(l.date_maturity, l.date) AS due "
+            "FROM lines l JOIN account_account a ON a.id = l.account_id JOIN account_move m ON m.id = l.move_id "
+            "WHERE a.internal_type = 'receivable' AND l.debit > 0 AND m.state = 'posted' AND m.move_type = 'out_invoice'), "
+            "s AS (SELECT debit_move_id AS id, MAX(max_date) AS settled_on FROM account_partial_reconcile GROUP BY 1), "
+            "h AS (SELECT inv.company_id, inv.due, CAST(s.settled_on - inv.due AS INTEGER) AS delay "
+            "FROM inv JOIN s ON s.id = inv.id WHERE inv.amount_residual = 0) "
+            "SELECT company_id, CAST(date_trunc('month', due) AS DATE) AS due_month, CAST(COUNT(*) AS BIGINT) AS invoices, "
+            "CAST(COUNT(*) FILTER (WHERE delay > 30) AS BIGINT) AS late_invoices, "
+            "AVG(CASE WHEN delay > 30 THEN 1.0 ELSE 0.0 END) AS late_share, "
+            "CAST(AVG(delay) AS DOUBLE) AS avg_delay_days, CAST(MAX(delay) AS INTEGER) AS max_delay_days "
+            "FROM h GROUP BY 1, 2")
+
+
 def statements() -> dict[str, str]:
     """Reference SQL per job name, at the jobs' default parameters."""
     return {
@@ -411,4 +426,5 @@ def statements() -> dict[str, str]:
         "partner_hierarchy_closure": partner_hierarchy_closure(),
         "commercial_entity_aging": commercial_entity_aging(),
         "reconcile_groups": reconcile_groups(),
+        "settlement_delay_profile": settlement_delay_profile(),
     }

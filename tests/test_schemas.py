@@ -8,6 +8,10 @@ from ledgerage import jobs
 from tests.conftest import data_root
 
 SCHEMAS = {
+    "settlement_delay_profile": (
+        "company_id bigint, due_month date, invoices bigint, late_invoices bigint, late_share double, "
+        "avg_delay_days double, max_delay_days int"
+    ),
     "receivable_detailed": (
         "partner_id bigint, partner_name string, days int, date date, ref string, intv0 "
         "decimal(38,2), intv1 decimal(38,2), intv2 decimal(38,2), intv3 decimal(38,2), intv4 "
