@@ -1,9 +1,10 @@
 """A maintained line table that line deliveries are merged into by id.
 
-Each merge writes a new version of the table (``{root}/v000001``, ...) and
-then a commit marker (``{root}/_commits/v000001.<batch>``) naming the batch.  A
-version without a marker is not part of the table, so a merge stopped
-half-way is simply redone.  A batch whose id is already committed is
+Each merge writes a new version of the table into a fresh folder
+(``{root}/v000001-<random>``) and then a commit marker naming the version
+folder and the batch.  A folder without a marker is not part of the table,
+so a merge stopped half-way is simply redone into another fresh folder;
+nothing is ever overwritten or removed.  A batch whose id is already committed is
 skipped, so re-sending a batch changes nothing; merging the same rows under
 a new batch id changes nothing either, because the merge keeps one row per
 line id: the latest by ``write_date``, then ``create_date``.
@@ -11,6 +12,8 @@ line id: the latest by ``write_date``, then ``create_date``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerage.operators.quality import clean_move_lines
@@ -33,8 +36,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 class LineTable:
     """Versioned line table keyed by line id.
 
-    Commit markers are empty files named ``v<version>.<batch id in hex>``, so
-    the committed history is read from one folder listing.
+    Commit markers are empty files named ``<version folder>.<batch id in hex>``,
+    so the committed history is read from one folder listing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -42,7 +45,7 @@ class LineTable:
         self.root = root.rstrip("/")
 
     def _commits(self) -> dict[str, str]:
-        """Committed version name -> batch id."""
+        """Committed version folder -> batch id."""
         out = {}
         for name in list_names(self.spark, f"{self.root}/_commits"):
             version, _, hexed = name.partition(".")
@@ -69,8 +72,8 @@ class LineTable:
         batch = conform(batch, "account_move_line")
         current = self.read()
         combined = batch if current is None else current.unionByName(batch)
-        version = f"v{len(commits) + 1:06d}"
-        clean_move_lines(combined).write.mode("overwrite").parquet(f"{self.root}/{version}")
+        version = f"v{len(commits) + 1:06d}-{uuid.uuid4().hex}"
+        clean_move_lines(combined).write.mode("errorifexists").parquet(f"{self.root}/{version}")
         fs, marker = _fs(self.spark, f"{self.root}/_commits/{version}.{batch_id.encode().hex()}")
         fs.create(marker, False).close()
         return True
