@@ -24,11 +24,26 @@ from ledgerage.sources.ledger import Ledger
 SNAPSHOT_COLUMNS = ("as_of_date", "variant", *SUMMARY_COLUMNS)
 
 
-def write_clean_move_lines(ledger: Ledger, target: str) -> DataFrame:
-    """Write the line table with each id once to ``target`` (overwrite) and return it."""
+def write_clean_move_lines(ledger: Ledger, target: str, table: str | None = None,
+                           buckets: int | None = None) -> DataFrame:
+    """Write the line table with each id once to ``target`` (overwrite) and return it.
+
+    With ``table`` and ``buckets`` the lines are stored as a catalog table
+    bucketed and sorted by line id.  Reports over a ledger whose lines come
+    from that table join lines by id without shuffling the line table: the
+    other side is shuffled to the buckets instead.  Choose ``buckets`` like
+    the shuffle partition count of the largest report stage.
+    """
     spark = ledger.lines.sparkSession
-    clean_move_lines(ledger.lines).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    rows = clean_move_lines(ledger.lines)
+    if table is None:
+        rows.write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target)
+    if buckets is None or buckets < 1:
+        raise ValueError("a bucketed line table needs a bucket count of at least 1")
+    (rows.write.mode("overwrite").bucketBy(buckets, "id").sortBy("id")
+     .option("path", target).saveAsTable(table))
+    return spark.table(table)
 
 
 def snapshot_rows(ledger: Ledger, as_of_dates: Sequence[dt.date], width: int = 30,

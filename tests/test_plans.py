@@ -59,3 +59,21 @@ def test_unused_filters_are_left_out(small_ledger):
 def test_scans_read_only_needed_columns(small_ledger):
     plan = R.receivable_summary(small_ledger, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "narration" not in plan and "write_date" not in plan
+
+
+def test_bucketed_lines_remove_line_shuffles(spark, small_ledger, scratch):
+    from collections import Counter
+
+    from ledgerage.plans.outputs import write_clean_move_lines
+
+    lines = write_clean_move_lines(small_ledger, f"{scratch}/lines", table="bucketed_lines_test", buckets=8)
+    bucketed = small_ledger.replace(lines=lines)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = _plan(R.receivable_summary(small_ledger, AS_OF)).count("Exchange hashpartitioning")
+        fewer = _plan(R.receivable_summary(bucketed, AS_OF)).count("Exchange hashpartitioning")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert fewer < plain
+    assert Counter(R.receivable_summary(bucketed, AS_OF).collect()) == \
+        Counter(R.receivable_summary(small_ledger, AS_OF).collect())
