@@ -103,3 +103,24 @@ def test_same_rows_twice_in_allocations_both_count(spark, golden):
     ledger = _with(golden, spark, allocations=[extra])
     rows = {r.ref: r.balance for r in R.receivable_detailed(ledger, AS_OF, WIDTH).collect()}
     assert "L3" not in rows
+
+
+def test_mistyped_or_missing_column_fails_the_load(spark, scratch):
+    import shutil
+
+    import pytest
+
+    from ledgerage import load_ledger
+    from ledgerage.sources.ledger import SchemaMismatch, read_table
+    from tests.conftest import data_root
+
+    root = str(data_root() / "sf0.001")
+    lines = read_table(spark, root, "account_move_line")
+    # Made-up damage: amounts stored as doubles, then a column dropped.
+    lines.withColumn("debit", F.col("debit").cast("double")).write.parquet(f"{scratch}/bad1/account_move_line.parquet")
+    lines.drop("amount_residual").write.parquet(f"{scratch}/bad2/account_move_line.parquet")
+    for bad in ("bad1", "bad2"):
+        for table in ("account_move", "account_partial_reconcile", "account_account", "res_partner"):
+            shutil.copy(f"{root}/{table}.parquet", f"{scratch}/{bad}/{table}.parquet")
+        with pytest.raises(SchemaMismatch):
+            load_ledger(spark, f"{scratch}/{bad}", tables=())
