@@ -83,7 +83,10 @@ def _tag(rows: DataFrame, tests: list[tuple[Variant, Column | None]]) -> DataFra
     if len(tests) == 1 and tests[0][1] is None:
         return rows.withColumn("variant", F.lit(tests[0][0].name))
     names = [F.when(t, F.lit(v.name)) if t is not None else F.lit(v.name) for v, t in tests]
-    return rows.withColumn("variant", F.explode(F.array(*names))).where(F.col("variant").isNotNull())
+    tagged = rows.withColumn("variant", F.explode(F.array(*names)))
+    if all(t is None for _, t in tests):
+        return tagged
+    return tagged.where(F.col("variant").isNotNull())
 
 
 def _per_variant(values: dict[str, Column]) -> Column:
@@ -131,23 +134,31 @@ def allocation_rows(ledger: Ledger, v: Variants, scenarios: DataFrame | None = N
 
     ``line_id`` is the variant's group key; it need not exist as a line.
     The qualifying line must exist, be on side and pass the variant's test.
+    Variants that qualify by the same allocation column share one pass over
+    the lines and the allocations.
     """
-    parts = []
+    by_key: dict[str, list[Variant]] = {}
     for x in as_variants(v):
-        qual = on_side_lines(ledger, x.side)
-        test = x.qualifying_line()
-        if test is not None:
-            qual = qual.where(test)
-        qual = qual.select(*ledger.keys, F.col("id").alias(x.qualifying_key))
-        rows = (
-            ledger.allocations.join(qual, [*ledger.keys, x.qualifying_key], "left_semi")
-            .select(
-                *ledger.keys,
-                F.lit(x.name).alias("variant"),
-                F.col(x.group_key).alias("line_id"),
-                (-F.col("amount")).alias("applied"),
-                F.col(x.allocation_currency).alias("currency_id"),
-            )
+        by_key.setdefault(x.qualifying_key, []).append(x)
+    parts = []
+    for qkey, group in by_key.items():
+        accounts = F.broadcast(ledger.accounts.where(F.col("internal_type").isin(sorted({x.side for x in group})))
+                               .select(F.col("id").alias("account_id"), "internal_type"))
+        lines = ledger.lines.join(accounts, "account_id")
+        tests = []
+        for x in group:
+            test = F.col("internal_type") == x.side
+            if x.qualifying_line() is not None:
+                test = test & x.qualifying_line()
+            tests.append((x, test))
+        qual = _tag(lines, tests).select(*ledger.keys, F.col("id").alias(qkey), "variant")
+        allocations = _tag(ledger.allocations, [(x, None) for x in group])
+        rows = allocations.join(qual, [*ledger.keys, qkey, "variant"], "left_semi").select(
+            *ledger.keys,
+            "variant",
+            _per_variant({x.name: F.col(x.group_key) for x in group}).alias("line_id"),
+            (-F.col("amount")).alias("applied"),
+            _per_variant({x.name: F.col(x.allocation_currency) for x in group}).alias("currency_id"),
         )
         parts.append(apply_currency(rows, "currency_id", scenarios).drop("currency_id"))
     return reduce(DataFrame.unionByName, parts)
