@@ -123,3 +123,15 @@ def test_separate_ledgers_are_appended_in_order(small_ledger, odd_ledger):
     two = R.receivable_summary(odd_ledger, AS_OF).collect()
     assert [tuple(r)[1:] for r in rows] == [tuple(r) for r in one + two + one]
     assert [r.ledger for r in rows] == [0] * len(one) + [1] * len(two) + [2] * len(one)
+
+
+def test_catalog_ledger_matches_files(spark, small_ledger, scratch):
+    from ledgerage.sources.ledger import ledger_from_catalog
+    from ledgerage.sources.schemas import LEDGER_TABLES
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS ledger_catalog_test")
+    for attr, table in LEDGER_TABLES.items():
+        getattr(small_ledger, attr).write.mode("overwrite").option("path", f"{scratch}/{table}") \
+            .saveAsTable(f"ledger_catalog_test.{table}")
+    ledger = ledger_from_catalog(spark, "ledger_catalog_test")
+    assert Counter(R.payable_summary(ledger, AS_OF).collect()) == Counter(R.payable_summary(small_ledger, AS_OF).collect())
