@@ -15,8 +15,9 @@ The stages, each a DataFrame-to-DataFrame function:
 6. :func:`open_items` -- both kinds stacked; a line may be both.
 
 Every stage takes one variant or several.  With several, ``variant`` is a
-key column: the line table is scanned once per side, and the joins that
-bring in line and entry attributes run once for all variants together.
+key column: each stage scans the line table once for all of them, and the
+joins that bring in line and entry attributes run once for all variants
+together.
 
 The line extract may deliver a line twice (as identical rows).  Rather than
 deduplicate the whole line table up front, each stage removes repeats right
@@ -71,17 +72,12 @@ def _line_company(ledger: Ledger) -> list[str]:
     return [] if "company_id" in ledger.keys else ["company_id"]
 
 
-def _by_side(variants: list[Variant]) -> dict[str, list[Variant]]:
-    sides: dict[str, list[Variant]] = {}
-    for v in variants:
-        sides.setdefault(v.side, []).append(v)
-    return sides
-
-
 def _tag(rows: DataFrame, tests: list[tuple[Variant, Column | None]]) -> DataFrame:
     """Add ``variant``: one copy of each row per variant whose test it passes."""
-    if len(tests) == 1 and tests[0][1] is None:
-        return rows.withColumn("variant", F.lit(tests[0][0].name))
+    if len(tests) == 1:
+        v, t = tests[0]
+        kept = rows if t is None else rows.where(t)
+        return kept.withColumn("variant", F.lit(v.name))
     names = [F.when(t, F.lit(v.name)) if t is not None else F.lit(v.name) for v, t in tests]
     tagged = rows.withColumn("variant", F.explode(F.array(*names)))
     if all(t is None for _, t in tests):
@@ -91,6 +87,8 @@ def _tag(rows: DataFrame, tests: list[tuple[Variant, Column | None]]) -> DataFra
 
 def _per_variant(values: dict[str, Column]) -> Column:
     """The expression belonging to the row's own variant."""
+    if len(values) == 1:
+        return next(iter(values.values()))
     expr = None
     for name, value in values.items():
         cond = F.col("variant") == name
@@ -110,16 +108,33 @@ def on_side_lines(ledger: Ledger, side: str) -> DataFrame:
     return ledger.lines.join(F.broadcast(on_side_accounts(ledger, side)), "account_id", "left_semi")
 
 
+def typed_lines(ledger: Ledger, sides: set[str]) -> DataFrame:
+    """Lines on accounts of the given types, with the account's ``internal_type``.
+
+    Accounts are unique by id, so the join adds no rows; it is broadcast for
+    the same reason as in :func:`on_side_lines`.
+    """
+    accounts = ledger.accounts.where(F.col("internal_type").isin(sorted(sides))).select(
+        F.col("id").alias("account_id"), "internal_type")
+    return ledger.lines.join(F.broadcast(accounts), "account_id")
+
+
+def _any(tests: list[Column]) -> Column:
+    return reduce(lambda a, b: a | b, tests)
+
+
 def payment_rows(ledger: Ledger, v: Variants, scenarios: DataFrame | None = None) -> DataFrame:
-    """``(keys, variant, line_id, amount)`` of payment lines; a repeated line repeats."""
-    parts = []
-    for side, vs in _by_side(as_variants(v)).items():
-        amount = vs[0].payment_column
-        rows = (on_side_lines(ledger, side).where(F.col(amount) != 0)
-                .select(*ledger.keys, F.col("id").alias("line_id"), F.col(amount).alias("amount"), "currency_id"))
-        rows = apply_currency(rows, "currency_id", scenarios).drop("currency_id")
-        parts.append(_tag(rows, [(x, None) for x in vs]))
-    return reduce(DataFrame.unionByName, parts)
+    """``(keys, variant, line_id, amount)`` of payment lines; a repeated line repeats.
+
+    One scan of the lines serves every variant asked for.
+    """
+    vs = as_variants(v)
+    tests = [(x, (F.col("internal_type") == x.side) & (F.col(x.payment_column) != 0)) for x in vs]
+    lines = typed_lines(ledger, {x.side for x in vs}).where(_any([t for _, t in tests]))
+    rows = _tag(lines, tests).select(
+        *ledger.keys, "variant", F.col("id").alias("line_id"),
+        _per_variant({x.name: F.col(x.payment_column) for x in vs}).alias("amount"), "currency_id")
+    return apply_currency(rows, "currency_id", scenarios).drop("currency_id")
 
 
 def payment_lines(ledger: Ledger, side: str) -> DataFrame:
@@ -248,20 +263,16 @@ def open_documents(ledger: Ledger, v: Variants, scenarios: DataFrame | None = No
     """Posted on-side lines still open, dated by ``date_maturity``, labelled by entry name."""
     vs = as_variants(v)
     keys = item_keys(ledger, scenarios)
-    parts = []
-    for side, group in _by_side(vs).items():
-        lines = on_side_lines(ledger, side)
-        if account_ids is not None:
-            lines = lines.join(listed_accounts(ledger, account_ids), "account_id", "left_semi")
-        lines = lines.where(reduce(lambda a, b: a | b, [x.document_line() for x in group]))
-        tagged = _tag(lines, [(x, x.document_line() if len(group) > 1 else None) for x in group])
-        amount = _per_variant({x.name: x.document_amount() for x in group})
-        parts.append(tagged.select(
-            *ledger.keys, "variant", F.col("id").alias("line_id"), "move_id", "partner_id",
-            *_line_company(ledger), "account_id", "currency_id",
-            F.col("date_maturity").alias("date"), amount.alias("residual"),
-        ))
-    docs = apply_currency(reduce(DataFrame.unionByName, parts), "currency_id", scenarios)
+    tests = [(x, (F.col("internal_type") == x.side) & x.document_line()) for x in vs]
+    lines = typed_lines(ledger, {x.side for x in vs}).where(_any([t for _, t in tests]))
+    if account_ids is not None:
+        lines = lines.join(listed_accounts(ledger, account_ids), "account_id", "left_semi")
+    tagged = _tag(lines, tests).select(
+        *ledger.keys, "variant", F.col("id").alias("line_id"), "move_id", "partner_id",
+        *_line_company(ledger), "account_id", "currency_id", F.col("date_maturity").alias("date"),
+        _per_variant({x.name: x.document_amount() for x in vs}).alias("residual"),
+    )
+    docs = apply_currency(tagged, "currency_id", scenarios)
     types = {x.name: x.document_move_types for x in vs}
     shared = next(iter(types.values())) if len(set(types.values())) == 1 else None
     moves = posted_moves(ledger, shared).select(
