@@ -77,3 +77,11 @@ def test_bucketed_lines_remove_line_shuffles(spark, small_ledger, scratch):
     assert fewer < plain
     assert Counter(R.receivable_summary(bucketed, AS_OF).collect()) == \
         Counter(R.receivable_summary(small_ledger, AS_OF).collect())
+
+
+def test_variants_share_line_scans(small_ledger):
+    one = _plan(R.receivable_summary(small_ledger, AS_OF)).count("account_move_line.parquet")
+    four = _plan(rollups.aging_bucket_totals(small_ledger, AS_OF)).count("account_move_line.parquet")
+    # Payments, documents and line attributes are read once for all variants;
+    # only the qualifying lines are read once per qualifying column.
+    assert four <= one + 1
