@@ -41,6 +41,19 @@ def _run(stream: DataFrame, mode: str, checkpoint: str, on_batch: Callable[[Data
     query.awaitTermination()
 
 
+def _result(spark: SparkSession, target: str, empty: DataFrame) -> DataFrame:
+    """The stream's result table, or ``empty`` if no micro-batch has run yet."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.parquet(target)
+    return empty
+
+
+def _no_rows(spark: SparkSession, table: str) -> DataFrame:
+    return spark.createDataFrame([], TABLE_SCHEMAS[table])
+
+
 def _overwrite(target: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(target)
@@ -61,7 +74,7 @@ def run_daily_posting_totals(spark: SparkSession, source: str, checkpoint: str,
     """Keep per-day posting totals current as line files arrive in ``source``."""
     stream = read_table_stream(spark, source, "account_move_line", max_files)
     _run(daily_posting_totals(stream), "complete", checkpoint, _overwrite(target))
-    return spark.read.parquet(target)
+    return _result(spark, target, daily_posting_totals(_no_rows(spark, "account_move_line")))
 
 
 def allocation_totals_stream(allocations: DataFrame, ledger: Ledger) -> DataFrame:
@@ -76,7 +89,8 @@ def run_allocation_totals(spark: SparkSession, ledger: Ledger, source: str, chec
     """Keep per-line allocation totals current as allocation files arrive in ``source``."""
     stream = read_table_stream(spark, source, "account_partial_reconcile", max_files)
     _run(allocation_totals_stream(stream, ledger), "complete", checkpoint, _overwrite(target))
-    return spark.read.parquet(target)
+    empty = allocation_totals_stream(_no_rows(spark, "account_partial_reconcile"), ledger)
+    return _result(spark, target, empty)
 
 
 def run_aging_summaries(spark: SparkSession, ledger: Ledger, source: str, work: str, target: str,
@@ -99,4 +113,6 @@ def run_aging_summaries(spark: SparkSession, ledger: Ledger, source: str, work:
         rows.select("variant", *SUMMARY_COLUMNS).write.mode("overwrite").parquet(target)
 
     _run(stream, "append", f"{work}/checkpoint", on_batch)
-    return spark.read.parquet(target)
+    empty = summary_rows(ledger.replace(lines=_no_rows(spark, "account_move_line")),
+                         ReportParams(["RB", "PB"], as_of, width)).select("variant", *SUMMARY_COLUMNS)
+    return _result(spark, target, empty)

@@ -121,3 +121,16 @@ def test_report_pack_rejects_bad_width_before_writing(spark, small_ledger, scrat
     import os
 
     assert not os.path.exists(f"{scratch}/pack")
+
+
+def test_streams_without_files_return_empty_results(spark, small_ledger, scratch):
+    import os
+
+    source = f"{scratch}/empty"
+    os.makedirs(source)
+    totals = streams.run_daily_posting_totals(spark, source, f"{scratch}/ck1", f"{scratch}/out1")
+    assert totals.count() == 0 and totals.columns[0] == "company_id"
+    applied = streams.run_allocation_totals(spark, small_ledger, source, f"{scratch}/ck2", f"{scratch}/out2")
+    assert applied.count() == 0 and applied.columns == ["variant", "line_id", "applied"]
+    summaries = streams.run_aging_summaries(spark, small_ledger, source, f"{scratch}/w", f"{scratch}/out3", AS_OF)
+    assert summaries.count() == 0 and summaries.columns[0] == "variant"
