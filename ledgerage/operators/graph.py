@@ -1,11 +1,11 @@
-"""Reconciliation clusters: connected components of the allocation graph.
+"""Connected components, and the reconciliation clusters of a ledger.
 
-Nodes are line ids, edges are allocations whose two lines exist.  Labels
-start as the smallest id among a line and its neighbours; each round takes
-the smallest label among the neighbours and then jumps through the label's
-own label, so labels spread along paths quickly.  A round is one pair of
-joins plus a grouping, checkpointed to the shared folder; the loop ends when
-no label changes.
+Components come from alternating two steps until nothing changes: the large
+star links every larger neighbour of a node to the smallest one, the small
+star does so for the smaller neighbours.  The number of rounds grows with the
+logarithm of a component's size, whatever the order of its ids.  Both steps
+group by node and join the result back, so a node with very many neighbours
+is combined before the shuffle and split by skew handling after it.
 """
 
 from __future__ import annotations
@@ -17,40 +17,43 @@ from ledgerage.functions.money import MONEY, sum_money
 from ledgerage.session import cut_lineage
 from ledgerage.sources.ledger import Ledger
 
-MAX_ROUNDS = 100
-
 
 def line_edges(ledger: Ledger) -> DataFrame:
-    """Both directions of every allocation whose two lines exist: ``src, dst``."""
+    """Every allocation whose two lines exist: ``src, dst``."""
     ids = ledger.lines.select(F.col("id")).distinct()
-    alloc = ledger.allocations.select("debit_move_id", "credit_move_id")
-    both = (alloc.join(ids.withColumnRenamed("id", "debit_move_id"), "debit_move_id", "left_semi")
-            .join(ids.withColumnRenamed("id", "credit_move_id"), "credit_move_id", "left_semi"))
-    fwd = both.select(F.col("debit_move_id").alias("src"), F.col("credit_move_id").alias("dst"))
-    back = both.select(F.col("credit_move_id").alias("src"), F.col("debit_move_id").alias("dst"))
-    return fwd.unionByName(back).distinct()
+    return (ledger.allocations.select(F.col("debit_move_id").alias("src"), F.col("credit_move_id").alias("dst"))
+            .join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+            .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("low"))
+    return both.where("dst > src").join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    linked = edges.join(lowest, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).where("src > dst")
+    return linked.unionByName(lowest.select("src", F.col("low").alias("dst"))).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, label``: the smallest node id of each node's component."""
-    edges = cut_lineage(edges)
-    labels = edges.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = cut_lineage(labels)
-    for _ in range(MAX_ROUNDS):
-        from_nbrs = (edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-                     .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nbr")))
-        merged = labels.join(from_nbrs, "node", "left").select(
-            "node", F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("nbr"), F.col("label"))).alias("label"))
-        hop = merged.select(F.col("node").alias("label"), F.col("label").alias("hop"))
-        jumped = merged.join(hop, "label", "left").select(
-            "node", "old", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
-        jumped = cut_lineage(jumped)
-        if jumped.where(F.col("label") != F.col("old")).isEmpty():
-            return jumped.select("node", "label")
-        labels = jumped.select("node", "label")
-    raise RuntimeError("connected components did not converge")
+    """``node, label``: the smallest node id of each node's component.
+
+    ``edges`` has ``src`` and ``dst``; direction, repeats and loops do not
+    matter.  Nodes without an edge are not listed, but one with a loop is.
+    """
+    start = cut_lineage(edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    edges, state = start.where("src > dst"), None
+    while True:
+        edges = cut_lineage(_small_star(_large_star(edges)))
+        last, state = state, edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == last:
+            break
+    labels = edges.select(F.col("src").alias("node"), F.col("dst").alias("label"))
+    roots = edges.unionByName(start.where("src = dst").join(edges, "src", "left_anti")).select("dst").distinct()
+    return labels.unionByName(roots.select(F.col("dst").alias("node"), F.col("dst").alias("label")))
 
 
 def reconcile_groups(ledger: Ledger) -> DataFrame:

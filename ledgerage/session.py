@@ -56,7 +56,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/ledgerage/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared one and read it back.
+
+    The copy outlives lost executors, cuts the lineage, and gives later plans
+    the true size of the data instead of an estimate that grows with each
+    step of an iteration.  Column names may repeat or hold any characters.
+    """
+    path = run_folder(df.sparkSession, job)
+    plain = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    plain.write.parquet(path)
+    return df.sparkSession.read.schema(plain.schema).parquet(path).toDF(*df.columns)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """One round of an iterative job, materialised in the shared folder."""
+    return materialize(df, "rounds")
