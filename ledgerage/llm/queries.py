@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerage.llm import decontamination, line_dedup, quality_rules, source_mix, token_counts
+from ledgerage.llm import decontamination, line_dedup, ngram_join, quality_rules, repeated_passages, source_mix, token_counts
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -41,6 +41,11 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 80 percent or more."""
+    return ngram_join.group_similar(read(spark, folder))
+
+
 def counted_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None, limit: int = 512) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of ``limit`` tokens.
 
@@ -64,3 +69,13 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         _digest(F.col("items")).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and runs that every document loses as 400-byte repeats, and a digest of the rest."""
+    cut = repeated_passages.remove_repeated_passages(read(spark, folder))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, run: n + run["end"] - run["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
