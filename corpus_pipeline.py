@@ -8,6 +8,7 @@ but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerage.llm.decontamination import drop_contaminated
 from ledgerage.llm.line_dedup import drop_shared_lines
@@ -24,7 +25,8 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that many documents share, except in one of them."""
-    return drop_shared_lines(docs).select(*[f"`{c}`" for c in docs.columns])
+    kept = drop_shared_lines(docs)
+    return kept.select(*[F.length("text").cast("bigint").alias(c) if c == "n_chars" else f"`{c}`" for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
