@@ -12,7 +12,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerage.llm import decontamination, line_dedup, ngram_join, quality_rules, repeated_passages, source_mix, token_counts
+from ledgerage.llm import (
+    class_lm, decontamination, line_dedup, ngram_join, quality_net, quality_rules, repeated_passages, source_mix,
+    token_counts, toxicity,
+)
+from ledgerage.llm.labelled import labelled_sample
+
+# Labelled documents of either class that a classifier learns from at most.
+TOXICITY_SAMPLE = 1000
+QUALITY_SAMPLE = 2000
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -79,3 +87,36 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def _judged(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
+    )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels outside the held-out fifth."""
+    docs, labels = read(spark, folder), read(spark, folder, "labels").where(_fold(5) != 0)
+    model = toxicity.train(*labelled_sample(docs, labels, "toxic", TOXICITY_SAMPLE))
+    return _judged(toxicity.score_toxicity(docs, model), 0.5)
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from labels outside the held-out fifth."""
+    docs, labels = read(spark, folder), read(spark, folder, "labels").where(_fold(5) != 0)
+    net = quality_net.train(*labelled_sample(docs, labels, "quality", QUALITY_SAMPLE))
+    return _judged(quality_net.score_quality(docs, net), 0.3)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learnt from six sevenths of them."""
+    scores = class_lm.score_texts(read(spark, folder), _fold(7) != 2)
+    return scores.withColumn("held_out", _fold(7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
