@@ -26,7 +26,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgerage.llm.frequent import most_frequent
 from ledgerage.llm.text import LOWER, SPACE, ngram_hashes, span_hashes, spans, text_blocks
 from ledgerage.operators.graph import connected_components
 from ledgerage.session import materialize
@@ -38,8 +40,14 @@ FREQUENT = 200_000
 COUNTED = 4_000_000
 # Members of an inverted list merged in one task; longer lists are split.
 LIST_PART = 10_000
-# Ids sent to every executor at most; more are joined.
-BROADCAST_IDS = 2_000_000
+# Members compared with one copy of their center's set.
+GROUP_PART = 1_000
+# Candidate pairs sent to every executor at most; more are joined.
+BROADCAST_PAIRS = 500_000
+
+DELIVERED = pa.schema([
+    ("center", pa.int64()), ("part", pa.int32()), ("member", pa.int32()), ("doc_id", pa.int64()), ("shingles", pa.binary()),
+])
 
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -102,6 +110,40 @@ def _short_lists(batches: Iterator[pa.RecordBatch], n: int, percent: int, freque
         ], names=["doc_id", "size", "digest", "rarest"])
 
 
+def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of lists with two documents or more, each with the first document met.
+
+    Rows come sorted by shingle and document.  A list may go on in another
+    task, so the first and last row of a range are always kept.
+    """
+    shingle, doc_id = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    before, head = None, 0
+
+    def shared(end: int, after: int | None):
+        same = shingle[1:end] == shingle[:end - 1]
+        opens = np.append([before != shingle[0]], ~same)
+        start = np.maximum.accumulate(np.where(opens, np.arange(end), -1))
+        heads = np.where(start < 0, head, doc_id[start])
+        closes = np.append(~same, [after is not None and after != shingle[end - 1]])
+        keep = ~(opens & closes)
+        keep[0] |= before is None
+        return heads, pa.record_batch(
+            [pa.array(c[:end][keep]) for c in (shingle, doc_id, heads)], names=["shingle", "doc_id", "head"]
+        )
+
+    for batch in batches:
+        new = [column.to_numpy() for column in batch.columns]
+        shingle, doc_id = np.append(shingle, new[0]), np.append(doc_id, new[1])
+        if len(shingle) > 1:
+            end = len(shingle) - 1
+            heads, rows = shared(end, shingle[end])
+            before, head = shingle[end - 1], heads[-1]
+            shingle, doc_id = shingle[end:], doc_id[end:]
+            yield rows
+    if len(shingle):
+        yield shared(1, None)[1]
+
+
 def _merge_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Heap-merge the short lists of each document; keep partners from other groups.
 
@@ -130,41 +172,66 @@ def _pairs(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(ids[:, 0]), pa.array(ids[:, 1])], names=["src", "dst"])
 
 
-def _probe(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Binary-probe one set in the other and keep the pairs that overlap enough."""
-    for batch in batches:
-        keep = []
-        for a, b in zip(batch.column(2), batch.column(3)):
-            a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
-            at = np.searchsorted(a, b)
-            at[at == len(a)] = 0
-            shared = int((a[at] == b).sum())
-            keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+def _overlaps(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Binary-probe one sorted set in the other."""
+    at = np.searchsorted(a, b)
+    at[at == len(a)] = 0
+    shared = int((a[at] == b).sum())
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+def _deliver(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Send every set to the groups that its document is compared in."""
     for batch in batches:
-        sets = [s.tobytes() for s in shingle_sets(batch.column(1), n)]
-        yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+        rows = [
+            (visit["center"], visit["part"], visit["member"], doc_id, shingles.tobytes())
+            for doc_id, visits, shingles in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), shingle_sets(batch.column(1), n))
+            for visit in visits
+        ]
+        if rows:
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), DELIVERED)], schema=DELIVERED)
+
+
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Hold each center's set and probe the members that follow it."""
+    center, key = np.zeros(0, np.uint64), None
+    for batch in batches:
+        links = []
+        for group, part, member, doc_id, shingles in zip(*[c.to_pylist() for c in batch.columns]):
+            shingles = np.frombuffer(shingles, dtype=np.uint64)
+            if key != (group, part):
+                key, center = (group, part), shingles
+            elif member and _overlaps(center, shingles, percent):
+                links.append((doc_id, group))
+        yield _pairs(links)
 
 
 def _links(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """The pairs ``src, dst`` whose full sets overlap enough."""
+    """The pairs ``src, dst`` whose full sets overlap enough.
+
+    Each ``dst`` is the center of a group.  Its set is sent to the group once,
+    or once per part of a large group, and every member's set passes by it.
+    """
     pairs = materialize(pairs, "ngram_pairs")
-    ids = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    centers = pairs.groupBy("dst").agg((1 + F.floor(F.count(F.lit(1)) / GROUP_PART)).cast("int").alias("parts"))
+    members = pairs.join(centers, "dst").select(
+        F.col("src").alias("doc_id"), F.col("dst").alias("center"),
+        F.pmod(F.xxhash64("src"), F.col("parts")).cast("int").alias("part"), F.lit(1).alias("member"),
+    )
+    visits = members.unionByName(centers.select(
+        F.col("dst").alias("doc_id"), F.col("dst").alias("center"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("member"),
+    )).groupBy("doc_id").agg(F.collect_list(F.struct("center", "part", "member")).alias("visits"))
     # Only texts of candidates are needed.  A short list of ids goes to the
     # texts; a long one meets them in a join.
-    ids = F.broadcast(ids) if pairs.count() <= BROADCAST_IDS // 2 else ids
-    sets = materialize(
-        docs.join(ids, "doc_id", "left_semi").mapInArrow(
-            lambda batches: _sets(batches, n), "doc_id bigint, shingles binary"
-        ).dropDuplicates(["doc_id"]), "ngram_sets",
+    visits = F.broadcast(visits) if pairs.count() <= BROADCAST_PAIRS else visits
+    sets = docs.join(visits, "doc_id").select("doc_id", "text", "visits").mapInArrow(
+        lambda batches: _deliver(batches, n), from_arrow_schema(DELIVERED)
+    )
+    return materialize(
+        sets.repartition("center", "part").sortWithinPartitions("center", "part", "member")
+        .mapInArrow(lambda batches: _compare(batches, percent), "src bigint, dst bigint"), "ngram_links",
     )
-    first = sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("src_shingles"))
-    second = sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("dst_shingles"))
-    both = pairs.join(first, "src").join(second, "dst").select("src", "dst", "src_shingles", "dst_shingles")
-    return materialize(both.mapInArrow(lambda batches: _probe(batches, percent), "src bigint, dst bigint"), "ngram_links")
 
 
 def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -182,11 +249,11 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    common = docs.select("text").mapInArrow(lambda batches: _frequent(batches, n), "shingle bigint, n bigint") \
-        .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
-    shingles = common.column("shingle").to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    frequent = spark.sparkContext.broadcast((shingles[order], common.column("n").to_numpy()[order]))
+    counts = materialize(
+        docs.select("text").mapInArrow(lambda batches: _frequent(batches, n), "shingle bigint, n bigint")
+        .groupBy("shingle").agg(F.sum("n").alias("n")), "ngram_counts",
+    )
+    frequent = spark.sparkContext.broadcast(most_frequent(counts, "shingle", FREQUENT))
     sets = materialize(docs.mapInArrow(
         lambda batches: _short_lists(batches, n, percent, frequent),
         "doc_id bigint, size bigint, digest binary, rarest array<bigint>",
@@ -198,13 +265,12 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         named.select("doc_id", "digest").join(originals, "digest").select(F.col("doc_id").alias("src"), "dst"), "ngram_copies"
     )
 
-    postings = named.select("doc_id", "size", F.explode("rarest").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail")
+    # Sorting by shingle and document cuts even a very long list into ranges.
+    postings = named.select(F.explode("rarest").alias("shingle"), "doc_id")
+    lists = postings.repartitionByRange("shingle", "doc_id").sortWithinPartitions("shingle", "doc_id") \
+        .mapInArrow(_shared_lists, "shingle bigint, doc_id bigint, head bigint")
     later_copies = copies.where("src > dst").select(F.col("src").alias("doc_id")).distinct()
-    shared = materialize(
-        postings.join(lists.hint("shuffle_hash"), "shingle").select("shingle", "doc_id", "size", "head")
-        .join(later_copies, "doc_id", "left_anti"), "ngram_lists",
-    )
+    shared = materialize(lists.join(later_copies, "doc_id", "left_anti"), "ngram_lists")
 
     # One comparison for every document: the head most of its lists agree on.
     heads = shared.where("doc_id > head").groupBy("doc_id", "head").count()
@@ -212,13 +278,16 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     links = _links(tried, docs, n, percent)
 
     labels = connected_components(links.unionByName(copies))
+    sizes = named.groupBy("doc_id").agg(F.max("size").alias("size"))
     grouped = shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "shingle", "doc_id", "size", F.coalesce("label", "doc_id").alias("label")
+        "shingle", "doc_id", F.coalesce("label", "doc_id").alias("label")
     )
     spanning = grouped.groupBy("shingle").agg(
         F.min("label").alias("main"), F.max("label").alias("other"), F.count(F.lit(1)).alias("n")
     ).where("main < other")
-    open_lists = materialize(grouped.join(spanning.select("shingle", "main", "n"), "shingle"), "ngram_open_lists")
+    open_lists = materialize(
+        grouped.join(spanning.select("shingle", "main", "n"), "shingle").join(sizes, "doc_id"), "ngram_open_lists"
+    )
     parts = 1 + (open_lists.agg(F.max("n")).first()[0] or 0) // LIST_PART
     part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
     members = open_lists.groupBy("shingle", part.alias("part")).agg(
