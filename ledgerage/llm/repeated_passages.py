@@ -147,8 +147,12 @@ def _settle(parts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     with equal surroundings one stays, marked as settled, because others may
     still repeat a piece of it.
     """
-    cores = parts.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.bool_and("settled").alias("settled"))
-    live = materialize(parts.join(cores.where("n > 1 AND NOT settled").select("core"), "core", "left_semi"), "passage_live")
+    # Written down, the counts meet the parts in a join of its own, in which
+    # Spark can split the parts of a very frequent bucket.
+    cores = materialize(parts.groupBy("core").agg(
+        F.count(F.lit(1)).alias("n"), F.bool_and("settled").alias("settled")
+    ).where("n > 1 AND NOT settled").select("core"), "passage_buckets")
+    live = materialize(parts.join(cores, "core", "left_semi"), "passage_live")
     place = F.struct("doc", "row", "place")
     equal = live.groupBy("around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("kept")).where("n > 1")
     judged = live.join(equal, "around", "left")
