@@ -83,8 +83,9 @@ def document_logits(net: QualityNet, data: np.ndarray, offsets: np.ndarray) -> n
     halves = half_answers(net, text)
     chunks = np.maximum(halves[:-1], halves[1:]) @ net.combine[:-1] + net.combine[-1]
     # Chunk i joins half chunks i and i + 1; the last half of a text opens none.
-    total = np.append(0, np.cumsum(chunks, dtype=np.float64))
-    return (total[first[1:] - 1] - total[first[:-1]]) / (np.diff(first) - 1)
+    chunks = np.append(chunks, 0).astype(np.float64)
+    chunks[first[1:] - 1] = 0
+    return np.add.reduceat(chunks, first[:-1]) / (np.diff(first) - 1)
 
 
 def train(texts: list[bytes], good: np.ndarray, steps: int = 900, batch: int = 48, chunks: int = 3, rate: float = 0.01, seed: int = 3) -> QualityNet:
