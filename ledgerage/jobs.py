@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerage.operators import graph, hierarchy, quality
 from ledgerage.plans import analytics, forecasting, outputs, reports, rollups, stages
+from ledgerage.plans.reports import ReportParams
 from ledgerage.session import run_folder
 from ledgerage.sources.ledger import load_ledger
 from ledgerage.streaming import jobs as streams
@@ -24,6 +25,10 @@ AS_OF = dt.date(2025, 12, 31)
 WIDTH = 30
 # Tags a marketing segment report would ask for.
 DEFAULT_TAGS = (1, 10, 22)
+# What a regional controller's detail is narrowed to.
+REGION_TAGS = (1, 2, 3, 4, 5)
+REGION_DEPOTS = (1, 2, 4, 6, 8, 10)
+TRADE_ACCOUNTS = (111, 121, 211, 221, 311, 321, 411, 421, 511, 521)
 # Partner of the sample statement.
 STATEMENT_PARTNER = 1
 SNAPSHOT_YEAR = 2025
@@ -121,6 +126,14 @@ def multi_ledger_filtered_summaries(spark: SparkSession, ledger_dir: str) -> Dat
     return rollups.multi_ledger_filtered_summaries(load_ledger(spark, ledger_dir), AS_OF, WIDTH)
 
 
+def multi_ledger_filtered_detail(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Filtered customer and vendor detail of every company ledger, all kinds of filters on."""
+    filters = ReportParams(
+        ["RF", "PF"], AS_OF, WIDTH, tag_ids=REGION_TAGS, account_ids=TRADE_ACCOUNTS, depot_ids=REGION_DEPOTS, currency_id=1
+    )
+    return reports.detail(load_ledger(spark, ledger_dir).by_company(), filters)
+
+
 def aging_bucket_totals(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return rollups.aging_bucket_totals(load_ledger(spark, ledger_dir), AS_OF, WIDTH)
 
@@ -216,11 +229,11 @@ def reconcile_groups(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def late_payment_risk(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    return forecasting.late_payment_risk(load_ledger(spark, ledger_dir))
+    return forecasting.late_payment_risk(load_ledger(spark, ledger_dir), AS_OF)
 
 
 def settlement_date_forecast(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    return forecasting.settlement_date_forecast(load_ledger(spark, ledger_dir))
+    return forecasting.settlement_date_forecast(load_ledger(spark, ledger_dir), AS_OF)
 
 
 def settlement_delay_profile(spark: SparkSession, ledger_dir: str) -> DataFrame:

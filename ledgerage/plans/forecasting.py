@@ -15,13 +15,16 @@ delay is the settlement date minus the due date.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerage.functions.buckets import check_date
 from ledgerage.operators.open_items import on_side_lines, posted_moves
 from ledgerage.sources.ledger import Ledger
 
@@ -101,33 +104,70 @@ def score(model, invoices: DataFrame, history: DataFrame) -> DataFrame:
     return scored.withColumn("late_probability", vector_to_array("probability")[1])
 
 
-def late_payment_risk(ledger: Ledger) -> DataFrame:
-    """Open customer invoices with the probability of settling over 30 days late."""
+# Delays are summed up in percentiles, so that what is known of an invoice's
+# age can be taken into account without going back to the history.
+_PERCENTILES = [i / 100 for i in range(1, 101)]
+
+
+def _later(delays: Column, age: Column) -> Column:
+    """The delays that an invoice open at this age can still have."""
+    return F.filter(delays, lambda d: d > age)
+
+
+def _known_delays(history: DataFrame) -> Column:
+    """The percentiles of all delays in ``history``, as a constant."""
+    found = history.agg(F.percentile_approx("delay", _PERCENTILES)).first()[0] or []
+    return F.array(*[F.lit(int(d)) for d in found]).cast("array<int>")
+
+
+def late_payment_risk(ledger: Ledger, as_of: dt.date | str) -> DataFrame:
+    """Open customer invoices with the probability of settling over 30 days late.
+
+    An invoice more than 30 days overdue on ``as_of`` is late for certain.
+    One that is overdue by less has outlasted part of the punctual payments,
+    which raises its probability accordingly.
+    """
     history = settled_history(ledger)
     model = fit_late_payment_model(history, history)
     open_inv = customer_invoices(ledger).where(F.col("amount_residual") > 0)
+    punctual = _known_delays(history.where("late = 0"))
+    age = F.datediff(F.lit(check_date(as_of)), F.col("due"))
+    left = F.coalesce(F.try_divide(F.size(_later(punctual, age)), F.size(punctual)), F.lit(1.0))
+    p = F.col("late_probability")
     return score(model, open_inv, history).select(
         "line_id", "partner_id", "company_id", F.col("due").alias("date_maturity"),
-        F.col("amount_residual").alias("residual"), "late_probability")
+        F.col("amount_residual").alias("residual"),
+        F.when(age > 30, F.lit(1.0)).otherwise(p / (p + (1 - p) * left)).alias("late_probability"))
 
 
-def settlement_date_forecast(ledger: Ledger) -> DataFrame:
-    """Forecast settlement date of every open customer invoice from past delays."""
+def settlement_date_forecast(ledger: Ledger, as_of: dt.date | str) -> DataFrame:
+    """Forecast settlement date of every open customer invoice from past delays.
+
+    The forecast is the median of those delays that end after ``as_of``, of
+    the same partner and company if there are any, else of the company, else
+    of all.  An invoice older than any settled one is expected the next day.
+    """
     history = settled_history(ledger)
-    by_pc = history.groupBy("partner_id", "company_id").agg(
-        F.percentile_approx("delay", 0.5).alias("pc_delay"), F.count(F.lit(1)).alias("pc_n"))
-    by_c = history.groupBy("company_id").agg(F.percentile_approx("delay", 0.5).alias("c_delay"))
-    overall = history.agg(F.percentile_approx("delay", 0.5)).scalar()
+    delays = F.percentile_approx("delay", _PERCENTILES)
+    by_pc = history.groupBy("partner_id", "company_id").agg(delays.alias("pc"), F.count(F.lit(1)).alias("pc_n"))
+    by_c = history.groupBy("company_id").agg(delays.alias("c"))
     open_inv = customer_invoices(ledger).where(F.col("amount_residual") > 0)
-    j = open_inv.join(by_pc, ["partner_id", "company_id"], "left").join(by_c, "company_id", "left")
-    delay = F.coalesce("pc_delay", "c_delay", overall, F.lit(0))
+    age = F.datediff(F.lit(check_date(as_of)), F.col("due"))
+
+    def median(known: Column) -> Column:
+        later = _later(known, age)
+        return F.get(later, F.floor((F.size(later) - 1) / 2).cast("int"))
+
+    j = open_inv.join(by_pc, ["partner_id", "company_id"], "left").join(by_c, "company_id", "left").select(
+        "*", median(F.col("pc")).alias("pc_delay"), median(F.col("c")).alias("c_delay"),
+        median(_known_delays(history)).alias("all_delay"))
+    delay = F.coalesce("pc_delay", "c_delay", "all_delay", age + 1).cast("int")
     basis = (F.when(F.col("pc_delay").isNotNull(), "partner").when(F.col("c_delay").isNotNull(), "company")
              .otherwise("all"))
     return j.select(
         "line_id", "partner_id", "company_id", F.col("due").alias("date_maturity"),
-        F.col("amount_residual").alias("residual"),
-        F.date_add("due", delay.cast("int")).alias("forecast_date"),
-        delay.cast("int").alias("expected_delay_days"), basis.alias("basis"),
+        F.col("amount_residual").alias("residual"), F.date_add("due", delay).alias("forecast_date"),
+        delay.alias("expected_delay_days"), basis.alias("basis"),
         F.coalesce("pc_n", F.lit(0)).cast("bigint").alias("history_invoices"),
     )
 

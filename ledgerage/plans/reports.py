@@ -131,8 +131,10 @@ def detail(ledger: Ledger, p: ReportParams) -> DataFrame:
     if len(p.variants) > 1:
         order.append(F.col("variant").asc())
     order.append(F.col("sort_name").asc_nulls_last())
-    if p.variant.order_by_date:
-        order.append(F.col("date").desc_nulls_first())
+    # Beyond the name, the order by date and amount lets the sort cut the rows
+    # of one very large partner into several ranges.
+    order.append(F.col("date").desc_nulls_first())
+    order += [F.col("balance").desc(), F.col("ref").asc()]
     return rows.orderBy(*order).select(*_public_keys(ledger, p), *_variant_column(p), *DETAIL_COLUMNS)
 
 

@@ -28,11 +28,15 @@ from ledgerage.streaming.merge import LineTable
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` (``{folder}/{table}*.parquet``) with its documented schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream ``table`` with its documented schema.
+
+    Reads ``{folder}/{table}.parquet`` and later deliveries named
+    ``{folder}/{table}-*.parquet``; each may be a file or a folder of files.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{,-*}}.parquet")
 
 
 def _run(stream: DataFrame, mode: str, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:

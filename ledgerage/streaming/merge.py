@@ -33,6 +33,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def _version_number(version: str) -> tuple[int, str]:
+    return int(version[1:].partition("-")[0]), version
+
+
 class LineTable:
     """Versioned line table keyed by line id.
 
@@ -58,7 +62,7 @@ class LineTable:
 
     def version(self) -> str | None:
         commits = self._commits()
-        return max(commits) if commits else None
+        return max(commits, key=_version_number) if commits else None
 
     def read(self) -> DataFrame | None:
         v = self.version()

@@ -61,15 +61,18 @@ def test_late_payment_model_is_calibrated_on_held_out_invoices(spark):
     assert brier <= brier_base + 0.01
     auc = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction").evaluate(scored)
     assert auc >= 0.45
-    probs = forecasting.late_payment_risk(ledger).agg(F.min("late_probability"), F.max("late_probability")).first()
-    assert 0.0 <= probs[0] <= probs[1] <= 1.0
+    for r in forecasting.late_payment_risk(ledger, AS_OF).collect():
+        assert 0.0 <= r.late_probability <= 1.0
+        if (AS_OF - r.date_maturity).days > 30:
+            assert r.late_probability == 1.0
 
 
 def test_settlement_forecast_is_after_due_date_by_history(odd_ledger):
-    rows = forecasting.settlement_date_forecast(odd_ledger).collect()
+    rows = forecasting.settlement_date_forecast(odd_ledger, AS_OF).collect()
     assert rows
     for r in rows:
         assert (r.forecast_date - r.date_maturity).days == r.expected_delay_days
+        assert r.forecast_date > AS_OF
         assert r.basis in ("partner", "company", "all")
 
 

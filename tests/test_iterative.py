@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
-from ledgerage.operators.graph import reconcile_groups
+import pytest
+
+from ledgerage.operators.graph import connected_components, reconcile_groups
 from ledgerage.operators.hierarchy import partner_hierarchy_closure
 from ledgerage.sources.schemas import TABLE_SCHEMAS
 
@@ -63,3 +66,14 @@ def test_reconcile_groups_match_union_find(odd_ledger):
     want = {n: (c, len(members[c]), sum(lines[m] for m in members[c])) for n, c in comp.items()}
     got = {r.line_id: (r.group_id, r.group_lines, r.group_balance) for r in reconcile_groups(odd_ledger).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("order", ["ascending", "descending", "shuffled"])
+def test_long_chains_are_one_component(spark, order):
+    # A made-up chain of 5,000 nodes whose ids run in different orders.
+    ids = list(range(5000))
+    if order != "ascending":
+        ids.reverse() if order == "descending" else random.Random(1).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [(7001, 7001)], "src bigint, dst bigint")
+    got = {r.node: r.label for r in connected_components(edges).collect()}
+    assert got == {**dict.fromkeys(range(5000), 0), 7001: 7001}

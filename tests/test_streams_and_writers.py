@@ -134,3 +134,16 @@ def test_streams_without_files_return_empty_results(spark, small_ledger, scratch
     assert applied.count() == 0 and applied.columns == ["variant", "line_id", "applied"]
     summaries = streams.run_aging_summaries(spark, small_ledger, source, f"{scratch}/w", f"{scratch}/out3", AS_OF)
     assert summaries.count() == 0 and summaries.columns[0] == "variant"
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_ledger, scratch):
+    small_ledger.lines.repartition(3).write.parquet(f"{scratch}/in/account_move_line.parquet")
+    got = streams.run_daily_posting_totals(spark, f"{scratch}/in", f"{scratch}/c", f"{scratch}/t")
+    want = streams.daily_posting_totals(small_ledger.lines)
+    assert Counter(got.collect()) == Counter(want.collect())
+
+
+def test_versions_are_ordered_by_number():
+    from ledgerage.streaming.merge import _version_number
+
+    assert max(["v999999-f", "v1000000-a"], key=_version_number) == "v1000000-a"
