@@ -88,6 +88,15 @@ def _required(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
+def _short_overlap(a: int, b: int, percent: int) -> int:
+    """Short lists that partners of these sizes must share: T less the long ones.
+
+    Of two documents, the one whose short lists end first in the common order
+    shares everything up to there in short lists, and the rest is long ones.
+    """
+    return -(-percent * (a + b) // (100 + percent)) - max(_required(a, percent), _required(b, percent)) + 1
+
+
 def _short_lists(batches: Iterator[pa.RecordBatch], n: int, percent: int, frequent) -> Iterator[pa.RecordBatch]:
     """Size, digest and rarest shingles of every document."""
     common, rank = frequent.value
@@ -158,8 +167,9 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
         lists = list(lists)
         doc_id, size, label = lists[0]["doc_id"], lists[0]["size"], lists[0]["label"]
         members = heapq.merge(*([(m["doc_id"], m["size"], m["label"]) for m in r["members"]] for r in lists))
-        for (other, other_size, other_label), _ in itertools.groupby(members):
-            if other_label != label and percent * max(size, other_size) <= 100 * min(size, other_size):
+        for (other, other_size, other_label), same in itertools.groupby(members):
+            if other_label != label and percent * max(size, other_size) <= 100 * min(size, other_size) \
+                    and sum(1 for _ in same) >= _short_overlap(size, other_size, percent):
                 pairs.append((max(doc_id, other), min(doc_id, other)))
         if len(pairs) >= 100_000:
             yield _pairs(pairs)
@@ -273,12 +283,15 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     shared = materialize(lists.join(later_copies, "doc_id", "left_anti"), "ngram_lists")
 
     # One comparison for every document: the head most of its lists agree on.
-    heads = shared.where("doc_id > head").groupBy("doc_id", "head").count()
+    # Heads met too seldom to be partners are left to the exact search below.
+    sizes = named.groupBy("doc_id").agg(F.max("size").alias("size"))
+    heads = shared.where("doc_id > head").groupBy("doc_id", "head").count().join(sizes, "doc_id").where(
+        F.col("count") * (100 + percent) * 100 >= F.col("size") * percent * (100 - percent)
+    )
     tried = heads.groupBy(F.col("doc_id").alias("src")).agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("dst"))
     links = _links(tried, docs, n, percent)
 
     labels = connected_components(links.unionByName(copies))
-    sizes = named.groupBy("doc_id").agg(F.max("size").alias("size"))
     grouped = shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "shingle", "doc_id", F.coalesce("label", "doc_id").alias("label")
     )
