@@ -25,6 +25,7 @@ from ledgerage.plans.reports import (
     detail_rows,
     summary,
     summary_rows,
+    totals_per_partner,
 )
 from ledgerage.sources.ledger import Ledger
 
@@ -40,15 +41,14 @@ def month_ends(year: int) -> list[dt.date]:
 def variant_differences(ledger: Ledger, basic: str, filtered: str, as_of: dt.date | str,
                         width: int = 30) -> DataFrame:
     """Rows ``(partner_id, date, ref, balance)`` whose counts differ between two variants."""
-    a_name, b_name = f"{basic.lower()}_count", f"{filtered.lower()}_count"
-    key = ["partner_id", "date", "ref", "balance"]
-    rows = detail_rows(ledger, ReportParams([basic, filtered], as_of, width)).select(
-        *key, (F.col("variant") == basic).cast("int").alias("a"), (F.col("variant") == filtered).cast("int").alias("b"))
+    names = {v: f"{v.lower()}_count" for v in (basic, filtered)}
     # Grouping treats NULL dates and refs as equal, as a multiset comparison should.
-    counts = rows.groupBy(*key).agg(
-        F.sum("a").cast("bigint").alias(a_name), F.sum("b").cast("bigint").alias(b_name)
+    counts = totals_per_partner(
+        ledger, ReportParams([basic, filtered], as_of, width), ["date", "ref", "balance"],
+        [F.count_if(F.col("variant") == v).alias(name) for v, name in names.items()],
     )
-    return counts.where(F.col(a_name) != F.col(b_name))
+    return counts.where(F.col(names[basic]) != F.col(names[filtered])).select(
+        "partner_id", "date", "ref", "balance", *names.values())
 
 
 def items_dropped_by_partner(ledger: Ledger, as_of: dt.date | str, width: int = 30,
@@ -123,37 +123,41 @@ def balance_concentration(ledger: Ledger, as_of: dt.date | str, width: int = 30,
 def month_end_aging_series(ledger: Ledger, year: int = 2025, width: int = 30) -> DataFrame:
     """Customer aging totals as of each month end of ``year``.
 
-    The items are computed once and re-aged against every date, which an
-    ``explode`` of the twelve dates does without a join.
+    The items are totalled by date once; those few rows are then re-aged
+    against every month end, which an ``explode`` does without a join.
     """
     width = check_width(width)
     dates = month_ends(year)
-    rows = detail_rows(ledger, ReportParams("RB", dates[-1], width)).select("date", "balance")
-    per_date = rows.withColumn("as_of_date", F.explode(F.array(*[F.lit(d) for d in dates])))
+    per_day = totals_per_partner(
+        ledger, ReportParams("RB", dates[-1], width), ["date"],
+        [F.count(F.lit(1)).alias("items"), sum_money("balance").alias("balance")],
+    ).groupBy("date").agg(F.sum("items").alias("items"), sum_money("balance").alias("balance"))
+    per_date = per_day.withColumn("as_of_date", F.explode(F.array(*[F.lit(d) for d in dates])))
     days = F.datediff(F.col("as_of_date"), F.col("date"))
-    aged = per_date.select("as_of_date", *bucket_columns(days, F.col("balance"), width))
+    aged = per_date.select("as_of_date", "items", *bucket_columns(days, F.col("balance"), width))
     return aged.groupBy("as_of_date").agg(
-        F.count(F.lit(1)).alias("items"), *[sum_money(c).alias(c) for c in AMOUNT_COLUMNS]
+        F.sum("items").alias("items"), *[sum_money(c).alias(c) for c in AMOUNT_COLUMNS]
     ).orderBy("as_of_date")
 
 
 def width_comparison(ledger: Ledger, as_of: dt.date | str, widths: Sequence[int] = (7, 15, 30, 45, 60, 90)) -> DataFrame:
     """Basic receivable and payable totals under several bucket widths."""
     widths = [check_width(w) for w in widths]
-    rows = detail_rows(ledger, ReportParams(["RB", "PB"], as_of, widths[0])).select("variant", "days", "balance")
-    per_width = rows.withColumn("width", F.explode(F.array(*[F.lit(w) for w in widths])))
+    per_age = totals_per_partner(
+        ledger, ReportParams(["RB", "PB"], as_of, widths[0]), ["variant", "days"], [sum_money("balance").alias("balance")],
+    ).groupBy("variant", "days").agg(sum_money("balance").alias("balance"))
+    per_width = per_age.withColumn("width", F.explode(F.array(*[F.lit(w) for w in widths])))
     aged = per_width.select("variant", "width", *bucket_columns(F.col("days"), F.col("balance"), F.col("width")))
     return aged.groupBy("variant", "width").agg(*[sum_money(c).alias(c) for c in AMOUNT_COLUMNS]).orderBy("variant", "width")
 
 
 def weighted_days_outstanding(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataFrame:
     """Balance-weighted average age of each customer's dated open items."""
-    rows = detail_rows(ledger, ReportParams("RB", as_of, width)).where(F.col("days").isNotNull())
-    agg = rows.groupBy("partner_id", "partner_name").agg(
-        F.count(F.lit(1)).alias("items"),
-        sum_money("balance").alias("balance"),
+    agg = totals_per_partner(ledger, ReportParams("RB", as_of, width), [], [
+        F.count("days").alias("items"),
+        sum_money(F.when(F.col("days").isNotNull(), F.col("balance"))).alias("balance"),
         F.sum(F.col("days").cast("decimal(10,0)") * F.col("balance")).alias("_weighted"),
-    )
+    ]).where(F.col("items") > 0)
     return agg.select(
         "partner_id", "partner_name", "items", "balance",
         F.when(F.col("balance") == 0, F.lit(None).cast("double"))
@@ -215,13 +219,14 @@ def approx_partners_per_bucket(ledger: Ledger, as_of: dt.date | str, width: int
                                method: str = "exact", rsd: float = 0.01) -> DataFrame:
     """Distinct customers with a non-zero amount in each bucket.
 
-    ``method="exact"`` counts ``(bucket, partner)`` pairs after a map-side
-    distinct, which stays cheap because there are at most six rows per
-    partner; ``method="hll"`` uses HyperLogLog++ with relative error ``rsd``
-    for dashboards that can trade exactness for a single aggregation pass.
+    ``method="exact"`` first reduces the items to one row per partner that
+    tells which buckets it is in; ``method="hll"`` uses HyperLogLog++ with
+    relative error ``rsd`` for dashboards that can trade exactness for a
+    single aggregation pass.
     """
-    rows = detail_rows(ledger, ReportParams("RB", as_of, width))
+    p = ReportParams("RB", as_of, width)
     if method == "hll":
+        rows = detail_rows(ledger, p)
         counts = rows.agg(*[
             F.approx_count_distinct(F.when(F.col(b) != 0, F.col("partner_id")), rsd).alias(b) for b in BUCKETS
         ])
@@ -230,8 +235,9 @@ def approx_partners_per_bucket(ledger: Ledger, as_of: dt.date | str, width: int
         ])).alias("s")).select("s.*")
     if method != "exact":
         raise ValueError(f"unknown method {method!r}")
-    pairs = rows.select("partner_id", F.explode(F.array(*[
-        F.when(F.col(b) != 0, F.lit(b)) for b in BUCKETS])).alias("bucket")).where(F.col("bucket").isNotNull())
+    partners = totals_per_partner(ledger, p, [], [F.max(F.col(b) != 0).alias(b) for b in BUCKETS])
+    pairs = partners.select("partner_id", F.explode(F.array(*[
+        F.when(F.col(b), F.lit(b)) for b in BUCKETS])).alias("bucket")).where(F.col("bucket").isNotNull())
     counts = pairs.distinct().groupBy("bucket").agg(F.count(F.lit(1)).cast("bigint").alias("partners"))
     grid = ledger.accounts.sparkSession.createDataFrame([(b,) for b in BUCKETS], "bucket string")
     return grid.join(counts, "bucket", "left").select(

@@ -52,7 +52,7 @@ def snapshot_rows(ledger: Ledger, as_of_dates: Sequence[dt.date], width: int = 3
     width = check_width(width)
     dates = [check_date(d) for d in as_of_dates]
     p = ReportParams(list(variants), dates[-1], width)
-    items = aged_items(ledger, p).select("variant", "partner_id", "date", "balance")
+    items = aged_items(ledger, p).groupBy("variant", "partner_id", "date").agg(sum_money("balance").alias("balance"))
     per_date = items.withColumn("as_of_date", F.explode(F.array(*[F.lit(d) for d in dates])))
     days = F.datediff(F.col("as_of_date"), F.col("date"))
     aged = per_date.select("as_of_date", "variant", "partner_id", *bucket_columns(days, F.col("balance"), width))
@@ -64,13 +64,16 @@ def write_aging_snapshot(ledger: Ledger, target: str, as_of_dates: Sequence[dt.d
     """Write month-end summaries to ``target``, partitioned by ``as_of_date``.
 
     Only the partitions of ``as_of_dates`` are replaced (dynamic partition
-    overwrite); other dates already in the table stay as they are.
+    overwrite); other dates already in the table stay as they are.  Spark
+    replaces a partition only if it receives rows, so each date also gets one
+    row without a variant.  Leave those rows out when reading the folder.
     """
     spark = ledger.lines.sparkSession
     rows = snapshot_rows(ledger, as_of_dates, width)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dates = spark.createDataFrame([(check_date(d),) for d in as_of_dates], "as_of_date date")
+    (rows.unionByName(dates, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of_date").parquet(target))
-    return spark.read.parquet(target).select(*SNAPSHOT_COLUMNS)
+    return spark.read.parquet(target).where(F.col("variant").isNotNull()).select(*SNAPSHOT_COLUMNS)
 
 
 def run_report_pack(ledger: Ledger, target: str, as_of: dt.date | str, width: int = 30,

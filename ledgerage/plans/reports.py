@@ -30,7 +30,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerage.functions.buckets import AMOUNT_COLUMNS, check_date, check_width
@@ -138,6 +138,15 @@ def detail(ledger: Ledger, p: ReportParams) -> DataFrame:
     return rows.orderBy(*order).select(*_public_keys(ledger, p), *_variant_column(p), *DETAIL_COLUMNS)
 
 
+def totals_per_partner(ledger: Ledger, p: ReportParams, by: Sequence[str], totals: Sequence[Column]) -> DataFrame:
+    """Items totalled by partner and ``by``, then joined to the partners shown.
+
+    Totalling first leaves the join few rows of even the largest partner.
+    """
+    grouped = aged_items(ledger, p).groupBy("partner_id", *by).agg(*totals)
+    return grouped.join(shown_partners(ledger, p), "partner_id")
+
+
 def partner_totals(ledger: Ledger, p: ReportParams) -> DataFrame:
     """Per ledger and partner, the sums of the six buckets and the balance (no names)."""
     keys = item_keys(ledger, _scenarios(ledger, p))

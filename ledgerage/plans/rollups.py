@@ -26,6 +26,7 @@ from ledgerage.plans.reports import (
     detail_rows,
     summary,
     summary_rows,
+    totals_per_partner,
 )
 from ledgerage.sources.ledger import Ledger
 
@@ -79,9 +80,10 @@ def multi_ledger_filtered_summaries(ledger: Ledger, as_of: dt.date | str, width:
 
 def aging_bucket_totals(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataFrame:
     """Per variant: detail row count, distinct partners and bucket sums."""
-    rows = detail_rows(ledger, ReportParams([RB, RF, PB, PF], as_of, width)).select(
-        "variant", "partner_id", *AMOUNT_COLUMNS)
-    totals = rows.groupBy("variant").agg(*_totals(), F.countDistinct("partner_id").alias("partners"))
+    per_partner = totals_per_partner(ledger, ReportParams([RB, RF, PB, PF], as_of, width), ["variant"], _totals())
+    totals = per_partner.groupBy("variant").agg(
+        F.sum("items").alias("items"), *[sum_money(c).alias(c) for c in AMOUNT_COLUMNS],
+        F.countDistinct("partner_id").alias("partners"))
     grid = ledger.accounts.sparkSession.createDataFrame([(v,) for v in ("RB", "RF", "PB", "PF")], "variant string")
     return grid.join(totals, "variant", "left").select(
         "variant", *_fill()[:1], F.coalesce(F.col("partners"), F.lit(0)).cast("bigint").alias("partners"),
@@ -148,7 +150,7 @@ def aging_by_tag(ledger: Ledger, as_of: dt.date | str, width: int = 30) -> DataF
     row per partner, however many items a large partner has.
     """
     ledger.require("partner_tags", "categories")
-    per_partner = _filtered_items(ledger, ["RF", "PF"], as_of, width).groupBy("variant", "partner_id").agg(*_totals())
+    per_partner = totals_per_partner(ledger, ReportParams(["RF", "PF"], as_of, width), ["variant"], _totals())
     links = ledger.partner_tags.select("partner_id", "category_id").distinct()
     tagged = per_partner.join(links, "partner_id").groupBy("variant", "category_id").agg(
         F.sum("items").alias("items"), *[sum_money(c).alias(c) for c in AMOUNT_COLUMNS]

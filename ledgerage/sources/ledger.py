@@ -46,41 +46,28 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in expected.fields])
 
 
-# Tables already read and checked against their documented schema, keyed by
-# session, path and the size and modification time of every file under it.
-_CHECKED: dict[tuple, DataFrame] = {}
+# Paths whose stored schema was checked, with their modification time then.
+_CHECKED: set[tuple[str, int]] = set()
 
 
-def _fingerprint(spark: SparkSession, path: str) -> tuple | None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def _modified(spark: SparkSession, path: str) -> int | None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    files = fs.listFiles(p, True)
-    parts = []
-    while files.hasNext():
-        st = files.next()
-        parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return (path, tuple(sorted(parts)))
+    return fs.getFileStatus(p).getModificationTime() if fs.exists(p) else None
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read ``{root}/{table}.parquet`` with its documented schema.
 
-    The first read of a file checks its stored schema (a small footer-reading
-    job); later reads of the unchanged file in the same session reuse that
-    checked DataFrame.
+    The stored schema is checked when a path is first read and again when it
+    has changed.  Listing the files is left to Spark.
     """
     path = f"{root.rstrip('/')}/{table}.parquet"
-    files = _fingerprint(spark, path)
-    key = None if files is None else (spark._jsparkSession.toString(), files)
-    if key is not None and key in _CHECKED:
-        return _CHECKED[key]
-    df = conform(spark.read.parquet(path), table)
-    if key is not None:
-        _CHECKED[key] = df
-    return df
+    key = (path, _modified(spark, path))
+    if key not in _CHECKED:
+        conform(spark.read.parquet(path), table)
+        _CHECKED.add(key)
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
 @dataclasses.dataclass(frozen=True)
