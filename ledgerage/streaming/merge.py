@@ -1,13 +1,14 @@
 """A maintained line table that line deliveries are merged into by id.
 
-Each merge writes a new version of the table into a fresh folder
-(``{root}/v000001-<random>``) and then a commit marker naming the version
-folder and the batch.  A folder without a marker is not part of the table,
-so a merge stopped half-way is simply redone into another fresh folder;
-nothing is ever overwritten or removed.  A batch whose id is already committed is
-skipped, so re-sending a batch changes nothing; merging the same rows under
-a new batch id changes nothing either, because the merge keeps one row per
-line id: the latest by ``write_date``, then ``create_date``.
+Lines are stored by id range.  Each merge rewrites only the ranges its batch
+touches, into a fresh folder (``{root}/v000001-<random>``), lists which
+folder holds each range (``{root}/ranges``), and then sets a commit marker
+naming the version folder and the batch.  A folder without a marker is not
+part of the table, so a merge stopped half-way is simply redone into another
+fresh folder; nothing is ever overwritten or removed.  A batch whose id is
+already committed is skipped, so re-sending a batch changes nothing; merging
+the same rows under a new batch id changes nothing either, because the merge
+keeps one row per line id: the latest by ``write_date``, then ``create_date``.
 """
 
 from __future__ import annotations
@@ -15,9 +16,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerage.operators.quality import clean_move_lines
 from ledgerage.sources.ledger import conform
+from ledgerage.sources.schemas import TABLE_SCHEMAS
+
+LINES = TABLE_SCHEMAS["account_move_line"]
+RANGES = "id_range bigint, version string, ids_per_range bigint"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,12 +47,15 @@ class LineTable:
     """Versioned line table keyed by line id.
 
     Commit markers are empty files named ``<version folder>.<batch id in hex>``,
-    so the committed history is read from one folder listing.
+    so the committed history is read from one folder listing.  Line ids are
+    cut into ranges of ``ids_per_range``, which stays the same for the life of
+    a table; lines without an id are in range 0.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ids_per_range: int = 50_000_000):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.ids_per_range = ids_per_range
 
     def _commits(self) -> dict[str, str]:
         """Committed version folder -> batch id."""
@@ -64,9 +73,24 @@ class LineTable:
         commits = self._commits()
         return max(commits, key=_version_number) if commits else None
 
+    def _ranges(self, version: str | None) -> dict[int, str]:
+        """Id range -> version folder holding it, as of ``version``."""
+        if version is None:
+            return {}
+        rows = self.spark.read.schema(RANGES).parquet(f"{self.root}/ranges/{version}").collect()
+        if any(r.ids_per_range != self.ids_per_range for r in rows):
+            raise ValueError(f"{self.root} holds {rows[0].ids_per_range} ids per range, not {self.ids_per_range}")
+        return {r.id_range: r.version for r in rows}
+
+    def _lines(self, ranges: dict[int, str]) -> DataFrame:
+        if not ranges:
+            return self.spark.createDataFrame([], LINES)
+        return self.spark.read.schema(LINES).parquet(
+            *[f"{self.root}/{version}/id_range={r}" for r, version in sorted(ranges.items())])
+
     def read(self) -> DataFrame | None:
         v = self.version()
-        return None if v is None else self.spark.read.parquet(f"{self.root}/{v}")
+        return None if v is None else self._lines(self._ranges(v))
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge ``batch`` as ``batch_id``; returns False if it was merged before."""
@@ -74,10 +98,17 @@ class LineTable:
         if batch_id in commits.values():
             return False
         batch = conform(batch, "account_move_line")
-        current = self.read()
-        combined = batch if current is None else current.unionByName(batch)
+        id_range = F.coalesce(F.expr(f"id div {self.ids_per_range}"), F.lit(0)).alias("id_range")
+        touched = {r.id_range for r in batch.select(id_range).distinct().collect()}
+        held = self._ranges(self.version())
+        current = self._lines({r: v for r, v in held.items() if r in touched})
         version = f"v{len(commits) + 1:06d}-{uuid.uuid4().hex}"
-        clean_move_lines(combined).write.mode("errorifexists").parquet(f"{self.root}/{version}")
+        # Rebalancing gives each range few files, and splits a range too large for one task.
+        (clean_move_lines(current.unionByName(batch)).select("*", id_range).hint("rebalance", "id_range")
+         .write.mode("errorifexists").partitionBy("id_range").parquet(f"{self.root}/{version}"))
+        now = held | dict.fromkeys(touched, version)
+        self.spark.createDataFrame([(r, v, self.ids_per_range) for r, v in now.items()], RANGES) \
+            .coalesce(1).write.parquet(f"{self.root}/ranges/{version}")
         fs, marker = _fs(self.spark, f"{self.root}/_commits/{version}.{batch_id.encode().hex()}")
         fs.create(marker, False).close()
         return True

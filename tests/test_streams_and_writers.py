@@ -90,6 +90,25 @@ def test_line_merge_is_idempotent(spark, odd_ledger, scratch):
     assert Counter(t.read().collect()) == want
 
 
+def test_merge_rewrites_only_touched_id_ranges(spark, golden, scratch):
+    import os
+
+    table = LineTable(spark, scratch, ids_per_range=10)
+    table.merge(golden.lines, "all")
+    first = table.version()
+    later = golden.lines.where("id = 21").withColumn("ref", F.lit("changed")).withColumn(
+        "write_date", F.col("write_date") + F.expr("INTERVAL 1 DAY"))
+    table.merge(later, "one line")
+    folders = {v: {n for n in os.listdir(f"{scratch}/{v}") if n.startswith("id_range")} for v in (first, table.version())}
+    assert folders == {first: {"id_range=0", "id_range=1", "id_range=2"}, table.version(): {"id_range=2"}}
+    want = golden.lines.where("id <> 21").unionByName(later)
+    assert Counter(table.read().collect()) == Counter(want.select(table.read().columns).collect())
+    table.merge(golden.lines.limit(0), "nothing")
+    assert table.read().count() == want.count()
+    with pytest.raises(ValueError):
+        LineTable(spark, scratch, ids_per_range=20).read()
+
+
 def test_merge_keeps_latest_write(spark, golden, scratch):
     lines = golden.lines
     later = lines.where(F.col("id") == 1).withColumn("ref", F.lit("changed")).withColumn(
