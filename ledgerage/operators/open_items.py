@@ -166,9 +166,15 @@ def allocation_rows(ledger: Ledger, v: Variants, scenarios: DataFrame | None = N
             if x.qualifying_line() is not None:
                 test = test & x.qualifying_line()
             tests.append((x, test))
-        qual = _tag(lines, tests).select(*ledger.keys, F.col("id").alias(qkey), "variant")
-        allocations = _tag(ledger.allocations, [(x, None) for x in group])
-        rows = allocations.join(qual, [*ledger.keys, qkey, "variant"], "left_semi").select(
+        on = [*ledger.keys, qkey]
+        lines = lines.where(_any([t for _, t in tests])).withColumnRenamed("id", qkey)
+        if len(group) == 1:
+            qualified = _tag(ledger.allocations.join(lines.select(*on), on, "left_semi"), [(group[0], None)])
+        else:
+            # One row per line with a flag per variant: allocations are copied only after the join.
+            flags = lines.groupBy(*on).agg(*[F.bool_or(t).alias(f"_{x.name}") for x, t in tests])
+            qualified = _tag(ledger.allocations.join(flags, on), [(x, F.col(f"_{x.name}")) for x in group])
+        rows = qualified.select(
             *ledger.keys,
             "variant",
             _per_variant({x.name: F.col(x.group_key) for x in group}).alias("line_id"),
