@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerage.functions.buckets import AMOUNT_COLUMNS
 from ledgerage.operators import quality
-from ledgerage.plans import analytics, outputs, rollups
+from ledgerage.plans import analytics, forecasting, outputs, rollups
 from tests.golden import AS_OF, money
 
 
@@ -27,6 +27,40 @@ def amounts(*values):
 def test_variant_differences(golden):
     got = rows(analytics.variant_differences(golden, "RB", "RF", AS_OF), "ref", "rb_count", "rf_count")
     assert got == {("L5", 1, 0), ("M9", 1, 0), ("M6", 0, 1)}
+    assert rows(analytics.variant_differences(golden, "PB", "PF", AS_OF), "ref", "pb_count", "pf_count") == {("L25", 0, 1)}
+
+
+def test_totals_by_company_and_currency(golden):
+    got = rows(rollups.aging_by_company_currency(golden, AS_OF), "company_id", "variant", "currency_id", "items", "balance")
+    assert got == {(1, "RF", 1, 9, money(335.01)), (1, "RF", 2, 2, money(260)),
+                   (1, "PF", 1, 3, money(165)), (1, "PF", 2, 1, money(120))}
+
+
+def test_report_pack_totals(golden, scratch):
+    assert rows(outputs.run_report_pack(golden, scratch, AS_OF), "report", "rows", "balance") == {
+        ("receivable_detailed", 10, money(470.01)), ("receivable_summary", 2, money(470.01)),
+        ("receivable_with_tag_and_depot", 9, money(595.01)), ("receivable_summary_with_tag_and_depot", 2, money(595.01)),
+        ("payable_detailed", 3, money(320)), ("payable_summary", 2, money(320)),
+        ("payable_with_tag_and_depot", 4, money(285)), ("payable_summary_with_tag_and_depot", 2, money(285))}
+
+
+def test_settlement_delays(golden):
+    paid = F.when(F.col("id").isin(2, 4), F.lit(0)).otherwise(F.col("amount_residual")).cast("decimal(18,2)")
+    settled = golden.replace(lines=golden.lines.withColumn("amount_residual", paid))
+    assert rows(forecasting.settlement_delay_profile(settled), "due_month", "invoices", "late_invoices", "late_share",
+                "avg_delay_days", "max_delay_days") == {
+        (dt.date(2024, 3, 1), 1, 0, 0.0, 30.0, 30), (dt.date(2024, 2, 1), 1, 1, 1.0, 31.0, 31)}
+
+
+def test_scan_profile_counts_repeats_and_missing_keys(golden):
+    lines = golden.lines
+    more = [lines.where("id = 1"), lines.where("id = 2").withColumn("ref", F.lit("changed")),
+            lines.where("id = 3").withColumn("id", F.lit(None).cast("bigint"))]
+    for extra in more:
+        lines = lines.unionByName(extra)
+    got = rows(quality.ledger_scan_profile(golden.replace(lines=lines)),
+               "table_name", "rows", "distinct_rows", "null_keys", "repeated_keys")
+    assert {("account_move_line", 24, 23, 1, 2), ("res_partner_res_partner_category_rel", 3, 3, 0, 1)} <= got
 
 
 def test_bucket_totals(golden):
