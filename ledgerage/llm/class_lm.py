@@ -139,6 +139,18 @@ def exchange_classes(bigrams: np.ndarray, classes: int, sweeps: int = 8) -> np.n
     return of
 
 
+def unseen_words(once: np.ndarray, twice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Occurrences to reserve for all unseen words of an ending, and for one of them.
+
+    Text holds as many unseen words as the training texts held words seen
+    once (Good-Turing).  They share that among the number of unseen words that
+    the words seen once and twice point to (Chao 1984), so one unseen word
+    never outweighs a word seen once.
+    """
+    reserved = once + 0.5
+    return reserved, reserved / np.maximum(reserved, once * (once - 1) / (2 * (twice + 1)))
+
+
 @dataclasses.dataclass(frozen=True)
 class ClassModel:
     """What a task needs to score texts; logarithms are to base 10."""
@@ -198,8 +210,10 @@ def fit(training: DataFrame) -> tuple[ClassModel, DataFrame]:
 
     others = counts.join(
         F.broadcast(spark.createDataFrame([(int(w),) for w in words.view(np.int64)], "word bigint")), "word", "left_anti"
-    ).groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("types")).orderBy(F.desc("n"), "ending").toArrow()
-    number, n, types = (others.column(c).to_numpy() for c in ("ending", "n", "types"))
+    ).groupBy("ending").agg(
+        F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice"),
+    ).orderBy(F.desc("n"), "ending").toArrow()
+    number, n, once, twice = (others.column(c).to_numpy() for c in ("ending", "n", "once", "twice"))
     endings = np.full(1 << 16, -1)
     endings[number[:UNIT_ENDINGS]] = np.arange(min(len(number), UNIT_ENDINGS))
     units = Units(words, endings)
@@ -228,14 +242,12 @@ def fit(training: DataFrame) -> tuple[ClassModel, DataFrame]:
     share = (pair.sum(axis=0) + 1) / (pair.sum() + CLASSES)
     transition = (pair + 10 * share) / (pair.sum(axis=1, keepdims=True) + 10)
     emission = (unit_size + 0.5) / (np.bincount(classes, unit_size + 0.5, CLASSES))[classes]
-    # Within an ending, as many unseen words are expected as there were new ones.
-    seen, new = np.zeros(size), np.full(size, 0.5)
     at = np.where(endings[number] >= 0, len(words) + endings[number], size - 1)
-    np.add.at(seen, at, n)
-    np.add.at(new, at, types)
-    emission[len(words):] /= (seen + new)[len(words):]
+    seen, single, double = (np.bincount(at, x, size) for x in (n, once, twice))
+    reserved, unseen = unseen_words(single, double)
+    emission[len(words):] /= (seen + reserved)[len(words):]
     return ClassModel(
-        units, table, table_counts, classes, np.log10(transition), np.log10(emission), np.log10(new),
+        units, table, table_counts, classes, np.log10(transition), np.log10(emission), np.log10(unseen),
         int(total["n"] or 0), int(total["types"]),
     ), counts
 

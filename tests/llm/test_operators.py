@@ -211,6 +211,15 @@ def test_language_model_counts_and_beats_unigrams(docs, texts, nothing):
     assert class_lm.score_texts(nothing, nothing.doc_id > 0).count() == 0
 
 
+def test_unseen_word_is_no_likelier_than_a_word_seen_once(spark):
+    frequent, once = " ".join(f"f{i} f{i}" for i in range(1300)), " ".join(f"w{i}on" for i in range(300))
+    docs = spark.createDataFrame(
+        [(0, f"{frequent} {once}"), (1, "w7on"), (2, "unheardon")], "doc_id bigint, text string"
+    )
+    score = {r.doc_id: r.score for r in class_lm.score_texts(docs, docs.doc_id == 0).collect()}
+    assert score[2] <= score[1]
+
+
 def test_toxicity_tolerates_gaps_and_inserted_characters(spark, nothing):
     # The insults and sentences are made up for the test.
     import numpy as np
