@@ -21,7 +21,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerage.functions.buckets import check_date
@@ -104,7 +104,7 @@ def score(model, invoices: DataFrame, history: DataFrame) -> DataFrame:
     return scored.withColumn("late_probability", vector_to_array("probability")[1])
 
 
-# Delays are summed up in percentiles, so that what is known of an invoice's
+# Punctual delays are summed up in percentiles, so that what is known of an invoice's
 # age can be taken into account without going back to the history.
 _PERCENTILES = [i / 100 for i in range(1, 101)]
 
@@ -120,6 +120,27 @@ def _known_delays(history: DataFrame) -> Column:
     return F.array(*[F.lit(int(d)) for d in found]).cast("array<int>")
 
 
+def _later_medians(days: DataFrame, *keys: str) -> DataFrame:
+    """For every delay that occurs, the exact median of the delays from it on.
+
+    ``days`` counts invoices (``n``) per ``delay``.  Returns the keys,
+    ``medians``, an array of ``until, median`` by rising delay, and
+    ``invoices``.  An invoice open at some age finds its median at the first
+    ``until`` above that age; of an even number of delays the lower middle one
+    counts.  Arrays are as long as there are different delays in days.
+    """
+    counts = days.groupBy(*keys, "delay").agg(F.sum("n").alias("n"))
+    falling = Window.partitionBy(*keys).orderBy(F.desc("delay"))
+    # "from" counts the delays from this one on, so the median is the last day that half of them reach.
+    ranked = counts.withColumn("from", F.sum("n").over(falling))
+    grouped = ranked.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("delay", "from"))).alias("known"), F.sum("n").alias("invoices"))
+    return grouped.select(*keys, F.transform("known", lambda k: F.struct(
+        k["delay"].alias("until"),
+        F.array_max(F.filter("known", lambda d: d["from"] > F.floor(k["from"] / 2)))["delay"].alias("median"),
+    )).alias("medians"), "invoices")
+
+
 def late_payment_risk(ledger: Ledger, as_of: dt.date | str) -> DataFrame:
     """Open customer invoices with the probability of settling over 30 days late.
 
@@ -147,20 +168,20 @@ def settlement_date_forecast(ledger: Ledger, as_of: dt.date | str) -> DataFrame:
     the same partner and company if there are any, else of the company, else
     of all.  An invoice older than any settled one is expected the next day.
     """
-    history = settled_history(ledger)
-    delays = F.percentile_approx("delay", _PERCENTILES)
-    by_pc = history.groupBy("partner_id", "company_id").agg(delays.alias("pc"), F.count(F.lit(1)).alias("pc_n"))
-    by_c = history.groupBy("company_id").agg(delays.alias("c"))
+    days = settled_history(ledger).groupBy("partner_id", "company_id", "delay").agg(F.count(F.lit(1)).alias("n"))
+    by_pc = _later_medians(days, "partner_id", "company_id").withColumnsRenamed({"medians": "pc", "invoices": "pc_n"})
+    by_c = _later_medians(days, "company_id").select("company_id", F.col("medians").alias("c"))
+    overall = _later_medians(days).select(F.col("medians").alias("overall"))
     open_inv = customer_invoices(ledger).where(F.col("amount_residual") > 0)
     age = F.datediff(F.lit(check_date(as_of)), F.col("due"))
 
-    def median(known: Column) -> Column:
-        later = _later(known, age)
-        return F.get(later, F.floor((F.size(later) - 1) / 2).cast("int"))
+    def median(medians: Column) -> Column:
+        return F.get(F.filter(medians, lambda m: m["until"] > age), F.lit(0))["median"]
 
-    j = open_inv.join(by_pc, ["partner_id", "company_id"], "left").join(by_c, "company_id", "left").select(
-        "*", median(F.col("pc")).alias("pc_delay"), median(F.col("c")).alias("c_delay"),
-        median(_known_delays(history)).alias("all_delay"))
+    j = (open_inv.join(by_pc, ["partner_id", "company_id"], "left").join(by_c, "company_id", "left")
+         .crossJoin(F.broadcast(overall)).select(
+             "*", median(F.col("pc")).alias("pc_delay"), median(F.col("c")).alias("c_delay"),
+             median(F.col("overall")).alias("all_delay")))
     delay = F.coalesce("pc_delay", "c_delay", "all_delay", age + 1).cast("int")
     basis = (F.when(F.col("pc_delay").isNotNull(), "partner").when(F.col("c_delay").isNotNull(), "company")
              .otherwise("all"))

@@ -6,6 +6,7 @@ Where a fault is needed, the test puts a made-up one into the ledger.
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,16 @@ def test_settlement_delays(golden):
         (dt.date(2024, 3, 1), 1, 0, 0.0, 30.0, 30), (dt.date(2024, 2, 1), 1, 1, 1.0, 31.0, 31)}
 
 
+def test_forecast_is_the_exact_median_of_later_delays(spark, golden, monkeypatch):
+    delays = [10] * 1000 + [150, 151, 1500, 1501, 1502]
+    history = spark.createDataFrame([(99, 1, d) for d in delays], "partner_id bigint, company_id bigint, delay int")
+    monkeypatch.setattr(forecasting, "settled_history", lambda ledger: history)
+    got = forecasting.settlement_date_forecast(golden, AS_OF).collect()
+    ages = {(AS_OF - r.date_maturity).days: r.expected_delay_days for r in got}
+    assert ages == {age: statistics.median_low([d for d in delays if d > age]) for age in ages}
+    assert any(10 <= age < 150 for age in ages)
+
+
 def test_scan_profile_counts_repeats_and_missing_keys(golden):
     lines = golden.lines
     more = [lines.where("id = 1"), lines.where("id = 2").withColumn("ref", F.lit("changed")),
