@@ -4,11 +4,14 @@ Words fall into classes, and a text's probability is the product over its
 words of the class transition and the word's emission from its class (Brown
 et al. 1992).  Classes come from exchange clustering: each unit moves to the
 class that raises the likelihood of the training bigrams most, until few move.
-The units are the most frequent words and, for all other words, their endings,
-so that rare and unseen words have a class too.
-
-Every training word is counted.  Counts of frequent words travel to the texts
-as a table of bounded size; the others meet the texts' rare words in a join.
+The units are the most frequent words and, for all other words, their endings.
+Then every other word seen :data:`OWN_CLASS` times or more joins the class that
+its own neighbours in all training texts speak for; only rarer and unseen words
+keep the class of their ending.
+
+Every training word is counted.  Counts and classes of frequent words travel to
+the texts as a table of bounded size; the others meet the texts' rare words in
+a join.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ TABLE_WORDS = 400_000
 UNIT_WORDS = 1200
 UNIT_ENDINGS = 700
 CLASSES = 48
+# Occurrences from which a word's own neighbours decide its class.
+OWN_CLASS = 5
 # Tokens summed up at a time within a task.
 STRETCH = 4_000_000
 
@@ -53,13 +58,17 @@ def token_stream(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _summed(batches: Iterator[pa.RecordBatch], keys_of, names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Count the keys of all blocks, a long stretch of them at a time."""
+    """Count the pairs of keys of all blocks, a long stretch of them at a time."""
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
     def counted():
         keys, extra = (np.concatenate(c) for c in zip(*waiting))
-        values, first, n = np.unique(keys, return_index=True, return_counts=True)
-        return pa.record_batch([pa.array(values.view(np.int64)), pa.array(extra[first]), pa.array(n)], names=names)
+        values, at = np.unique(keys, return_inverse=True)
+        width = int(extra.max(initial=0)) + 1
+        pairs, n = np.unique(at * width + extra, return_counts=True)
+        return pa.record_batch(
+            [pa.array(values[pairs // width].view(np.int64)), pa.array(pairs % width), pa.array(n)], names=names
+        )
 
     for batch in batches:
         for block in text_blocks(batch.column(0)):
@@ -152,52 +161,123 @@ def unseen_words(once: np.ndarray, twice: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 @dataclasses.dataclass(frozen=True)
-class ClassModel:
-    """What a task needs to score texts; logarithms are to base 10."""
+class Vocabulary:
+    """What a task needs to look words up; logarithms are to base 10."""
 
     units: Units
-    table: np.ndarray
-    counts: np.ndarray
     classes: np.ndarray
-    transition: np.ndarray
-    emission: np.ndarray
     unseen: np.ndarray
+    reserved: np.ndarray
+    table: np.ndarray
+    counts: np.ndarray
+    kinds: np.ndarray
     tokens: int
     types: int
 
 
-def _scored(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """Scores of every text as if words outside the table were unseen, and those words."""
-    m: ClassModel = shared.value
+def _coded(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """Every text as a string of classes, with its words' weights summed up.
+
+    Words outside the table count as unseen here; they are listed with their
+    places and weights, so that they can be put right.
+    """
+    v: Vocabulary = shared.value
     for batch in batches:
-        totals, rare, shares = [np.zeros((4, 0))], [], []
-        for block in text_blocks(batch.column(3)):
+        totals, kinds, rare, places, shares, lefts = [np.zeros((4, 0))], [], [], [], [], []
+        for block in text_blocks(batch.column(4)):
             tokens, endings, first = token_stream(block)
-            unit = m.units.of(tokens, endings)
-            kind = m.classes[unit]
-            # A text begins as if another had just ended.
-            before = np.append(m.classes[m.units.of(np.array([END]), np.array([0]))], kind[:-1])
-            at = _find(tokens, m.table)
-            count = np.where(at >= 0, m.counts[at] if len(m.counts) else 0, 0)
-            word = np.where(unit < len(m.units.words), 0.0, np.where(at >= 0, np.log10(np.maximum(count, 1)), m.unseen[unit]))
-            score = m.transition[before, kind] + m.emission[unit] + word
-            base = np.log10((count + 1) / (m.tokens + m.types + 1))
+            unit, at = v.units.of(tokens, endings), _find(tokens, v.table)
+            count = np.where(at >= 0, v.counts[at] if len(v.counts) else 0, 0)
+            kinds.append(np.where(at >= 0, v.kinds[at] if len(v.kinds) else 0, v.classes[unit]).astype(np.uint8))
+            weight = np.where(at >= 0, np.log10(np.maximum(count, 1)), v.unseen[unit])
+            base = np.log10((count + 1) / (v.tokens + v.types + 1))
             totals.append(np.stack([
-                np.diff(first), *(np.add.reduceat(x, first[:-1]) for x in (at >= 0, base, score))
+                np.diff(first), *(np.add.reduceat(x, first[:-1]) for x in (at >= 0, base, weight))
             ]) if len(tokens) else np.zeros((4, len(first) - 1)))
             left = np.flatnonzero(at < 0)
-            cut = np.searchsorted(left, first[1:-1])
-            rare += np.split(tokens[left].view(np.int64), cut)
-            shares += np.split(m.unseen[unit[left]], cut)
-        n, known, base, score = np.concatenate(totals, axis=1)
+            lefts.append(np.diff(np.searchsorted(left, first)))
+            rare.append(tokens[left].view(np.int64))
+            places.append(left - np.repeat(first[:-1], lefts[-1]))
+            shares.append(v.unseen[unit[left]])
+        if not kinds:
+            continue
+        n, known, base, weight = np.concatenate(totals, axis=1)
+        listed = pa.array(np.append(0, np.cumsum(np.concatenate(lefts))).astype(np.int32))
         yield pa.record_batch([
-            *batch.columns[:3], pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score),
-            pa.array(rare, pa.list_(pa.int64())), pa.array(shares, pa.list_(pa.float64())),
-        ], names=["doc_id", "doc", "row", "n_tokens", "n_known", "base_score", "score", "rare", "shares"])
+            *batch.columns[:4], pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(weight),
+            _strings(np.concatenate(kinds), n),
+            *(pa.ListArray.from_arrays(listed, pa.array(np.concatenate(x))) for x in (rare, places, shares)),
+        ], names=["doc_id", "doc", "row", "training", "n_tokens", "n_known", "base_score", "weight", "kinds",
+                  "rare", "places", "shares"])
+
 
+def _strings(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Cut bytes into binary values of the given lengths."""
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
-def fit(training: DataFrame) -> tuple[ClassModel, DataFrame]:
-    """The model of all texts in ``training``, and the count of every word."""
+
+def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a binary column, and where each value begins and ends."""
+    column = column.cast(pa.binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def _put_right(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the classes found in the join into the strings of classes."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        *others, kinds, places, found = batch.columns
+        data, offsets = _bytes(kinds)
+        data = data.copy()
+        at = np.repeat(offsets[:-1], places.value_lengths().to_numpy()) + places.flatten().to_numpy()
+        data[at] = found.flatten().to_numpy()
+        yield pa.record_batch([*others, _strings(data, np.diff(offsets))], names=batch.schema.names[:-2])
+
+
+def _class_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each class follows each other one."""
+    n = np.zeros(CLASSES * CLASSES, np.int64)
+    for batch in batches:
+        if batch.num_rows:
+            kinds = _bytes(batch.column(0))[0].astype(np.int64)
+            # All texts close alike, so the last one's end also stands before the first.
+            n += np.bincount(np.roll(kinds, 1) * CLASSES + kinds, minlength=len(n))
+    yield pa.record_batch([pa.array(np.arange(len(n))), pa.array(n)], names=["pair", "n"])
+
+
+def _scored(batches: Iterator[pa.RecordBatch], step: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Add the class transitions to the weights of every text's words."""
+    for batch in batches:
+        if batch.num_rows:
+            *others, weight, kinds = batch.columns
+            data, offsets = _bytes(kinds)
+            score = weight.to_numpy() + np.add.reduceat(step[np.roll(data, 1), data], offsets[:-1])
+            yield pa.record_batch([*others, pa.array(score)], names=[*batch.schema.names[:-2], "score"])
+
+
+def _best_classes(batches: Iterator[pa.RecordBatch], gains: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The class of every word under which its neighbours are likeliest."""
+    for batch in batches:
+        word, sides, n = batch.columns
+        beside = np.zeros((len(word), len(gains)))
+        beside[np.repeat(np.arange(len(word)), sides.value_lengths().to_numpy()), sides.flatten().to_numpy()] = n.flatten().to_numpy()
+        yield pa.record_batch([word, pa.array((beside @ gains).argmax(axis=1))], names=["word", "kind"])
+
+
+def _transitions(pair: np.ndarray) -> np.ndarray:
+    """Smoothed probabilities of each class after each other one."""
+    share = (pair.sum(axis=0) + 1) / (pair.sum() + CLASSES)
+    return (pair + 10 * share) / (pair.sum(axis=1, keepdims=True) + 10)
+
+
+def learn_words(training: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary of all texts in ``training``, and every word's count and class.
+
+    The class is missing where the word's ending decides it.
+    """
     spark = training.sparkSession
     counts = materialize(training.select("text").mapInArrow(
         lambda batches: _summed(batches, lambda b: token_stream(b)[:2], ["word", "ending", "n"]),
@@ -237,19 +317,49 @@ def fit(training: DataFrame) -> tuple[ClassModel, DataFrame]:
     matrix = matrix.reshape(size, size)
     classes = exchange_classes(matrix, CLASSES)
 
+    # What one neighbour of each class, before or after a word, says for each class of the word.
     member = np.eye(CLASSES)[classes]
-    pair, unit_size = member.T @ matrix @ member, matrix.sum(axis=0)
-    share = (pair.sum(axis=0) + 1) / (pair.sum() + CLASSES)
-    transition = (pair + 10 * share) / (pair.sum(axis=1, keepdims=True) + 10)
-    emission = (unit_size + 0.5) / (np.bincount(classes, unit_size + 0.5, CLASSES))[classes]
+    pair = member.T @ matrix @ member
+    follows = np.log(_transitions(pair))
+    gains = np.concatenate([follows - np.log(pair.sum(axis=0) + 1), follows.T])
+    grouped = spark.sparkContext.broadcast((units, classes))
+
+    def neighbours(block):
+        units, classes = grouped.value
+        tokens, ends, _ = token_stream(block)
+        unit = units.of(tokens, ends)
+        kind = classes[unit]
+        # A text's end is a clustered unit itself, so every word here has a token after it.
+        at = np.flatnonzero(unit >= len(units.words))
+        return np.tile(tokens[at], 2), np.append(np.roll(kind, 1)[at], CLASSES + kind[(at + 1) % max(len(kind), 1)])
+
+    beside = training.select("text").mapInArrow(
+        lambda batches: _summed(batches, neighbours, ["word", "side", "n"]), "word bigint, side bigint, n bigint"
+    ).groupBy("word", "side").agg(F.sum("n").alias("n")).groupBy("word").agg(
+        F.collect_list(F.struct("side", "n")).alias("beside"), F.sum("n").alias("both"),
+    ).where(F.col("both") >= 2 * OWN_CLASS).select("word", "beside.side", "beside.n")
+    own = beside.mapInArrow(lambda batches: _best_classes(batches, gains), "word bigint, kind bigint")
+    clustered = spark.createDataFrame(
+        [(int(w), int(k)) for w, k in zip(words.view(np.int64), classes)], "word bigint, kind bigint"
+    )
+    known = materialize(counts.join(own.unionByName(clustered), "word", "left")
+                        .select("word", "ending", "n", "kind"), "word_classes")
+    kinds = np.zeros(0, np.int64)
+    if len(table):
+        # Words too rare for a class of their own get their ending's.
+        frequent = known.where(F.col("n") >= int(table_counts.min())) \
+            .select("word", "ending", F.coalesce("kind", F.lit(-1)).alias("kind")).toArrow()
+        order = np.argsort(frequent.column("word").to_numpy().view(np.uint64))
+        kinds, ends = (frequent.column(c).to_numpy()[order] for c in ("kind", "ending"))
+        kinds = np.where(kinds >= 0, kinds, classes[units.of(table, ends)])
+
     at = np.where(endings[number] >= 0, len(words) + endings[number], size - 1)
-    seen, single, double = (np.bincount(at, x, size) for x in (n, once, twice))
-    reserved, unseen = unseen_words(single, double)
-    emission[len(words):] /= (seen + reserved)[len(words):]
-    return ClassModel(
-        units, table, table_counts, classes, np.log10(transition), np.log10(emission), np.log10(unseen),
+    reserved, unseen = unseen_words(*(np.bincount(at, x, size) for x in (once, twice)))
+    reserved[:len(words)] = 0
+    return Vocabulary(
+        units, classes, np.log10(unseen), np.bincount(classes, reserved, CLASSES), table, table_counts, kinds,
         int(total["n"] or 0), int(total["types"]),
-    ), counts
+    ), known
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -267,26 +377,40 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     named = docs.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("doc"),
-        F.xxhash64("doc_id", "text").alias("row"), "text", training.alias("training"),
+        F.xxhash64("doc_id", "text").alias("row"), F.coalesce(training, F.lit(False)).alias("training"), "text",
     )
-    model, counts = fit(named.where("training"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    words, known = learn_words(named.where("training"))
+    shared = docs.sparkSession.sparkContext.broadcast(words)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = materialize(named.drop("training").mapInArrow(
-        lambda batches: _scored(batches, shared),
-        f"doc_id {kind}, doc bigint, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
-        "rare array<bigint>, shares array<double>",
-    ), "text_scores")
-    # Words outside the table were scored as unseen; those that were seen after all are put right.
-    rare = scored.dropDuplicates(["doc", "row"]).select("doc", "row", F.inline(F.arrays_zip("rare", "shares"))) \
+    figures = f"doc_id {kind}, training boolean, n_tokens bigint, n_known bigint, base_score double"
+    coded = materialize(named.mapInArrow(
+        lambda batches: _coded(batches, shared),
+        f"doc_id {kind}, doc bigint, row bigint, training boolean, n_tokens bigint, n_known bigint, base_score double, "
+        "weight double, kinds binary, rare array<bigint>, places array<bigint>, shares array<double>",
+    ), "text_classes")
+    # Words outside the table were taken as unseen; those that were seen after all are put right.
+    rare = coded.dropDuplicates(["doc", "row"]).select("doc", "row", F.inline(F.arrays_zip("rare", "places", "shares"))) \
         .withColumnRenamed("rare", "word")
-    right = rare.join(counts.select("word", "n"), "word").groupBy("doc", "row").agg(
+    right = rare.join(known, "word").groupBy("doc", "row").agg(
         F.count(F.lit(1)).alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("base"),
         F.sum(F.log10("n") - F.col("shares")).alias("more"),
+        F.collect_list(F.when(F.col("kind").isNotNull(), F.struct("places", "kind"))).alias("found"),
     )
-    return scored.drop("rare", "shares").join(right, ["doc", "row"], "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+    none = F.array().cast("array<bigint>")
+    texts = materialize(coded.drop("rare", "places", "shares").join(right, ["doc", "row"], "left").select(
+        "doc_id", "training", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
+        (F.col("weight") + F.coalesce("more", F.lit(0.0))).alias("weight"), "kinds",
+        F.coalesce("found.places", none).alias("places"), F.coalesce("found.kind", none).alias("found"),
+    ).mapInArrow(_put_right, f"{figures}, weight double, kinds binary"), "text_scores")
+
+    found = texts.where("training").select("kinds").mapInArrow(_class_pairs, "pair bigint, n bigint") \
+        .groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pair = np.zeros(CLASSES * CLASSES)
+    pair[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+    pair = pair.reshape(CLASSES, CLASSES)
+    # A word's share of its class is its count among those of all members, seen or not.
+    step = np.log10(_transitions(pair)) - np.log10(np.maximum(pair.sum(axis=0) + words.reserved, 0.5))
+    return texts.mapInArrow(lambda batches: _scored(batches, step), f"{figures}, score double").select(
+        "doc_id", "n_tokens", "n_known", F.lit(words.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )

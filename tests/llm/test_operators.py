@@ -220,6 +220,19 @@ def test_unseen_word_is_no_likelier_than_a_word_seen_once(spark):
     assert score[2] <= score[1]
 
 
+def test_word_takes_its_class_from_its_own_neighbours(spark, monkeypatch):
+    line = lambda noun, verb: f"the {noun} is here they {verb} it now"
+    lines = [line(f"f{i}", f"g{i}") for i in range(650)] * 9 + [line(f"n{i}on", f"v{i}on") for i in range(60)] * 6
+    texts = [*lines, "the n7on is here", "the v7on is here", "they v7on it now", "they n7on it now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    scores = lambda: [r.score for r in class_lm.score_texts(docs, docs.doc_id < len(lines)).orderBy("doc_id").collect()]
+    whole = scores()
+    assert whole[-4] > whole[-3] and whole[-2] > whole[-1]
+    # Words that do not fit the table get the same class and count in the join.
+    monkeypatch.setattr(class_lm, "TABLE_WORDS", 1310)
+    assert scores() == pytest.approx(whole)
+
+
 def test_toxicity_tolerates_gaps_and_inserted_characters(spark, nothing):
     # The insults and sentences are made up for the test.
     import numpy as np
