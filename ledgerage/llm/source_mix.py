@@ -69,6 +69,7 @@ def mix_sources(
     weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     max_epochs: float = 3.0,
     seed: int = 17,
+    carried: tuple[Column, ...] = (),
 ) -> DataFrame:
     """How much of every document the mix takes.
 
@@ -79,11 +80,13 @@ def mix_sources(
     One row per input row.  A missing source is a source of its own, a
     missing or empty text has size 0 and takes 0, repeated rows are mixed
     like different documents, an empty table gives no rows, and other columns
-    are ignored.  The same rows and seed always give the same result.
+    are ignored, except that ``carried`` ones are passed on.  The same rows and
+    seed always give the same result.
     """
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("source"))
+    # Documents without an id are told apart by their text.
+    order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("source"), F.when(F.col("doc_id").isNull(), F.col("text")))
     sized = materialize(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("position"))
+        docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), order.alias("position"), *carried)
         .withColumn("slice", F.pmod(F.shiftright("position", 20), F.lit(SLICES)).cast("int")),
         "source_mix",
     )
@@ -114,10 +117,9 @@ def mix_sources(
         "extra", F.greatest(F.lit(0), F.least(F.col("size"), F.col("slice_part") - F.col("earlier")))
     ).drop("earlier")
     wholly = rows.where(~cut).withColumn("extra", F.when(F.col("slice_part") > 0, F.col("size")).otherwise(F.lit(0)))
-    return wholly.unionByName(partly).select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("epochs") * F.col("size") + F.col("extra")).cast("bigint").alias("taken"),
-    )
+    taken = (F.col("epochs") * F.col("size") + F.col("extra")).cast("bigint").alias("taken")
+    passed = sized.columns[len(sized.columns) - 1 - len(carried):-1]
+    return wholly.unionByName(partly).select("doc_id", "source", "size", "source_size", "target", taken, *passed)
 
 
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
@@ -126,17 +128,17 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     Returns the columns of ``docs`` plus ``copy`` (from 1) and ``words``, how
     many of the document's words that copy takes; only the last document of a
     source's fractional repetition is taken in part.  Documents the mix does
-    not take are left out.  Rows without a ``doc_id`` are not mixed.
+    not take are left out.
     """
-    taken = mix_sources(docs, **options).where("taken > 0").groupBy("doc_id").agg(
-        F.max("taken").alias("taken"), F.max("size").alias("size")
-    )
-    rows = docs.alias("d").join(taken.alias("t"), F.col("d.doc_id") == F.col("t.doc_id"))
+    # Ids may be missing or repeated, so the mix carries the documents' columns along.
+    carried = [F.col(f"`{c}`").alias(f"carried_{i}") for i, c in enumerate(docs.columns)]
+    rows = mix_sources(docs, carried=tuple(carried), **options).where("taken > 0")
     names = {c.lower() for c in docs.columns}
     copy = "copy" if "copy" not in names else "mix_copy"
     words = "words" if "words" not in names else "mix_words"
-    numbers = F.sequence(F.lit(1), F.ceil(F.col("t.taken") / F.col("t.size")).cast("int"))
-    copies = F.transform(numbers, lambda k: F.struct(
-        k.alias(copy), F.least(F.col("t.size"), F.col("t.taken") - (k - 1) * F.col("t.size")).alias(words)
+    size, taken = F.col("size"), F.col("taken")
+    copies = F.transform(F.sequence(F.lit(1), F.ceil(taken / size).cast("int")), lambda k: F.struct(
+        k.alias(copy), F.least(size, taken - (k - 1) * size).alias(words)
     ))
-    return rows.select("d.*", F.inline(copies))
+    passed = [f"carried_{i}" for i in range(len(docs.columns))]
+    return rows.select(*passed, F.inline(copies)).toDF(*docs.columns, copy, words)

@@ -211,6 +211,15 @@ def test_language_model_counts_and_beats_unigrams(docs, texts, nothing):
     assert class_lm.score_texts(nothing, nothing.doc_id > 0).count() == 0
 
 
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    rows = [(i if i % 2 else None, f"text {i} " * 5, "ab"[i % 3 == 0]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    targets = {r.source: round(r.target) for r in source_mix.mix_sources(docs).collect()}
+    copies = source_mix.repeat_documents(docs).collect()
+    assert {s: sum(r.words for r in copies if r.source == s) for s in "ab"} == targets
+    assert {r.text for r in copies if r.doc_id is None and r.source == "a"} == {t for i, t, s in rows if i is None and s == "a"}
+
+
 def test_unseen_word_is_no_likelier_than_a_word_seen_once(spark):
     frequent, once = " ".join(f"f{i} f{i}" for i in range(1300)), " ".join(f"w{i}on" for i in range(300))
     docs = spark.createDataFrame(
