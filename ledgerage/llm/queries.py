@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerage.llm import (
-    class_lm, decontamination, line_dedup, ngram_join, quality_net, quality_rules, repeated_passages, source_mix,
-    token_counts, toxicity,
+    class_lm, decontamination, fill_in_middle, line_dedup, ngram_join, quality_net, quality_rules, repeated_passages,
+    secret_scan, source_mix, token_alignment, token_counts, toxicity,
 )
 from ledgerage.llm.labelled import labelled_sample
 
 # Labelled documents of either class that a classifier learns from at most.
 TOXICITY_SAMPLE = 1000
 QUALITY_SAMPLE = 2000
+# Findings of either label that the secret scan learns from at most.
+SECRET_SAMPLE = 2000
 
 
 def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -120,3 +122,38 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.withColumn("held_out", _fold(7) == 2).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, tokens and keys in every document: counts per rule, and where they stand."""
+    docs = read(spark, folder)
+    net = secret_scan.train(*secret_scan.labelled_findings(docs, SECRET_SAMPLE))
+    written = lambda found: F.concat_ws(",", F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])))
+    by_rule = F.filter("findings", lambda f: f["kind"] != "other")
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("bigint")
+    return secret_scan.find_secrets(docs, net).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in secret_scan.RULES],
+        F.sha2(written(by_rule), 256).alias("base_sha256"), written(F.col("findings")).alias("spans"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level vocabulary's tokens line up with a sentence-piece one's in every document.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default the one
+    that ``TOKENIZER_DIR`` names.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(
+        read(spark, folder), os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model")
+    ).documents
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents rearranged to train filling in the middle, with digests of the new and the rebuilt text."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return fill_in_middle.fill_in_middle(read(spark, folder)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(fill_in_middle.restored()).alias("restored_sha256"),
+    )
