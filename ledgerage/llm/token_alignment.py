@@ -29,6 +29,8 @@ from ledgerage.session import materialize
 
 # Pair counts that every task holds; links of rarer pairs meet theirs in a join.
 TABLE_PAIRS = 1_000_000
+# Documents whose links are looked up at once.
+ROWS = 200
 
 ALIGNED = pa.schema([
     ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups_sha256", pa.string()),
@@ -203,10 +205,16 @@ class PairTable:
     counts: np.ndarray
 
 
+def few_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch, so that what is computed per link takes little memory."""
+    for first in range(0, len(batch), ROWS):
+        yield batch.slice(first, ROWS)
+
+
 def _sum_counts(batches: Iterator[pa.RecordBatch], shared, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Add up the counts of every document's links; pairs not in the table are passed on."""
     table = shared.value
-    for batch in batches:
+    for batch in (part for whole in batches for part in few_rows(whole)):
         exact, pairs = batch.column("exact"), batch.column("pairs")
         a, pair = exact.flatten().to_numpy(), pairs.flatten().to_numpy()
         sizes = [np.append(0, np.cumsum(c.value_lengths().to_numpy(zero_copy_only=False))) for c in (exact, pairs)]
