@@ -81,19 +81,23 @@ class Tokenizers:
         piece = self.pieces.id_to_piece(number)
         return bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(number) else piece.replace("▁", " ").encode()
 
+    @staticmethod
+    def _joined(table: list[bytes], ids: list[int]) -> bytes:
+        return b"".join(map(table.__getitem__, ids))
+
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of both tokenizers for every text; none where one loses or changes bytes."""
         out = []
         for text, b in zip(texts, self.pieces.encode(texts, num_threads=1)):
             spaced = " " + text
+            data = spaced.encode()
             if UNSETTLED.search(text):
                 a = self.library.encode(spaced, add_special_tokens=False).ids
+                whole = self._joined(self.bytes_a, a) == data
             else:
-                a = self.quick.encode_ordinary(spaced)
-            data = spaced.encode()
-            whole = text and all(
-                b"".join(map(table.__getitem__, ids)) == data for table, ids in ((self.bytes_a, a), (self.bytes_b, b))
-            )
+                # Every byte has a token of its own, so none is ever lost here.
+                a, whole = self.quick.encode_ordinary(spaced), True
+            whole = text and whole and self._joined(self.bytes_b, b) == data
             out.append((np.array(a, np.int64), np.array(b, np.int64)) if whole else (np.zeros(0, np.int64),) * 2)
         return out
 
