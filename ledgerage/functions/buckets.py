@@ -48,6 +48,14 @@ def age_in_days(as_of: dt.date | Column, date_col: str | Column = "date") -> Col
     return F.datediff(ref, d)
 
 
+def bucket_name(days: Column, width: int) -> Column:
+    """The name of the bucket that an age belongs to; NULL without an age."""
+    names = F.when(days < 0, "intv0")
+    for i, bucket in enumerate(BUCKETS[1:-1], start=1):
+        names = names.when(days <= i * width, bucket)
+    return names.when(days.isNotNull(), BUCKETS[-1])
+
+
 def bucket_columns(days: Column, amount: Column, width: int | Column) -> list[Column]:
     """The six bucket columns and ``balance`` for one item."""
     n = width if isinstance(width, Column) else F.lit(width)

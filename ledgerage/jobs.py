@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerage.operators import graph, hierarchy, quality
-from ledgerage.plans import analytics, forecasting, outputs, reports, rollups, stages
+from ledgerage.plans import analytics, closings, credit, forecasting, intake, matching, outputs, reports, rollups, stages
 from ledgerage.plans.reports import ReportParams
 from ledgerage.session import run_folder
 from ledgerage.sources.ledger import load_ledger
@@ -32,6 +32,9 @@ TRADE_ACCOUNTS = (111, 121, 211, 221, 311, 321, 411, 421, 511, 521)
 # Partner of the sample statement.
 STATEMENT_PARTNER = 1
 SNAPSHOT_YEAR = 2025
+# Years whose closing balances are compared, and the first month of all series.
+CLOSINGS = tuple(dt.date(year, 12, 31) for year in range(2021, 2026))
+SINCE = dt.date(2021, 1, 31)
 
 
 def receivable_detailed(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -240,6 +243,46 @@ def settlement_delay_profile(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return forecasting.settlement_delay_profile(load_ledger(spark, ledger_dir))
 
 
+# --- open amounts over time ----------------------------------------------------------
+
+def closing_date_aging(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return closings.closing_date_aging(load_ledger(spark, ledger_dir), CLOSINGS, WIDTH)
+
+
+def bucket_roll_rates(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return closings.bucket_roll_rates(load_ledger(spark, ledger_dir), SINCE, AS_OF, WIDTH)
+
+
+def bad_debt_allowance(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return closings.bad_debt_allowance(load_ledger(spark, ledger_dir), SINCE, AS_OF, WIDTH)
+
+
+def late_payment_interest(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return closings.late_payment_interest(load_ledger(spark, ledger_dir), AS_OF)
+
+
+def days_sales_outstanding(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return closings.days_sales_outstanding(load_ledger(spark, ledger_dir), SINCE, AS_OF)
+
+
+# --- applying money, credit terms ----------------------------------------------------
+
+def payment_application_proposal(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return matching.payment_application_proposal(load_ledger(spark, ledger_dir))
+
+
+def instalment_aging(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return matching.instalment_aging(load_ledger(spark, ledger_dir, extra=["instalments"]), AS_OF, WIDTH)
+
+
+def credit_limit_breaches(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return credit.credit_limit_breaches(load_ledger(spark, ledger_dir, extra=["credit_terms"]), AS_OF)
+
+
+def aging_by_salesperson(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return credit.aging_by_salesperson(load_ledger(spark, ledger_dir, extra=["credit_terms", "users"]), AS_OF, WIDTH)
+
+
 # --- ledger checks ----------------------------------------------------------------
 
 def ledger_scan_profile(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -289,6 +332,10 @@ def clean_move_lines(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return outputs.write_clean_move_lines(ledger, run_folder(spark, "clean_move_lines"))
 
 
+def ledger_intake(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return intake.take_in(load_ledger(spark, ledger_dir, tables=()), run_folder(spark, "ledger_intake"))
+
+
 def aging_snapshot_table(spark: SparkSession, ledger_dir: str) -> DataFrame:
     ledger = load_ledger(spark, ledger_dir)
     return outputs.write_aging_snapshot(ledger, run_folder(spark, "aging_snapshot"),

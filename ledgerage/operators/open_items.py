@@ -46,7 +46,7 @@ from ledgerage.operators.rules import Variant, variant
 from ledgerage.sources.ledger import Ledger
 
 ITEM_COLUMNS = (
-    "variant", "source", "line_id", "partner_id", "company_id", "account_id", "warehouse_id",
+    "variant", "source", "line_id", "move_id", "partner_id", "company_id", "account_id", "warehouse_id",
     "date", "ref", "residual",
 )
 
@@ -254,6 +254,7 @@ def unapplied_payments(ledger: Ledger, v: Variants, scenarios: DataFrame | None
         "variant",
         F.lit("payment").alias("source"),
         "line_id",
+        "move_id",
         "partner_id",
         *_line_company(ledger),
         "account_id",
@@ -298,6 +299,7 @@ def open_documents(ledger: Ledger, v: Variants, scenarios: DataFrame | None = No
         "variant",
         F.lit("document").alias("source"),
         "line_id",
+        "move_id",
         "partner_id",
         *_line_company(ledger),
         "account_id",

@@ -233,10 +233,11 @@ def streaming_aging_summaries() -> str:
 
 
 def ledger_scan_profile() -> str:
-    from ledgerage.sources.schemas import TABLE_SCHEMAS
+    from ledgerage.sources.schemas import LEDGER_TABLES, TABLE_SCHEMAS
 
     parts = []
-    for table, schema in TABLE_SCHEMAS.items():
+    for table in LEDGER_TABLES.values():
+        schema = TABLE_SCHEMAS[table]
         cols = ", ".join(f.name for f in schema.fields)
         key = schema.fields[0].name
         parts.append(
@@ -362,6 +363,26 @@ def settlement_delay_profile() -> str:
             "FROM h GROUP BY 1, 2")
 
 
+def _open_items(*variants: str) -> str:
+    return _per_variant("SELECT '{v}' AS variant, * FROM ({items}) i", variants)
+
+
+def _open_amounts(days: str) -> str:
+    return load("open_amounts").replace("{days}", days)
+
+
+def closing_date_aging() -> str:
+    days = "SELECT unnest(['2021-12-31', '2022-12-31', '2023-12-31', '2024-12-31', '2025-12-31'])"
+    return load("closing_date_aging").replace("{open_amounts}", _open_amounts(days)).replace("{name}", NAME)
+
+
+def _from_month_ends(name: str) -> str:
+    """A statement over customer documents at all month ends from January 2021 to December 2025."""
+    days = "SELECT last_day(m) FROM range(TIMESTAMP '2021-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) r(m)"
+    month_ends = load("customer_month_ends").replace("{open_amounts}", _open_amounts(days))
+    return load(name).replace("{customer_month_ends}", month_ends)
+
+
 def statements() -> dict[str, str]:
     """Reference SQL per job name, at the jobs' default parameters."""
     return {
@@ -427,4 +448,14 @@ def statements() -> dict[str, str]:
         "commercial_entity_aging": commercial_entity_aging(),
         "reconcile_groups": reconcile_groups(),
         "settlement_delay_profile": settlement_delay_profile(),
+        "payment_application_proposal": load("payment_application_proposal").replace("{items}", _open_items("RF", "PF")),
+        "closing_date_aging": closing_date_aging(),
+        "credit_limit_breaches": load("credit_limit_breaches"),
+        "ledger_intake": load("ledger_intake"),
+        "instalment_aging": load("instalment_aging").replace("{items}", _open_items("RB", "PB")).replace("{name}", NAME),
+        "bucket_roll_rates": _from_month_ends("bucket_roll_rates"),
+        "bad_debt_allowance": _from_month_ends("bad_debt_allowance"),
+        "late_payment_interest": load("late_payment_interest"),
+        "days_sales_outstanding": load("days_sales_outstanding"),
+        "aging_by_salesperson": load("aging_by_salesperson").replace("{detail_rows}", detail_rows("RB")).replace("{sums}", _sums("i.")),
     }

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerage.sources.schemas import FACT_TABLES, LEDGER_TABLES, TABLE_SCHEMAS
+from ledgerage.sources.schemas import EXTRA_TABLES, FACT_TABLES, LEDGER_TABLES, TABLE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -88,6 +88,9 @@ class Ledger:
     warehouses: DataFrame | None = None
     companies: DataFrame | None = None
     currencies: DataFrame | None = None
+    credit_terms: DataFrame | None = None
+    users: DataFrame | None = None
+    instalments: DataFrame | None = None
     keys: tuple[str, ...] = ()
 
     def require(self, *names: str) -> None:
@@ -125,11 +128,13 @@ class Ledger:
         return self.replace(keys=("ledger_pos", "company_id"), **facts)
 
 
-def load_ledger(spark: SparkSession, root: str, tables: Sequence[str] | None = None) -> Ledger:
+def load_ledger(spark: SparkSession, root: str, tables: Sequence[str] | None = None, extra: Sequence[str] = ()) -> Ledger:
     """Load a ledger stored as ``{root}/{table}.parquet`` files.
 
     ``tables`` restricts loading to some attribute names of :class:`Ledger`
     (the five core tables are always loaded); the rest stay ``None``.
+    ``extra`` adds tables that only some analyses read: ``credit_terms``,
+    ``users``, ``instalments``.
     """
     core = ("lines", "moves", "allocations", "accounts", "partners")
     wanted = set(LEDGER_TABLES) if tables is None else set(core) | set(tables)
@@ -137,7 +142,7 @@ def load_ledger(spark: SparkSession, root: str, tables: Sequence[str] | None = N
         attr: read_table(spark, root, table)
         for attr, table in LEDGER_TABLES.items()
         if attr in wanted
-    }
+    } | {attr: read_table(spark, root, EXTRA_TABLES[attr]) for attr in extra}
     return Ledger(**frames)
 
 

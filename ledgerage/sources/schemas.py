@@ -61,6 +61,12 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     ),
     "res_company": _schema(("id", ID), ("name", T.StringType()), ("currency_id", ID)),
     "res_currency": _schema(("id", ID), ("name", T.StringType()), ("active", T.BooleanType())),
+    "res_partner_credit": _schema(
+        ("id", ID), ("partner_id", ID), ("company_id", ID), ("valid_from", T.DateType()),
+        ("credit_limit", MONEY_IN), ("user_id", ID),
+    ),
+    "res_users": _schema(("id", ID), ("name", T.StringType()), ("active", T.BooleanType())),
+    "account_move_instalment": _schema(("id", ID), ("move_id", ID), ("date_due", T.DateType()), ("amount", MONEY_IN)),
 }
 
 # Short attribute names used by :class:`ledgerage.sources.ledger.Ledger`.
@@ -77,5 +83,12 @@ LEDGER_TABLES: dict[str, str] = {
     "currencies": "res_currency",
 }
 
+# Tables that only some analyses read; loaded when asked for by attribute name.
+EXTRA_TABLES: dict[str, str] = {
+    "credit_terms": "res_partner_credit",
+    "users": "res_users",
+    "instalments": "account_move_instalment",
+}
+
 # The fact tables; each of their rows belongs to exactly one ledger.
 FACT_TABLES = ("lines", "moves", "allocations")

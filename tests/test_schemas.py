@@ -8,6 +8,48 @@ from ledgerage import jobs
 from tests.conftest import data_root
 
 SCHEMAS = {
+    "payment_application_proposal": (
+        "variant string, company_id bigint, partner_id bigint, payment_line_id bigint, "
+        "document_line_id bigint, "
+        "amount decimal(38,2)"
+    ),
+    "closing_date_aging": (
+        "closing_date date, side string, company_id bigint, partner_id bigint, partner_name string, "
+        "items bigint, "
+        "intv0 decimal(38,2), intv1 decimal(38,2), intv2 decimal(38,2), intv3 decimal(38,2), "
+        "intv4 decimal(38,2), intv5 decimal(38,2), balance decimal(38,2)"
+    ),
+    "credit_limit_breaches": (
+        "company_id bigint, partner_id bigint, first_day date, last_day date, "
+        "peak_excess decimal(38,2), user_id bigint"
+    ),
+    "ledger_intake": (
+        "table_name string, reason string, rows bigint"
+    ),
+    "instalment_aging": (
+        "variant string, partner_id bigint, partner_name string, "
+        "intv0 decimal(38,2), intv1 decimal(38,2), intv2 decimal(38,2), intv3 decimal(38,2), "
+        "intv4 decimal(38,2), intv5 decimal(38,2), balance decimal(38,2)"
+    ),
+    "bucket_roll_rates": (
+        "company_id bigint, month_end date, from_bucket string, to_bucket string, "
+        "amount decimal(38,2), share double"
+    ),
+    "days_sales_outstanding": (
+        "company_id bigint, month date, balance decimal(38,2), revenue decimal(38,2), dso_days double"
+    ),
+    "aging_by_salesperson": (
+        "user_id bigint, salesperson string, items bigint, partners bigint, "
+        "intv0 decimal(38,2), intv1 decimal(38,2), intv2 decimal(38,2), intv3 decimal(38,2), "
+        "intv4 decimal(38,2), intv5 decimal(38,2), balance decimal(38,2)"
+    ),
+    "bad_debt_allowance": (
+        "company_id bigint, bucket string, open_amount decimal(38,2), loss_rate double, allowance double"
+    ),
+    "late_payment_interest": (
+        "line_id bigint, company_id bigint, partner_id bigint, ref string, open_amount decimal(38,2), "
+        "money_days decimal(38,2), interest double"
+    ),
     "settlement_delay_profile": (
         "company_id bigint, due_month date, invoices bigint, late_invoices bigint, late_share double, "
         "avg_delay_days double, max_delay_days int"
