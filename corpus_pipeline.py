@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, folder)`` and returns a DataFrame that is
 written as Parquet and read again as the next stage's ``docs``.  All stages
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``, whatever they are called
+besides ``doc_id``, ``text`` and ``source``.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,28 +20,48 @@ from ledgerage.session import run_folder
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop bad lines, and documents that fail or lose too much text."""
+    """Drop bad lines, and documents that fail or lose too much text.
+
+    Missing and empty texts have no words, so they fail.  Each row is judged
+    by itself, so repeated rows stay or go together.
+    """
     return clean_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that many documents share, except in one of them."""
+    """Drop lines that many documents share, except in the one with the largest ``doc_id``.
+
+    Every row stays.  Rows without ``doc_id`` keep all their lines, and rows
+    that share one count as one document and lose the same lines.
+    """
     kept = drop_shared_lines(docs)
     return kept.select(*[F.length("text").cast("bigint").alias(c) if c == "n_chars" else f"`{c}`" for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group of near-duplicates."""
+    """Keep one document of every group of near-duplicates, the one with the smallest ``doc_id``.
+
+    Rows that share this ``doc_id`` are one document and all stay.  Rows
+    without ``doc_id`` can't be told apart from the one to keep, so they stay.
+    """
     return keep_one_of_each(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark."""
+    """Drop documents that hold passages of the benchmark.
+
+    Rows that share a ``doc_id`` go together; rows without one stay.
+    """
     return drop_contaminated(docs, spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet"))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or thin out documents until the sources meet their target weights."""
+    """Repeat or thin out documents until the sources meet their target weights.
+
+    A missing ``source`` is a source of its own, the last in order.  Repeated
+    rows and rows without ``doc_id`` count as documents of their own; those
+    without words are never taken.
+    """
     return repeat_documents(docs)
 
 

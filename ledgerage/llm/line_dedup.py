@@ -166,9 +166,10 @@ def kept_text(text: bytes, keep: bytes) -> bytes:
 def drop_shared_lines(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without its shared lines, all columns and rows kept.
 
-    Adds ``dropped_lines``, how many lines the row has lost.  A missing text
-    stays missing; texts that lose nothing are unchanged.  See
-    :func:`shared_lines` for what is shared.
+    Adds ``dropped_lines``, how many lines the row has lost, with as many
+    underscores behind it as it takes to be a new name.  A missing text stays
+    missing; texts that lose nothing are unchanged.  See :func:`shared_lines`
+    for what is shared.
     """
     bitmaps = shared_lines(docs.select("doc_id", "text"), **options)
     # The bitmaps are the small side; hashing them spares sorting the texts.
@@ -178,7 +179,10 @@ def drop_shared_lines(docs: DataFrame, **options) -> DataFrame:
     kept = F.pandas_udf(_kept_column, "string")
     text = F.when(F.col("b.keep").isNull(), F.col("d.text")).otherwise(kept(F.col("d.text"), F.col("b.keep")))
     columns = [text.alias(c) if c.lower() == "text" else F.col(f"d.`{c}`") for c in docs.columns]
-    return joined.select(*columns, F.coalesce("b.n_dropped", F.lit(0)).cast("bigint").alias("dropped_lines"))
+    added = "dropped_lines"
+    while added in {c.lower() for c in docs.columns}:
+        added += "_"
+    return joined.select(*columns, F.coalesce("b.n_dropped", F.lit(0)).cast("bigint").alias(added))
 
 
 def _kept_column(texts: pd.Series, keeps: pd.Series) -> pd.Series:

@@ -154,7 +154,9 @@ def _settle(parts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     ).where("n > 1 AND NOT settled").select("core"), "passage_buckets")
     live = materialize(parts.join(cores, "core", "left_semi"), "passage_live")
     place = F.struct("doc", "row", "place")
-    equal = live.groupBy("around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("kept")).where("n > 1")
+    equal = materialize(
+        live.groupBy("around").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n"), "passage_equals"
+    )
     judged = live.join(equal, "around", "left")
     spans = judged.where("kept IS NOT NULL AND NOT settled").select(
         "doc", "row", F.greatest(F.lit(0), F.col("place") - F.col("last")).alias("start"),
