@@ -1,9 +1,10 @@
 """Exact token counts of a byte-level BPE tokenizer, without moving any text.
 
-Every task looks pieces of text up in two tiers: first a read-only table of
-the vocabulary's own pre-tokens, which Spark broadcasts once and whose size
-the vocabulary bounds, then a bounded cache of the worker.  Only what both
-miss is encoded.  No pre-token is ever shuffled.
+Every task looks pieces of text up in two tiers: first a read-only table with
+the lengths of frequent pre-tokens, which Spark broadcasts once, then a bounded
+cache of the worker.  Only what both miss is encoded.  No pre-token is ever
+shuffled.  The table holds the vocabulary's own pre-tokens and those most
+frequent in a few texts; it decides what is quick, never what is counted.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +31,11 @@ PATTERN = regex.compile(PRE_TOKEN)
 UNSETTLED = re.compile("[^\n\x20-\x7e\xa1-ɏͰ-ͳΑ-ΡΣ-ώЀ-ҁ‐-‧‰-⁞€]")
 
 CACHE_ENTRIES = 600_000
+# Texts that show which pre-tokens are frequent, their largest size, and how
+# many pre-tokens the table takes from them.
+SEEN_TEXTS = 1_000
+SEEN_BYTES = 50_000
+FREQUENT = 50_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -101,6 +108,14 @@ class _Encoder:
         return breaks + int(sum(map(self.cache.__getitem__, pieces)))
 
 
+def frequent_lengths(tokenizer_json: str, texts: list[str]) -> dict[str, int]:
+    """Tokens of each pre-token in the vocabulary, and of the most frequent ones in ``texts``."""
+    encoder = _Encoder(tokenizer_json, pre_token_lengths(tokenizer_json))
+    seen = Counter(p for text in texts if not UNSETTLED.search(text) for p in PATTERN.findall(text) if "\n" not in p)
+    encoder.learn([piece for piece, _ in seen.most_common(FREQUENT) if piece not in encoder.cache])
+    return encoder.cache
+
+
 @functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str, table) -> _Encoder:
     return _Encoder(tokenizer_json, table.value)
@@ -137,7 +152,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
     spec = spark.sparkContext.broadcast(tokenizer_json)
-    table = spark.sparkContext.broadcast(pre_token_lengths(tokenizer_json))
+    texts = docs.where(F.octet_length(text) <= SEEN_BYTES).select(text).limit(SEEN_TEXTS).toArrow().column(0).to_pylist()
+    table = spark.sparkContext.broadcast(frequent_lengths(tokenizer_json, texts))
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id), F.col(text)).mapInArrow(
         lambda batches: _count_batches(batches, spec, table),

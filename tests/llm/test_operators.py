@@ -142,8 +142,10 @@ def test_groups_of_similar_documents(docs, texts, nothing):
     assert ngram_join.group_similar(nothing).count() == 0
 
 
-def test_token_counts_equal_the_library(docs, texts, nothing):
+def test_token_counts_equal_the_library(docs, texts, nothing, monkeypatch):
     tokenizers = pytest.importorskip("tokenizers")
+    # A table that misses most pre-tokens leaves them to the workers' caches.
+    monkeypatch.setattr(token_counts, "FREQUENT", 100)
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no folder of vocabularies")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -153,6 +155,9 @@ def test_token_counts_equal_the_library(docs, texts, nothing):
         assert r.n_bytes == len(text.encode())
         assert r.n_tokens == len(library.encode(text, add_special_tokens=False).ids)
     assert token_counts.count_tokens(nothing, path).count() == 0
+    with open(path, encoding="utf-8") as f:
+        lengths = token_counts.frequent_lengths(f.read(), ["Gorhuestan ber\n Gorhuestan"])
+    assert lengths[" Gorhuestan"] == len(library.encode(" Gorhuestan").ids) > 1
 
 
 @pytest.mark.parametrize("pass_words", [1_000_000, 40])
