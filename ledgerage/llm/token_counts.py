@@ -152,7 +152,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
     with open(tokenizer_path, encoding="utf-8") as f:
         tokenizer_json = f.read()
     spec = spark.sparkContext.broadcast(tokenizer_json)
-    texts = docs.where(F.octet_length(text) <= SEEN_BYTES).select(text).limit(SEEN_TEXTS).toArrow().column(0).to_pylist()
+    # Taking rows reads as few partitions as it needs; a limit would gather some of each.
+    texts = [row[0] for row in docs.where(F.octet_length(text) <= SEEN_BYTES).select(text).take(SEEN_TEXTS)]
     table = spark.sparkContext.broadcast(frequent_lengths(tokenizer_json, texts))
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id), F.col(text)).mapInArrow(
