@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerage.operators import graph, hierarchy, quality
-from ledgerage.plans import analytics, closings, credit, forecasting, intake, matching, outputs, reports, rollups, stages
+from ledgerage.plans import analytics, archive, closings, credit, forecasting, intake, matching, outputs, reports, rollups, stages
 from ledgerage.plans.reports import ReportParams
 from ledgerage.session import run_folder
 from ledgerage.sources.ledger import load_ledger
@@ -35,6 +35,8 @@ SNAPSHOT_YEAR = 2025
 # Years whose closing balances are compared, and the first month of all series.
 CLOSINGS = tuple(dt.date(year, 12, 31) for year in range(2021, 2026))
 SINCE = dt.date(2021, 1, 31)
+# Settled business up to this day goes to the archive.
+ARCHIVED_UNTIL = dt.date(2023, 12, 31)
 
 
 def receivable_detailed(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -261,6 +263,10 @@ def late_payment_interest(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return closings.late_payment_interest(load_ledger(spark, ledger_dir), AS_OF)
 
 
+def closing_balance_restatements(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return closings.closing_balance_restatements(load_ledger(spark, ledger_dir), SINCE, AS_OF)
+
+
 def days_sales_outstanding(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return closings.days_sales_outstanding(load_ledger(spark, ledger_dir), SINCE, AS_OF)
 
@@ -332,6 +338,10 @@ def clean_move_lines(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return outputs.write_clean_move_lines(ledger, run_folder(spark, "clean_move_lines"))
 
 
+def ledger_archive(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return archive.write_archive(load_ledger(spark, ledger_dir, tables=()), run_folder(spark, "ledger_archive"), ARCHIVED_UNTIL)
+
+
 def ledger_intake(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return intake.take_in(load_ledger(spark, ledger_dir, tables=()), run_folder(spark, "ledger_intake"))
 

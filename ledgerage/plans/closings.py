@@ -141,6 +141,40 @@ def late_payment_interest(ledger: Ledger, as_of: dt.date | str, rate: float = 0.
     ).where("money_days > 0")
 
 
+def closing_balance_restatements(ledger: Ledger, first: dt.date | str, last: dt.date | str, later: int = 12) -> DataFrame:
+    """How month-end balances changed after closing because lines were recorded late.
+
+    ``company_id, side, month_end, known_on, balance, change``: the balance at
+    every month end as known then and at each of the ``later`` month ends
+    after it, up to ``last``; ``change`` is the difference to what was known
+    at first.  Entries count by their state of today.
+    """
+    ledger.require("companies")
+    months = month_ends_between(check_date(first), check_date(last))
+    start, n = months[0].year * 12 + months[0].month - 1, len(months)
+    number = lambda day: F.greatest(F.year(day) * 12 + F.month(day) - 1 - start, F.lit(0))
+    recorded = ledger.lines.select(F.col("id").alias("line_id"), "move_id", F.to_date("create_date").alias("recorded")) \
+        .dropDuplicates(["move_id", "line_id"])
+    lines = posted_lines(ledger, ("receivable", "payable")).join(recorded, ["move_id", "line_id"])
+    signed = F.when(F.col("side") == "receivable", F.col("amount")).otherwise(-F.col("amount"))
+    keys = ["company_id", "side"]
+    posted = lines.groupBy(*keys, number("date").alias("month"), number("recorded").alias("known")).agg(F.sum(signed).alias("sum"))
+    # From here on a company has no more rows than there are pairs of months.
+    pairs = F.expr(f"sequence(0, {n - 1})")
+    grid = ledger.companies.select(F.col("id").alias("company_id"), F.explode(F.array(F.lit("receivable"), F.lit("payable"))).alias("side")) \
+        .withColumn("month", F.explode(pairs)).withColumn("known", F.explode(pairs)).withColumn("sum", F.lit(0).cast(MONEY))
+    cells = posted.join(F.broadcast(ledger.companies.select(F.col("id").alias("company_id"))), "company_id", "left_semi") \
+        .where(f"month < {n} AND known < {n}").unionByName(grid).groupBy(*keys, "month", "known").agg(F.sum("sum").alias("sum"))
+    until_known = F.sum("sum").over(Window.partitionBy(*keys, "month").orderBy("known"))
+    until_month = F.sum("sum").over(Window.partitionBy(*keys, "known").orderBy("month"))
+    balances = cells.withColumn("sum", until_known).withColumn("balance", until_month.cast(MONEY)) \
+        .where(F.col("known").between(F.col("month"), F.col("month") + later))
+    then = F.first("balance").over(Window.partitionBy(*keys, "month").orderBy("known"))
+    return balances.select(
+        *keys, _day(months, F.col("month")).alias("month_end"), _day(months, F.col("known")).alias("known_on"),
+        "balance", money(F.col("balance") - then).alias("change"))
+
+
 def days_sales_outstanding(ledger: Ledger, first: dt.date | str, last: dt.date | str, trailing: int = 3) -> DataFrame:
     """How many days of revenue each company's customers owe, for every month.
 

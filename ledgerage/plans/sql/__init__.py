@@ -456,6 +456,8 @@ def statements() -> dict[str, str]:
         "bucket_roll_rates": _from_month_ends("bucket_roll_rates"),
         "bad_debt_allowance": _from_month_ends("bad_debt_allowance"),
         "late_payment_interest": load("late_payment_interest"),
+        "closing_balance_restatements": load("closing_balance_restatements"),
+        "ledger_archive": load("ledger_archive").replace("{items}", _open_items("RB", "RF", "PB", "PF")),
         "days_sales_outstanding": load("days_sales_outstanding"),
         "aging_by_salesperson": load("aging_by_salesperson").replace("{detail_rows}", detail_rows("RB")).replace("{sums}", _sums("i.")),
     }

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerage.functions.buckets import AMOUNT_COLUMNS
 from ledgerage.operators.running import running_sums
-from ledgerage.plans import closings, credit, intake, matching
+from ledgerage.plans import archive, closings, credit, intake, matching, reports
 from ledgerage.sources.schemas import TABLE_SCHEMAS
 from tests.golden import AS_OF, D, money
 from tests.test_worked_cases import amounts, rows
@@ -141,3 +142,26 @@ def test_intake_quarantines_whole_entries(spark, golden, scratch):
     assert {r.reason for r in intake.take_in(accepted, f"{scratch}/again").collect()} == {"accepted"}
     held = spark.read.parquet(f"{scratch}/quarantine/account_move_line.parquet")
     assert held.columns == [*ledger.lines.columns, "reason"]
+
+
+def test_late_recorded_lines_restate_closings(golden):
+    """All lines of the hand-built ledger were recorded on 1 April."""
+    got = {(r.side, r.month_end, r.known_on): (r.balance, r.change)
+           for r in closings.closing_balance_restatements(golden, FEBRUARY, D("2024-05-31"), later=2).collect()}
+    assert len(got) == 2 * (3 + 3 + 2 + 1)
+    april = D("2024-04-30")
+    assert got["receivable", FEBRUARY, MARCH] == amounts(0, 0)
+    assert got["receivable", FEBRUARY, april] == amounts(1705.01, 1705.01)
+    assert got["receivable", MARCH, april] == amounts(1705, 1705)
+    assert got["receivable", april, april] == amounts(1695, 0)
+
+
+def test_archive_takes_only_settled_groups(golden, scratch):
+    for _ in range(2):
+        groups = archive.write_archive(golden, scratch, AS_OF)
+        assert rows(groups.where("archived"), "entry_id", "group_id") == {(12, 12), (23, 23), (24, 24)}
+    assert {(14, 4, False), (4, 4, False), (26, 25, False)} < rows(groups, "entry_id", "group_id", "archived")
+    live = archive.live_ledger(golden, scratch)
+    assert (live.lines.count(), live.moves.count(), live.allocations.count()) == (18, 18, 4)
+    for report in reports.REPORTS.values():
+        assert Counter(report(live, AS_OF).collect()) == Counter(report(golden, AS_OF).collect())

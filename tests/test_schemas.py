@@ -8,6 +8,10 @@ from ledgerage import jobs
 from tests.conftest import data_root
 
 SCHEMAS = {
+    "closing_balance_restatements": (
+        "company_id bigint, side string, month_end date, known_on date, balance decimal(38,2), change decimal(38,2)"
+    ),
+    "ledger_archive": "entry_id bigint, group_id bigint, archived boolean",
     "payment_application_proposal": (
         "variant string, company_id bigint, partner_id bigint, payment_line_id bigint, "
         "document_line_id bigint, "
