@@ -19,6 +19,7 @@ from ledgerage.functions.buckets import AMOUNT_COLUMNS, bucket_columns, check_da
 from ledgerage.functions.money import MONEY, sum_money
 from ledgerage.operators.quality import clean_move_lines
 from ledgerage.plans.reports import REPORTS, SUMMARY_COLUMNS, ReportParams, aged_items, shown_partners
+from ledgerage.session import materialize
 from ledgerage.sources.ledger import Ledger
 
 SNAPSHOT_COLUMNS = ("as_of_date", "variant", *SUMMARY_COLUMNS)
@@ -64,16 +65,17 @@ def write_aging_snapshot(ledger: Ledger, target: str, as_of_dates: Sequence[dt.d
     """Write month-end summaries to ``target``, partitioned by ``as_of_date``.
 
     Only the partitions of ``as_of_dates`` are replaced (dynamic partition
-    overwrite); other dates already in the table stay as they are.  Spark
-    replaces a partition only if it receives rows, so each date also gets one
-    row without a variant.  Leave those rows out when reading the folder.
+    overwrite); other dates already in the table stay as they are.  That
+    replaces a partition only if it receives rows, so a date without any gets
+    an empty partition of its own.
     """
     spark = ledger.lines.sparkSession
-    rows = snapshot_rows(ledger, as_of_dates, width)
-    dates = spark.createDataFrame([(check_date(d),) for d in as_of_dates], "as_of_date date")
-    (rows.unionByName(dates, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of_date").parquet(target))
-    return spark.read.parquet(target).where(F.col("variant").isNotNull()).select(*SNAPSHOT_COLUMNS)
+    rows = materialize(snapshot_rows(ledger, as_of_dates, width), "aging_snapshot")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of_date").parquet(target)
+    filled = {r.as_of_date for r in rows.select("as_of_date").distinct().collect()}
+    for date in {check_date(d) for d in as_of_dates} - filled:
+        rows.drop("as_of_date").limit(0).write.mode("overwrite").parquet(f"{target}/as_of_date={date}")
+    return spark.read.schema(rows.schema).parquet(target).select(*SNAPSHOT_COLUMNS)
 
 
 def run_report_pack(ledger: Ledger, target: str, as_of: dt.date | str, width: int = 30,
