@@ -259,6 +259,10 @@ def bad_debt_allowance(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return closings.bad_debt_allowance(load_ledger(spark, ledger_dir), SINCE, AS_OF, WIDTH)
 
 
+def cash_forecast(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return closings.cash_forecast(load_ledger(spark, ledger_dir), SINCE, AS_OF, WIDTH)
+
+
 def late_payment_interest(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return closings.late_payment_interest(load_ledger(spark, ledger_dir), AS_OF)
 

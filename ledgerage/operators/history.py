@@ -41,6 +41,18 @@ def settlements(ledger: Ledger) -> DataFrame:
     return ledger.allocations.select(F.col("max_date").alias("settled_on"), F.inline(either))
 
 
+def daily_changes(ledger: Ledger, until: dt.date) -> DataFrame:
+    """``line_id, changes``: a line's settlements up to ``until`` by rising day.
+
+    Added up per day, a line has no more changes than there are days.
+    """
+    return (
+        settlements(ledger).where(F.col("settled_on") <= F.lit(until))
+        .groupBy("line_id", "settled_on").agg(F.sum("change").cast(MONEY).alias("change"))
+        .groupBy("line_id").agg(F.sort_array(F.collect_list(F.struct("settled_on", "change"))).alias("changes"))
+    )
+
+
 def _period(day: str, dates: Sequence[dt.date]) -> Column:
     """The position of the first date that is not before ``day``; NULL after the last."""
     position = F.when(F.col(day) <= dates[0], 0)

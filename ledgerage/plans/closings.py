@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerage.functions.buckets import AMOUNT_COLUMNS, bucket_columns, bucket_name, check_date, check_width
 from ledgerage.functions.money import MONEY, cent, money, sum_money, zero_money
-from ledgerage.operators.history import open_after, posted_lines, settlements, with_history
+from ledgerage.operators.history import daily_changes, open_after, posted_lines, with_history
 from ledgerage.operators.partners import company_partner_labels
 from ledgerage.sources.ledger import Ledger
 
@@ -109,6 +109,53 @@ def bad_debt_allowance(ledger: Ledger, first: dt.date | str, as_of: dt.date | st
         "company_id", "bucket", "open_amount", rate.alias("loss_rate"), (F.col("open_amount").cast("double") * rate).alias("allowance"))
 
 
+def cash_forecast(ledger: Ledger, first: dt.date | str, as_of: dt.date | str, width: int = 30, weeks: int = 13) -> DataFrame:
+    """Money expected from customers and by vendors in each of the next ``weeks``.
+
+    ``company_id, side, week, week_end, expected``.  What is open at ``as_of``
+    is paid as documents equally overdue were: the share of a week is the part
+    of the money open at past month ends since ``first`` that was paid in that
+    week after them.  Only month ends whose weeks are all over count.
+    Documents not yet issued are not forecast, and a bucket that was never
+    open before adds nothing.
+    """
+    width, as_of = check_width(width), check_date(as_of)
+    past = [m for m in month_ends_between(check_date(first), as_of) if m + dt.timedelta(weeks=weeks) <= as_of]
+    sign = F.when(F.col("side") == "receivable", 1).otherwise(-1)
+    documents = posted_lines(ledger, ("receivable", "payable")).where(
+        (F.col("amount") * sign > 0) & F.col("date_maturity").isNotNull() & (F.col("date") <= F.lit(as_of)))
+
+    def open_on(day: Column) -> Column:
+        done = F.filter("changes", lambda c: c["settled_on"] <= day)
+        left = F.aggregate(done, F.col("amount"), lambda sum_, c: (sum_ + c["change"]).cast(MONEY))
+        return F.greatest(money(left * sign), zero_money())
+
+    # A document settled for good needs no rows for the month ends after that.
+    settled = F.when(open_on(F.lit(as_of)) == 0, F.array_max("changes")["settled_on"]).otherwise(F.lit(as_of))
+    days = F.array(*[F.struct(F.lit(m).alias("day"), F.lit(False).alias("now")) for m in past],
+                   F.struct(F.lit(as_of).alias("day"), F.lit(True).alias("now")))
+    seen = (
+        documents.join(daily_changes(ledger, as_of), "line_id", "left")
+        .withColumn("changes", F.coalesce("changes", F.array().cast("array<struct<settled_on:date,change:decimal(38,2)>>")))
+        .withColumn("until", settled)
+        .select("*", F.inline(F.filter(days, lambda d: (d["day"] >= F.col("date")) & (d["day"] <= F.col("until")))))
+        .select("company_id", "side", "now", bucket_name(F.datediff("day", F.col("date_maturity")), width).alias("bucket"),
+                *[open_on(F.date_add("day", 7 * k)).alias(f"open{k}") for k in range(weeks + 1)])
+        .where("open0 > 0")
+    )
+    # From here on a company has no more rows than there are sides and buckets.
+    sums = seen.groupBy("company_id", "side", "bucket").agg(
+        F.sum(F.when(F.col("now"), F.col("open0"))).cast("double").alias("due"),
+        *[F.sum(F.when(~F.col("now"), F.col(f"open{k}"))).alias(f"open{k}") for k in range(weeks + 1)])
+    paid = [F.struct(
+        F.lit(k).alias("week"), F.date_add(F.lit(as_of), 7 * k).alias("week_end"),
+        ((F.col(f"open{k - 1}") - F.col(f"open{k}")).cast("double") / F.col("open0").cast("double")).alias("share"),
+    ) for k in range(1, weeks + 1)]
+    return sums.where("due > 0").select("company_id", "side", "due", F.inline(F.array(*paid))) \
+        .groupBy("company_id", "side", "week", "week_end") \
+        .agg(F.coalesce(F.sum(F.col("due") * F.col("share")), F.lit(0.0)).alias("expected"))
+
+
 def late_payment_interest(ledger: Ledger, as_of: dt.date | str, rate: float = 0.08) -> DataFrame:
     """Simple interest on customer invoices for every day on which money was overdue.
 
@@ -118,10 +165,6 @@ def late_payment_interest(ledger: Ledger, as_of: dt.date | str, rate: float = 0.
     """
     as_of = check_date(as_of)
     invoices = customer_documents(ledger).where((F.col("move_type") == "out_invoice") & (F.col("date") <= F.lit(as_of)))
-    # Added up per day, a line has no more changes than there are days.
-    changes = settlements(ledger).where(F.col("settled_on") <= F.lit(as_of)).groupBy("line_id", "settled_on") \
-        .agg(F.sum("change").cast(MONEY).alias("change")).groupBy("line_id") \
-        .agg(F.sort_array(F.collect_list(F.struct("settled_on", "change"))).alias("changes"))
     end = F.struct(F.lit(as_of).alias("settled_on"), F.lit(0).cast(MONEY).alias("change"))
     steps = F.concat(F.coalesce("changes", F.array().cast("array<struct<settled_on:date,change:decimal(38,2)>>")), F.array(end))
     start = F.struct(
@@ -134,7 +177,7 @@ def late_payment_interest(ledger: Ledger, as_of: dt.date | str, rate: float = 0.
             F.greatest(state["day"], step["settled_on"]).alias("day"), money(state["open"] + step["change"]).alias("open"),
             money(state["money_days"] + F.greatest(state["open"], zero_money()).cast("decimal(28,2)") * days).alias("money_days"))
 
-    counted = invoices.join(changes, "line_id", "left").withColumn("state", F.aggregate(steps, start, until))
+    counted = invoices.join(daily_changes(ledger, as_of), "line_id", "left").withColumn("state", F.aggregate(steps, start, until))
     return counted.select(
         "line_id", "company_id", "partner_id", "ref", F.greatest("state.open", zero_money()).alias("open_amount"),
         F.col("state.money_days").alias("money_days"), (F.col("state.money_days").cast("double") * rate / 365).alias("interest"),

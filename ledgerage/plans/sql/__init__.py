@@ -383,6 +383,12 @@ def _from_month_ends(name: str) -> str:
     return load(name).replace("{customer_month_ends}", month_ends)
 
 
+def cash_forecast() -> str:
+    days = ("SELECT DISTINCT last_day(m) + CAST(7 * k AS INTEGER) FROM range(TIMESTAMP '2021-01-01', TIMESTAMP '2025-10-01', INTERVAL 1 MONTH) r(m), "
+            "range(0, 14) w(k) UNION SELECT DATE '2025-12-31'")
+    return load("cash_forecast").replace("{open_amounts}", _open_amounts(days))
+
+
 def statements() -> dict[str, str]:
     """Reference SQL per job name, at the jobs' default parameters."""
     return {
@@ -455,6 +461,7 @@ def statements() -> dict[str, str]:
         "instalment_aging": load("instalment_aging").replace("{items}", _open_items("RB", "PB")).replace("{name}", NAME),
         "bucket_roll_rates": _from_month_ends("bucket_roll_rates"),
         "bad_debt_allowance": _from_month_ends("bad_debt_allowance"),
+        "cash_forecast": cash_forecast(),
         "late_payment_interest": load("late_payment_interest"),
         "closing_balance_restatements": load("closing_balance_restatements"),
         "ledger_archive": load("ledger_archive").replace("{items}", _open_items("RB", "RF", "PB", "PF")),

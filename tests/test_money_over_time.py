@@ -87,6 +87,17 @@ def test_allowance_follows_past_losses(golden):
         closings.bad_debt_allowance(golden, JANUARY, "2024-03-30")
 
 
+def test_forecast_follows_past_payments(spark, golden):
+    """Two more payments after the end of January: 20 in the first week, 100 in the second."""
+    more = [(6, 999, D("2024-02-05"), money(20)), (4, 999, D("2024-02-10"), money(100)), (10, 999, D("2024-04-01"), money(500))]
+    paid = spark.createDataFrame(more, "debit_move_id bigint, credit_move_id bigint, max_date date, amount decimal(18,2)")
+    ledger = golden.replace(allocations=golden.allocations.unionByName(paid, allowMissingColumns=True))
+    got = {(r.side, r.week): r for r in closings.cash_forecast(ledger, JANUARY, MARCH, weeks=4).collect()}
+    assert len(got) == 8 and got["payable", 4].week_end == D("2024-04-28")
+    want = {("receivable", 1): 1250 * 20 / 300, ("receivable", 2): 100 * 100 / 1600}
+    assert {k: r.expected for k, r in got.items()} == {k: pytest.approx(want.get(k, 0)) for k in got}
+
+
 def test_interest_counts_overdue_days(golden):
     got = {r.line_id: r for r in closings.late_payment_interest(golden, AS_OF, rate=0.1).collect()}
     want = {2: (150, 6000), 4: (280, 9300), 7: (0.01, 1.2), 10: (500, 15000), 11: (600, 18000)}

@@ -47,6 +47,7 @@ SCHEMAS = {
         "intv0 decimal(38,2), intv1 decimal(38,2), intv2 decimal(38,2), intv3 decimal(38,2), "
         "intv4 decimal(38,2), intv5 decimal(38,2), balance decimal(38,2)"
     ),
+    "cash_forecast": "company_id bigint, side string, week int, week_end date, expected double",
     "bad_debt_allowance": (
         "company_id bigint, bucket string, open_amount decimal(38,2), loss_rate double, allowance double"
     ),
