@@ -38,6 +38,8 @@ from ledgerage.session import materialize
 FREQUENT = 200_000
 # Shingles counted at a time within a task.
 COUNTED = 4_000_000
+# Bits of a document's sketch, a power of two.
+SKETCH_BITS = 256
 # Members of an inverted list merged in one task; longer lists are split.
 LIST_PART = 10_000
 # Members compared with one copy of their center's set.
@@ -97,15 +99,39 @@ def _short_overlap(a: int, b: int, percent: int) -> int:
     return -(-percent * (a + b) // (100 + percent)) - max(_required(a, percent), _required(b, percent)) + 1
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """One bit per range of hashes: whether an odd number of shingles falls into it.
+
+    Sketches of long documents would all differ in half of their bits, which
+    tells nothing, so those are empty.
+    """
+    if len(shingles) > 2 * SKETCH_BITS:
+        return b""
+    ranges = shingles >> np.uint64(65 - SKETCH_BITS.bit_length())
+    return np.packbits(np.bincount(ranges.astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+
+
+def _too_different(a: bytes, b: bytes, total: int, percent: int) -> bool:
+    """Whether sets with these sketches and ``total`` shingles in all can't be partners.
+
+    Every bit that differs stands for a shingle that only one of the sets has.
+    """
+    if not a or not b:
+        return False
+    differing = (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+    return differing * (100 + percent) > total * (100 - percent)
+
+
 def _short_lists(batches: Iterator[pa.RecordBatch], n: int, percent: int, frequent) -> Iterator[pa.RecordBatch]:
-    """Size, digest and rarest shingles of every document."""
+    """Size, digest, sketch and rarest shingles of every document."""
     common, rank = frequent.value
     for batch in batches:
-        sizes, digests, rarest = [], [], []
+        sizes, digests, sketches, rarest = [], [], [], []
         for shingles in shingle_sets(batch.column(1), n):
             size = len(shingles)
             sizes.append(size)
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if size else None)
+            sketches.append(_sketch(shingles) if size else None)
             if size and len(common):
                 at = np.searchsorted(common, shingles)
                 at[at == len(common)] = 0
@@ -115,8 +141,8 @@ def _short_lists(batches: Iterator[pa.RecordBatch], n: int, percent: int, freque
             rarest.append(shingles[:size - _required(size, percent) + 1 if size else 0].view(np.int64))
         yield pa.record_batch([
             batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-            pa.array(rarest, pa.list_(pa.int64())),
-        ], names=["doc_id", "size", "digest", "rarest"])
+            pa.array(sketches, pa.binary()), pa.array(rarest, pa.list_(pa.int64())),
+        ], names=["doc_id", "size", "digest", "sketch", "rarest"])
 
 
 def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +180,7 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _merge_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Heap-merge the short lists of each document; keep partners from other groups.
+    """Heap-merge the short lists of each document; keep likely partners from other groups.
 
     Rows come sorted by document and part, one per list.
     """
@@ -165,11 +191,12 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
     pairs: list[tuple[int, int]] = []
     for _, lists in itertools.groupby(rows(), key=lambda r: (r["doc_id"], r["part"])):
         lists = list(lists)
-        doc_id, size, label = lists[0]["doc_id"], lists[0]["size"], lists[0]["label"]
-        members = heapq.merge(*([(m["doc_id"], m["size"], m["label"]) for m in r["members"]] for r in lists))
-        for (other, other_size, other_label), same in itertools.groupby(members):
+        doc_id, size, label, sketch = (lists[0][c] for c in ("doc_id", "size", "label", "sketch"))
+        members = heapq.merge(*([(m["doc_id"], m["size"], m["label"], m["sketch"]) for m in r["members"]] for r in lists))
+        for (other, other_size, other_label, other_sketch), same in itertools.groupby(members):
             if other_label != label and percent * max(size, other_size) <= 100 * min(size, other_size) \
-                    and sum(1 for _ in same) >= _short_overlap(size, other_size, percent):
+                    and sum(1 for _ in same) >= _short_overlap(size, other_size, percent) \
+                    and not _too_different(sketch, other_sketch, size + other_size, percent):
                 pairs.append((max(doc_id, other), min(doc_id, other)))
         if len(pairs) >= 100_000:
             yield _pairs(pairs)
@@ -266,7 +293,7 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     frequent = spark.sparkContext.broadcast(most_frequent(counts, "shingle", FREQUENT))
     sets = materialize(docs.mapInArrow(
         lambda batches: _short_lists(batches, n, percent, frequent),
-        "doc_id bigint, size bigint, digest binary, rarest array<bigint>",
+        "doc_id bigint, size bigint, digest binary, sketch binary, rarest array<bigint>",
     ), "ngram_short_lists")
 
     named = sets.where("doc_id IS NOT NULL AND size > 0")
@@ -295,19 +322,20 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     grouped = shared.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "shingle", "doc_id", F.coalesce("label", "doc_id").alias("label")
     )
+    sketches = named.groupBy("doc_id").agg(F.max(F.struct("size", "sketch")).alias("s")).select("doc_id", "s.*")
     spanning = grouped.groupBy("shingle").agg(
         F.min("label").alias("main"), F.max("label").alias("other"), F.count(F.lit(1)).alias("n")
     ).where("main < other")
     open_lists = materialize(
-        grouped.join(spanning.select("shingle", "main", "n"), "shingle").join(sizes, "doc_id"), "ngram_open_lists"
+        grouped.join(spanning.select("shingle", "main", "n"), "shingle").join(sketches, "doc_id"), "ngram_open_lists"
     )
     parts = 1 + (open_lists.agg(F.max("n")).first()[0] or 0) // LIST_PART
     part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
     members = open_lists.groupBy("shingle", part.alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("doc_id", "size", "label"))).alias("members")
+        F.sort_array(F.collect_list(F.struct("doc_id", "size", "label", "sketch"))).alias("members")
     )
-    searches = open_lists.where("label <> main").select("shingle", "doc_id", "size", "label").join(members, "shingle")
-    found = searches.select("doc_id", "part", "size", "label", "members").repartition("doc_id", "part") \
+    searches = open_lists.where("label <> main").select("shingle", "doc_id", "size", "label", "sketch").join(members, "shingle")
+    found = searches.select("doc_id", "part", "size", "label", "sketch", "members").repartition("doc_id", "part") \
         .sortWithinPartitions("doc_id", "part").mapInArrow(
             lambda batches: _merge_lists(batches, percent), "src bigint, dst bigint"
         ).distinct()

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ledgerage.llm import (
@@ -142,6 +143,23 @@ def test_groups_of_similar_documents(docs, texts, nothing):
     assert ngram_join.group_similar(nothing).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 9, 60, 300, 512, 513, 3000])
+def test_sketches_rule_out_no_partner(size):
+    """Sets that share just enough always pass; short ones that share half don't."""
+    random = np.random.default_rng(size)
+    shared, own = size * 8 // 9, size - size * 8 // 9
+    for _ in range(50):
+        values = np.unique(random.integers(0, 1 << 64, size + own, dtype=np.uint64))
+        random.shuffle(values)
+        a, b = values[:size], np.concatenate([values[:shared], values[size:]])
+        overlap = len(np.intersect1d(a, b))
+        if 100 * overlap >= 80 * len(np.union1d(a, b)):
+            assert not ngram_join._too_different(ngram_join._sketch(a), ngram_join._sketch(b), len(a) + len(b), 80)
+        half = np.concatenate([a[:size // 2], random.integers(0, 1 << 64, size - size // 2, dtype=np.uint64)])
+        if size in (60, 300):
+            assert ngram_join._too_different(ngram_join._sketch(a), ngram_join._sketch(half), 2 * size, 80)
+
+
 def test_token_counts_equal_the_library(docs, texts, nothing, monkeypatch):
     tokenizers = pytest.importorskip("tokenizers")
     # A table that misses most pre-tokens leaves them to the workers' caches.
