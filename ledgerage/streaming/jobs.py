@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the ledger tables.
 
 Every job reads its table as a file stream, keeps its progress (and any
-state) in a checkpoint folder, and writes its result table on every
-micro-batch.  Restarting a job with the same checkpoint resumes after the
-last committed batch: nothing is lost and nothing is counted twice.
+state) in a checkpoint folder, and keeps its result table current on every
+micro-batch.  Totals are merged: a micro-batch rewrites only the partitions
+in which totals changed.  Restarting a job with the same checkpoint resumes
+after the last committed batch: nothing is lost and nothing is counted twice.
 
 Repeated deliveries are removed by a streaming ``dropDuplicates`` on the
 row id.  There is no watermark because no row may be dropped for arriving
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerage.functions.money import sum_money
@@ -24,7 +25,7 @@ from ledgerage.operators.rules import VARIANTS
 from ledgerage.plans.reports import SUMMARY_COLUMNS, ReportParams, summary_rows
 from ledgerage.sources.ledger import Ledger
 from ledgerage.sources.schemas import TABLE_SCHEMAS
-from ledgerage.streaming.merge import LineTable
+from ledgerage.streaming.merge import id_range, merge_into, merge_lines, read_lines, read_or_empty, replace_rows
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -45,23 +46,17 @@ def _run(stream: DataFrame, mode: str, checkpoint: str, on_batch: Callable[[Data
     query.awaitTermination()
 
 
-def _result(spark: SparkSession, target: str, empty: DataFrame) -> DataFrame:
-    """The stream's result table, or ``empty`` if no micro-batch has run yet."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.read.parquet(target)
-    return empty
-
-
 def _no_rows(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], TABLE_SCHEMAS[table])
 
 
-def _overwrite(target: str) -> Callable[[DataFrame, int], None]:
+def _keep_totals(totals: DataFrame, keys: list[str], partition: str, by: Column, checkpoint: str,
+                 target: str) -> DataFrame:
+    """Merge changed ``totals`` into ``target``, partitioned by ``by``, and return the table."""
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-    return write
+        merge_into(target, batch.withColumn(partition, by), partition, replace_rows(keys))
+    _run(totals, "update", checkpoint, write)
+    return read_or_empty(totals.sparkSession, target, totals.schema)
 
 
 def daily_posting_totals(lines: DataFrame) -> DataFrame:
@@ -77,8 +72,8 @@ def run_daily_posting_totals(spark: SparkSession, source: str, checkpoint: str,
                              max_files: int | None = None) -> DataFrame:
     """Keep per-day posting totals current as line files arrive in ``source``."""
     stream = read_table_stream(spark, source, "account_move_line", max_files)
-    _run(daily_posting_totals(stream), "complete", checkpoint, _overwrite(target))
-    return _result(spark, target, daily_posting_totals(_no_rows(spark, "account_move_line")))
+    return _keep_totals(daily_posting_totals(stream), ["company_id", "posting_date"], "posting_month",
+                        F.date_format("posting_date", "yyyy-MM"), checkpoint, target)
 
 
 def allocation_totals_stream(allocations: DataFrame, ledger: Ledger) -> DataFrame:
@@ -92,9 +87,8 @@ def run_allocation_totals(spark: SparkSession, ledger: Ledger, source: str, chec
                           max_files: int | None = None) -> DataFrame:
     """Keep per-line allocation totals current as allocation files arrive in ``source``."""
     stream = read_table_stream(spark, source, "account_partial_reconcile", max_files)
-    _run(allocation_totals_stream(stream, ledger), "complete", checkpoint, _overwrite(target))
-    empty = allocation_totals_stream(_no_rows(spark, "account_partial_reconcile"), ledger)
-    return _result(spark, target, empty)
+    return _keep_totals(allocation_totals_stream(stream, ledger), ["variant", "line_id"], "id_range",
+                        id_range("line_id"), checkpoint, target)
 
 
 def run_aging_summaries(spark: SparkSession, ledger: Ledger, source: str, work: str, target: str,
@@ -102,21 +96,20 @@ def run_aging_summaries(spark: SparkSession, ledger: Ledger, source: str, work:
     """Keep the basic receivable and payable summaries current as line files arrive.
 
     Each micro-batch is merged by line id into a maintained line table under
-    ``work`` (the batch is named by its epoch, so a replayed epoch is a
-    no-op), then the summaries are recomputed from that table and written
-    to ``target``.
+    ``work`` (a replayed one changes nothing), then the summaries are
+    recomputed from that table and written to ``target``.
     """
     ReportParams("RB", as_of, width)
-    table = LineTable(spark, f"{work}/lines")
+    lines = f"{work}/lines"
     stream = read_table_stream(spark, source, "account_move_line", max_files)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch, f"epoch-{epoch}")
-        current = ledger.replace(lines=table.read())
+        merge_lines(lines, batch)
+        current = ledger.replace(lines=read_lines(spark, lines))
         rows = summary_rows(current, ReportParams(["RB", "PB"], as_of, width))
         rows.select("variant", *SUMMARY_COLUMNS).write.mode("overwrite").parquet(target)
 
     _run(stream, "append", f"{work}/checkpoint", on_batch)
     empty = summary_rows(ledger.replace(lines=_no_rows(spark, "account_move_line")),
                          ReportParams(["RB", "PB"], as_of, width)).select("variant", *SUMMARY_COLUMNS)
-    return _result(spark, target, empty)
+    return read_or_empty(spark, target, empty.schema)

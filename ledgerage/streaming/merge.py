@@ -1,125 +1,104 @@
-"""A maintained line table that line deliveries are merged into by id.
-
-Lines are stored by id range.  Each merge rewrites only the ranges its batch
-touches, into a fresh folder (``{root}/v000001-<random>``), lists which
-folder holds each range (``{root}/ranges``), and then sets a commit marker
-naming the version folder and the batch.  A folder without a marker is not
-part of the table, so a merge stopped half-way is simply redone into another
-fresh folder; nothing is ever overwritten or removed.  A batch whose id is
-already committed is skipped, so re-sending a batch changes nothing; merging
-the same rows under a new batch id changes nothing either, because the merge
-keeps one row per line id: the latest by ``write_date``, then ``create_date``.
+"""Tables that batches are merged into by key.
+
+A maintained table is an ordinary Parquet table, partitioned so that a batch
+touches few partitions.  Each merge reads only those partitions, combines them
+with the batch, and puts them back with Spark's dynamic partition overwrite.
+The combined rows are written to the shared folder first, so the table is
+never read while it is replaced and a lost executor costs no rows.
+
+Merging is idempotent: a batch sent again, or redone after a stop, leaves the
+table as it is.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerage.operators.quality import clean_move_lines
+from ledgerage.session import materialize
 from ledgerage.sources.ledger import conform
 from ledgerage.sources.schemas import TABLE_SCHEMAS
 
 LINES = TABLE_SCHEMAS["account_move_line"]
-RANGES = "id_range bigint, version string, ids_per_range bigint"
+BATCHES = T.StructType([T.StructField("batch_id", T.StringType())])
+IDS_PER_RANGE = 50_000_000
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or no rows if nothing was written there yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    # Spark adds partition columns that the schema leaves out.
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _version_number(version: str) -> tuple[int, str]:
-    return int(version[1:].partition("-")[0]), version
+def id_range(column: str, ids_per_range: int = IDS_PER_RANGE) -> Column:
+    """Partition number of an id; rows without an id are in range 0."""
+    return F.coalesce(F.expr(f"`{column}` div {ids_per_range}"), F.lit(0)).cast("bigint")
 
 
-class LineTable:
-    """Versioned line table keyed by line id.
+def merge_into(target: str, batch: DataFrame, partition: str,
+               combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Replace the partitions of ``target`` that ``batch`` touches.
 
-    Commit markers are empty files named ``<version folder>.<batch id in hex>``,
-    so the committed history is read from one folder listing.  Line ids are
-    cut into ranges of ``ids_per_range``, which stays the same for the life of
-    a table; lines without an id are in range 0.
+    ``partition`` is a column of ``batch`` without nulls.  ``combine`` gets the
+    current rows of the touched partitions and the batch, and returns the rows
+    these partitions hold from now on.
     """
+    spark = batch.sparkSession
+    # One value per partition folder, so the list stays short.
+    touched = [r[0] for r in batch.select(partition).distinct().collect()]
+    if not touched:
+        return
+    current = read_or_empty(spark, target, batch.schema).where(F.col(partition).isin(touched))
+    rows = materialize(combine(current, batch).select(*batch.columns), "merge")
+    # Rebalancing gives each partition few files, and splits one too large for a task.
+    (rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(target))
+
+
+def replace_rows(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Combine by ``keys``: a row of the batch takes the place of the current one."""
+    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
+        return current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+    return combine
 
-    def __init__(self, spark: SparkSession, root: str, ids_per_range: int = 50_000_000):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.ids_per_range = ids_per_range
-
-    def _commits(self) -> dict[str, str]:
-        """Committed version folder -> batch id."""
-        out = {}
-        for name in list_names(self.spark, f"{self.root}/_commits"):
-            version, _, hexed = name.partition(".")
-            if version.startswith("v") and hexed:
-                out[version] = bytes.fromhex(hexed).decode()
-        return out
-
-    def committed_batches(self) -> set[str]:
-        return set(self._commits().values())
-
-    def version(self) -> str | None:
-        commits = self._commits()
-        return max(commits, key=_version_number) if commits else None
-
-    def _ranges(self, version: str | None) -> dict[int, str]:
-        """Id range -> version folder holding it, as of ``version``."""
-        if version is None:
-            return {}
-        rows = self.spark.read.schema(RANGES).parquet(f"{self.root}/ranges/{version}").collect()
-        if any(r.ids_per_range != self.ids_per_range for r in rows):
-            raise ValueError(f"{self.root} holds {rows[0].ids_per_range} ids per range, not {self.ids_per_range}")
-        return {r.id_range: r.version for r in rows}
-
-    def _lines(self, ranges: dict[int, str]) -> DataFrame:
-        if not ranges:
-            return self.spark.createDataFrame([], LINES)
-        return self.spark.read.schema(LINES).parquet(
-            *[f"{self.root}/{version}/id_range={r}" for r, version in sorted(ranges.items())])
-
-    def read(self) -> DataFrame | None:
-        v = self.version()
-        return None if v is None else self._lines(self._ranges(v))
-
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge ``batch`` as ``batch_id``; returns False if it was merged before."""
-        commits = self._commits()
-        if batch_id in commits.values():
-            return False
-        batch = conform(batch, "account_move_line")
-        id_range = F.coalesce(F.expr(f"id div {self.ids_per_range}"), F.lit(0)).alias("id_range")
-        touched = {r.id_range for r in batch.select(id_range).distinct().collect()}
-        held = self._ranges(self.version())
-        current = self._lines({r: v for r, v in held.items() if r in touched})
-        version = f"v{len(commits) + 1:06d}-{uuid.uuid4().hex}"
-        # Rebalancing gives each range few files, and splits a range too large for one task.
-        (clean_move_lines(current.unionByName(batch)).select("*", id_range).hint("rebalance", "id_range")
-         .write.mode("errorifexists").partitionBy("id_range").parquet(f"{self.root}/{version}"))
-        now = held | dict.fromkeys(touched, version)
-        self.spark.createDataFrame([(r, v, self.ids_per_range) for r, v in now.items()], RANGES) \
-            .coalesce(1).write.parquet(f"{self.root}/ranges/{version}")
-        fs, marker = _fs(self.spark, f"{self.root}/_commits/{version}.{batch_id.encode().hex()}")
-        fs.create(marker, False).close()
-        return True
-
-
-def merge_batches(spark: SparkSession, root: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Merge ``(batch_id, rows)`` deliveries in order and return the table."""
-    table = LineTable(spark, root)
+
+def merge_lines(target: str, batch: DataFrame, ids_per_range: int = IDS_PER_RANGE) -> None:
+    """Merge journal lines by id, keeping the latest by ``write_date``, then ``create_date``.
+
+    ``ids_per_range`` must stay the same for the life of a table.
+    """
+    rows = conform(batch, "account_move_line").withColumn("id_range", id_range("id", ids_per_range))
+    merge_into(target, rows, "id_range", lambda current, new: clean_move_lines(
+        current.unionByName(new).drop("id_range")).withColumn("id_range", id_range("id", ids_per_range)))
+
+
+def read_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The maintained line table, with the columns lines are delivered with."""
+    return read_or_empty(spark, target, LINES)
+
+
+def merge_batches(spark: SparkSession, root: str, batches: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Merge ``(batch_id, rows)`` deliveries in order and return the line table.
+
+    Merged batches are noted in ``{root}/batches``, so that a run started again
+    goes on after the last of them.
+    """
+    lines, log = f"{root}/lines", f"{root}/batches"
+    merged = {r.batch_id for r in read_or_empty(spark, log, BATCHES).collect()}
     for batch_id, rows in batches:
-        table.merge(rows, batch_id)
-    out = table.read()
-    if out is None:
-        raise ValueError("no batch was merged")
-    return out
+        if batch_id not in merged:
+            merge_lines(lines, rows)
+            spark.createDataFrame([(batch_id,)], BATCHES).coalesce(1).write.mode("append").parquet(log)
+            merged.add(batch_id)
+    return read_lines(spark, lines)

@@ -14,7 +14,7 @@ from ledgerage.operators.rules import VARIANTS
 from ledgerage.plans import outputs
 from ledgerage.plans.reports import SUMMARY_COLUMNS, ReportParams, summary_rows
 from ledgerage.streaming import jobs as streams
-from ledgerage.streaming.merge import LineTable, merge_batches
+from ledgerage.streaming.merge import merge_batches, merge_lines, read_lines
 
 AS_OF = dt.date(2025, 12, 31)
 
@@ -83,30 +83,54 @@ def test_line_merge_is_idempotent(spark, odd_ledger, scratch):
     table = merge_batches(spark, f"{scratch}/t", halves)
     want = Counter(clean_move_lines(lines).collect())
     assert Counter(table.collect()) == want
-    t = LineTable(spark, f"{scratch}/t")
-    version = t.version()
-    assert t.merge(halves[0][1], "one") is False and t.version() == version
-    t.merge(halves[1][1], "two-resent")
-    assert Counter(t.read().collect()) == want
+    # A run started again skips what it merged; a batch sent under another name changes nothing.
+    merge_batches(spark, f"{scratch}/t", [*halves, ("two again", halves[1][1])])
+    assert Counter(read_lines(spark, f"{scratch}/t/lines").collect()) == want
+
+
+def test_merged_batches_are_not_merged_again(spark, golden, scratch):
+    merge_batches(spark, scratch, [("a", golden.lines.where("id < 10"))])
+    # Another content under a merged name shows that the batch is skipped.
+    table = merge_batches(spark, scratch, [("a", golden.lines), ("b", golden.lines.where("id = 10"))])
+    assert {r.id for r in table.collect()} == set(range(1, 11))
 
 
 def test_merge_rewrites_only_touched_id_ranges(spark, golden, scratch):
-    import os
+    from pathlib import Path
 
-    table = LineTable(spark, scratch, ids_per_range=10)
-    table.merge(golden.lines, "all")
-    first = table.version()
+    def files():
+        return {p.parent.name: p.name for p in Path(scratch).glob("id_range=*/*.parquet")}
+
+    merge_lines(scratch, golden.lines, ids_per_range=10)
+    first = files()
+    assert set(first) == {"id_range=0", "id_range=1", "id_range=2"}
     later = golden.lines.where("id = 21").withColumn("ref", F.lit("changed")).withColumn(
         "write_date", F.col("write_date") + F.expr("INTERVAL 1 DAY"))
-    table.merge(later, "one line")
-    folders = {v: {n for n in os.listdir(f"{scratch}/{v}") if n.startswith("id_range")} for v in (first, table.version())}
-    assert folders == {first: {"id_range=0", "id_range=1", "id_range=2"}, table.version(): {"id_range=2"}}
+    merge_lines(scratch, later, ids_per_range=10)
+    assert {name for name, file in files().items() if first[name] != file} == {"id_range=2"}
     want = golden.lines.where("id <> 21").unionByName(later)
-    assert Counter(table.read().collect()) == Counter(want.select(table.read().columns).collect())
-    table.merge(golden.lines.limit(0), "nothing")
-    assert table.read().count() == want.count()
-    with pytest.raises(ValueError):
-        LineTable(spark, scratch, ids_per_range=20).read()
+    table = read_lines(spark, scratch)
+    assert Counter(table.collect()) == Counter(want.select(table.columns).collect())
+    merge_lines(scratch, golden.lines.limit(0), ids_per_range=10)
+    assert read_lines(spark, scratch).count() == want.count()
+
+
+def test_changed_totals_leave_other_months_alone(spark, golden, scratch):
+    from pathlib import Path
+
+    def files():
+        return {p.parent.name: p.name for p in Path(f"{scratch}/out").glob("posting_month=*/*.parquet")}
+
+    golden.lines.coalesce(1).write.parquet(f"{scratch}/in/account_move_line.parquet")
+    streams.run_daily_posting_totals(spark, f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out")
+    before = files()
+    new = golden.lines.where("id = 1").withColumn("id", F.lit(1000).cast("bigint"))
+    month = f"posting_month={new.first().date:%Y-%m}"
+    new.coalesce(1).write.parquet(f"{scratch}/in/account_move_line-b.parquet")
+    got = streams.run_daily_posting_totals(spark, f"{scratch}/in", f"{scratch}/ck", f"{scratch}/out")
+    assert len(before) > 1 and {name for name, file in files().items() if before[name] != file} == {month}
+    want = streams.daily_posting_totals(golden.lines.unionByName(new))
+    assert Counter(got.collect()) == Counter(want.select(got.columns).collect())
 
 
 def test_merge_keeps_latest_write(spark, golden, scratch):
@@ -160,9 +184,3 @@ def test_streams_read_tables_stored_as_folders(spark, small_ledger, scratch):
     got = streams.run_daily_posting_totals(spark, f"{scratch}/in", f"{scratch}/c", f"{scratch}/t")
     want = streams.daily_posting_totals(small_ledger.lines)
     assert Counter(got.collect()) == Counter(want.collect())
-
-
-def test_versions_are_ordered_by_number():
-    from ledgerage.streaming.merge import _version_number
-
-    assert max(["v999999-f", "v1000000-a"], key=_version_number) == "v1000000-a"
