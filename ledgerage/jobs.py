@@ -4,7 +4,8 @@ A ledger folder holds one ``{table}.parquet`` per ledger table.  Every job
 runs with the reporting defaults below; call the functions in
 :mod:`ledgerage.plans` directly for other dates, widths or filters.  Jobs
 that write tables put them in a fresh folder under the session's
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``.  Loading a ledger here also gives the session the
+settings the plans rely on (:data:`ledgerage.session.RECOMMENDED_CONF`).
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerage.operators import graph, hierarchy, quality
 from ledgerage.plans import analytics, archive, closings, credit, forecasting, intake, matching, outputs, reports, rollups, stages
 from ledgerage.plans.reports import ReportParams
-from ledgerage.session import run_folder
-from ledgerage.sources.ledger import load_ledger
+from ledgerage.session import configure, run_folder
+from ledgerage.sources.ledger import Ledger
+from ledgerage.sources.ledger import load_ledger as _load_ledger
 from ledgerage.streaming import jobs as streams
 
 # Reporting defaults: as-of date and bucket width in days.
@@ -39,6 +41,10 @@ SINCE = dt.date(2021, 1, 31)
 ARCHIVED_UNTIL = dt.date(2023, 12, 31)
 
 
+def load_ledger(spark: SparkSession, ledger_dir: str, **options) -> Ledger:
+    return _load_ledger(configure(spark), ledger_dir, **options)
+
+
 def receivable_detailed(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return reports.receivable_detailed(load_ledger(spark, ledger_dir), AS_OF, WIDTH)
 

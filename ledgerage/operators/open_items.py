@@ -42,6 +42,7 @@ from pyspark.sql import types as T
 
 from ledgerage.functions.money import MONEY, cent
 from ledgerage.operators.filters import apply_currency, listed_accounts, listed_warehouses
+from ledgerage.operators.lookup import is_large, rows_that_may_match
 from ledgerage.operators.rules import Variant, variant
 from ledgerage.sources.ledger import Ledger
 
@@ -236,6 +237,9 @@ def unapplied_payments(ledger: Ledger, v: Variants, scenarios: DataFrame | None
         *ledger.keys, F.col("id").alias("line_id"), "move_id", "partner_id", *_line_company(ledger),
         "account_id", "date", "ref",
     )
+    if is_large(ledger.lines):
+        # Few payments have a remainder, so don't shuffle every line for them.
+        lines = rows_that_may_match(lines, rem, [*ledger.keys, "line_id"])
     items = rem.join(lines, [*ledger.keys, "line_id"]).dropDuplicates([*keys, "variant", "line_id"])
     posted_only = [x.name for x in vs if x.payment_posted]
     if posted_only:

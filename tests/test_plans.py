@@ -85,3 +85,40 @@ def test_variants_share_line_scans(small_ledger):
     # Payments, documents and line attributes are read once for all variants;
     # only the qualifying lines are read once per qualifying column.
     assert four <= one + 1
+
+
+def test_large_line_tables_are_not_shuffled_for_remainders(spark, small_ledger, monkeypatch):
+    from collections import Counter
+
+    from ledgerage.operators import lookup
+    from ledgerage.operators.open_items import unapplied_payments
+
+    want = Counter(unapplied_payments(small_ledger, ["RB", "PF"]).collect())
+    summary = Counter(R.receivable_summary(small_ledger, AS_OF).collect())
+    monkeypatch.setattr(lookup, "LARGE_TABLE", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        items = unapplied_payments(small_ledger, ["RB", "PF"])
+        assert Counter(items.collect()) == want and want
+        assert Counter(R.receivable_summary(small_ledger, AS_OF).collect()) == summary
+        # The scan that reads the lines' texts passes the map before any shuffle.
+        steps = _plan(unapplied_payments(small_ledger, "RB")).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = next(i for i, step in enumerate(steps) if "FileScan" in step and "ref#" in step)
+    joined = max(i for i in range(scan) if "BroadcastHashJoin" in steps[i])
+    assert "_word" in steps[joined] and not any("Exchange" in step for step in steps[joined:scan])
+
+
+def test_key_map_loses_no_wanted_row(spark):
+    from ledgerage.operators.lookup import rows_that_may_match
+
+    table = spark.range(-50_000, 50_000).selectExpr("id", "id % 7 AS other").unionByName(
+        spark.sql("SELECT CAST(NULL AS BIGINT) AS id, 0L AS other"))
+    wanted = table.where("id % 100 = 3").unionByName(table.where("id = 103"))
+    kept = rows_that_may_match(table, wanted, ["id"])
+    assert kept.columns == table.columns
+    ids = [r.id for r in kept.collect()]
+    assert len(ids) == len(set(ids)) and {r.id for r in wanted.collect()} <= set(ids)
+    assert len(ids) < 1.1 * wanted.count()
+    assert rows_that_may_match(table, wanted.limit(0), ["id"]).count() == 0
