@@ -38,7 +38,7 @@ from ledgerage.session import materialize
 FREQUENT = 200_000
 # Shingles counted at a time within a task.
 COUNTED = 4_000_000
-# Bits of a document's sketch, a power of two.
+# Bits of a document's sketch, a power of two and at least 64.
 SKETCH_BITS = 256
 # Members of an inverted list merged in one task; longer lists are split.
 LIST_PART = 10_000
@@ -99,27 +99,29 @@ def _short_overlap(a: int, b: int, percent: int) -> int:
     return -(-percent * (a + b) // (100 + percent)) - max(_required(a, percent), _required(b, percent)) + 1
 
 
-def _sketch(shingles: np.ndarray) -> bytes:
+def _sketch(shingles: np.ndarray) -> np.ndarray | None:
     """One bit per range of hashes: whether an odd number of shingles falls into it.
 
     Sketches of long documents would all differ in half of their bits, which
-    tells nothing, so those are empty.
+    tells nothing, so those have none; nor have documents without shingles.
     """
-    if len(shingles) > 2 * SKETCH_BITS:
-        return b""
+    if not 0 < len(shingles) <= 2 * SKETCH_BITS:
+        return None
     ranges = shingles >> np.uint64(65 - SKETCH_BITS.bit_length())
-    return np.packbits(np.bincount(ranges.astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    return np.packbits(np.bincount(ranges.astype(np.int64), minlength=SKETCH_BITS) & 1).view(np.int64)
 
 
-def _too_different(a: bytes, b: bytes, total: int, percent: int) -> bool:
-    """Whether sets with these sketches and ``total`` shingles in all can't be partners.
+def _possible_partners(percent: int) -> str:
+    """SQL: the ``members`` of a list that a document may link with, from other groups only.
 
-    Every bit that differs stands for a shingle that only one of the sets has.
+    Partners are of similar size.  Every bit in which two sketches differ
+    stands for a shingle that only one of the sets has.
     """
-    if not a or not b:
-        return False
-    differing = (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
-    return differing * (100 + percent) > total * (100 - percent)
+    differing = " + ".join(f"bit_count(sketch[{i}] ^ m.sketch[{i}])" for i in range(SKETCH_BITS // 64))
+    return f"""transform(filter(members, m -> m.label <> label
+        AND {percent} * greatest(size, m.size) <= 100 * least(size, m.size)
+        AND coalesce(({differing}) * {100 + percent} <= (size + m.size) * {100 - percent}, true)
+    ), m -> struct(m.doc_id, m.size))"""
 
 
 def _short_lists(batches: Iterator[pa.RecordBatch], n: int, percent: int, frequent) -> Iterator[pa.RecordBatch]:
@@ -131,7 +133,7 @@ def _short_lists(batches: Iterator[pa.RecordBatch], n: int, percent: int, freque
             size = len(shingles)
             sizes.append(size)
             digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if size else None)
-            sketches.append(_sketch(shingles) if size else None)
+            sketches.append(_sketch(shingles))
             if size and len(common):
                 at = np.searchsorted(common, shingles)
                 at[at == len(common)] = 0
@@ -141,7 +143,7 @@ def _short_lists(batches: Iterator[pa.RecordBatch], n: int, percent: int, freque
             rarest.append(shingles[:size - _required(size, percent) + 1 if size else 0].view(np.int64))
         yield pa.record_batch([
             batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-            pa.array(sketches, pa.binary()), pa.array(rarest, pa.list_(pa.int64())),
+            pa.array(sketches, pa.list_(pa.int64())), pa.array(rarest, pa.list_(pa.int64())),
         ], names=["doc_id", "size", "digest", "sketch", "rarest"])
 
 
@@ -180,7 +182,7 @@ def _shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _merge_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Heap-merge the short lists of each document; keep likely partners from other groups.
+    """Heap-merge the short lists of each document; keep partners that enough of them hold.
 
     Rows come sorted by document and part, one per list.
     """
@@ -191,12 +193,10 @@ def _merge_lists(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
     pairs: list[tuple[int, int]] = []
     for _, lists in itertools.groupby(rows(), key=lambda r: (r["doc_id"], r["part"])):
         lists = list(lists)
-        doc_id, size, label, sketch = (lists[0][c] for c in ("doc_id", "size", "label", "sketch"))
-        members = heapq.merge(*([(m["doc_id"], m["size"], m["label"], m["sketch"]) for m in r["members"]] for r in lists))
-        for (other, other_size, other_label, other_sketch), same in itertools.groupby(members):
-            if other_label != label and percent * max(size, other_size) <= 100 * min(size, other_size) \
-                    and sum(1 for _ in same) >= _short_overlap(size, other_size, percent) \
-                    and not _too_different(sketch, other_sketch, size + other_size, percent):
+        doc_id, size = lists[0]["doc_id"], lists[0]["size"]
+        members = heapq.merge(*([(m["doc_id"], m["size"]) for m in r["members"]] for r in lists))
+        for (other, other_size), same in itertools.groupby(members):
+            if sum(1 for _ in same) >= _short_overlap(size, other_size, percent):
                 pairs.append((max(doc_id, other), min(doc_id, other)))
         if len(pairs) >= 100_000:
             yield _pairs(pairs)
@@ -293,7 +293,7 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     frequent = spark.sparkContext.broadcast(most_frequent(counts, "shingle", FREQUENT))
     sets = materialize(docs.mapInArrow(
         lambda batches: _short_lists(batches, n, percent, frequent),
-        "doc_id bigint, size bigint, digest binary, sketch binary, rarest array<bigint>",
+        "doc_id bigint, size bigint, digest binary, sketch array<bigint>, rarest array<bigint>",
     ), "ngram_short_lists")
 
     named = sets.where("doc_id IS NOT NULL AND size > 0")
@@ -335,7 +335,9 @@ def group_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("doc_id", "size", "label", "sketch"))).alias("members")
     )
     searches = open_lists.where("label <> main").select("shingle", "doc_id", "size", "label", "sketch").join(members, "shingle")
-    found = searches.select("doc_id", "part", "size", "label", "sketch", "members").repartition("doc_id", "part") \
+    # Members that can't be partners stay behind; the others travel to the document.
+    found = searches.select("doc_id", "part", "size", F.expr(_possible_partners(percent)).alias("members")) \
+        .repartition("doc_id", "part") \
         .sortWithinPartitions("doc_id", "part").mapInArrow(
             lambda batches: _merge_lists(batches, percent), "src bigint, dst bigint"
         ).distinct()

@@ -144,20 +144,33 @@ def test_groups_of_similar_documents(docs, texts, nothing):
 
 
 @pytest.mark.parametrize("size", [1, 9, 60, 300, 512, 513, 3000])
-def test_sketches_rule_out_no_partner(size):
+def test_sketches_rule_out_no_partner(spark, size):
     """Sets that share just enough always pass; short ones that share half don't."""
+    def sketch(values):
+        found = ngram_join._sketch(values)
+        return None if found is None else found.tolist()
+
     random = np.random.default_rng(size)
-    shared, own = size * 8 // 9, size - size * 8 // 9
+    rows, expected = [], []
+    shared = -(-size * 8 // 9)
+    own = size - shared
     for _ in range(50):
         values = np.unique(random.integers(0, 1 << 64, size + own, dtype=np.uint64))
         random.shuffle(values)
         a, b = values[:size], np.concatenate([values[:shared], values[size:]])
         overlap = len(np.intersect1d(a, b))
-        if 100 * overlap >= 80 * len(np.union1d(a, b)):
-            assert not ngram_join._too_different(ngram_join._sketch(a), ngram_join._sketch(b), len(a) + len(b), 80)
         half = np.concatenate([a[:size // 2], random.integers(0, 1 << 64, size - size // 2, dtype=np.uint64)])
+        members = [(0, len(a), 7, sketch(a))]
+        if 100 * overlap >= 80 * len(np.union1d(a, b)):
+            members.append((1, len(b), 8, sketch(b)))
+        expected.append([m[0] for m in members[1:]])
         if size in (60, 300):
-            assert ngram_join._too_different(ngram_join._sketch(a), ngram_join._sketch(half), 2 * size, 80)
+            members.append((2, size, 9, sketch(half)))
+        rows.append((len(rows), size, 7, sketch(a), members))
+    searches = spark.createDataFrame(rows, "n int, size bigint, label bigint, sketch array<bigint>, "
+                                           "members array<struct<doc_id bigint, size bigint, label bigint, sketch array<bigint>>>")
+    got = searches.selectExpr("n", f"{ngram_join._possible_partners(80)} AS members").orderBy("n").collect()
+    assert [[m.doc_id for m in r.members] for r in got] == expected and all(expected)
 
 
 def test_token_counts_equal_the_library(docs, texts, nothing, monkeypatch):
