@@ -1,10 +1,11 @@
 """Tables that batches are merged into by key.
 
 A maintained table is an ordinary Parquet table, partitioned so that a batch
-touches few partitions.  Each merge reads only those partitions, combines them
-with the batch, and puts them back with Spark's dynamic partition overwrite.
-The combined rows are written to the shared folder first, so the table is
-never read while it is replaced and a lost executor costs no rows.
+touches few partitions.  Rows with a new key are appended.  Only partitions in
+which a row changes are read, combined with the batch, and put back with
+Spark's dynamic partition overwrite.  The combined rows are written to the
+shared folder first, so the table is never read while it is replaced and a
+lost executor costs no rows.
 
 Merging is idempotent: a batch sent again, or redone after a stop, leaves the
 table as it is.
@@ -60,9 +61,12 @@ def merge_into(target: str, batch: DataFrame, partition: str,
     if not touched:
         return
     current = read_or_empty(spark, target, batch.schema).where(F.col(partition).isin(touched))
-    rows = materialize(combine(current, batch).select(*batch.columns), "merge")
+    _write(materialize(combine(current, batch).select(*batch.columns), "merge"), partition, "overwrite", target)
+
+
+def _write(rows: DataFrame, partition: str, mode: str, target: str) -> None:
     # Rebalancing gives each partition few files, and splits one too large for a task.
-    (rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", partition).write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(target))
 
 
@@ -73,14 +77,33 @@ def replace_rows(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFr
     return combine
 
 
+def _content() -> Column:
+    """Hash of a whole line; the flags tell apart which columns are null, as hashing skips these."""
+    return F.xxhash64(*LINES.names, *[F.isnull(c) for c in LINES.names])
+
+
 def merge_lines(target: str, batch: DataFrame, ids_per_range: int = IDS_PER_RANGE) -> None:
     """Merge journal lines by id, keeping the latest by ``write_date``, then ``create_date``.
 
-    ``ids_per_range`` must stay the same for the life of a table.
+    Of the table only ids and hashes are compared with the batch.  Lines it has
+    already cost nothing more, new ones are appended, and only id ranges with a
+    changed line are rewritten.  ``ids_per_range`` must stay the same for the
+    life of a table.
     """
-    rows = conform(batch, "account_move_line").withColumn("id_range", id_range("id", ids_per_range))
-    merge_into(target, rows, "id_range", lambda current, new: clean_move_lines(
-        current.unionByName(new).drop("id_range")).withColumn("id_range", id_range("id", ids_per_range)))
+    arrived = clean_move_lines(conform(batch, "account_move_line"))
+    known = read_lines(batch.sparkSession, target).select("id", _content().alias("known"))
+    news = arrived.join(known, "id", "left").where(F.col("known").isNull() | (F.col("known") != _content()))
+    # A line without an id matches none, so its range is always combined.
+    news = materialize(news.select(
+        *LINES.names, id_range("id", ids_per_range).alias("id_range"),
+        (F.col("known").isNotNull() | F.col("id").isNull()).alias("changed")), "new_lines")
+    ranges = {r.id_range: r.changed for r in news.groupBy("id_range").agg(F.bool_or("changed").alias("changed")).collect()}
+    changed = F.col("id_range").isin([r for r, rewritten in ranges.items() if rewritten])
+    if any(ranges.values()):
+        merge_into(target, news.where(changed).drop("changed"), "id_range", lambda current, new: clean_move_lines(
+            current.unionByName(new).drop("id_range")).withColumn("id_range", id_range("id", ids_per_range)))
+    if not all(ranges.values()):
+        _write(news.where(~changed).drop("changed"), "id_range", "append", target)
 
 
 def read_lines(spark: SparkSession, target: str) -> DataFrame:

@@ -115,6 +115,35 @@ def test_merge_rewrites_only_touched_id_ranges(spark, golden, scratch):
     assert read_lines(spark, scratch).count() == want.count()
 
 
+def test_merge_leaves_written_lines_alone_unless_one_changes(spark, golden, scratch):
+    from pathlib import Path
+
+    def files():
+        return {str(p) for p in Path(scratch).glob("id_range=*/*.parquet")}
+
+    merge_lines(scratch, golden.lines.where("id % 2 = 0"))
+    first = files()
+    merge_lines(scratch, golden.lines)
+    second = files()
+    assert first < second
+    # Sent again, nothing is written; of two columns that swap their values, one is null.
+    merge_lines(scratch, golden.lines.where("id % 3 = 0"))
+    assert files() == second
+    swapped = golden.lines.where("id = 4").withColumn("ref", F.lit(None).cast("string")).withColumn("name", F.lit("zz"))
+    other = swapped.withColumn("ref", F.lit("zz")).withColumn("name", F.lit(None).cast("string"))
+    for batch in (swapped, other):
+        merge_lines(scratch, batch)
+    want = clean_move_lines(golden.lines.unionByName(swapped).unionByName(other))
+    assert Counter(read_lines(spark, scratch).collect()) == Counter(want.collect())
+
+
+def test_merged_lines_without_an_id_stay_one(spark, golden, scratch):
+    nameless = golden.lines.where("id = 1").withColumn("id", F.lit(None).cast("bigint"))
+    for batch in (nameless, golden.lines, nameless):
+        merge_lines(scratch, batch)
+    assert Counter(read_lines(spark, scratch).collect()) == Counter(clean_move_lines(golden.lines.unionByName(nameless)).collect())
+
+
 def test_changed_totals_leave_other_months_alone(spark, golden, scratch):
     from pathlib import Path
 
